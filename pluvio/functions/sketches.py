@@ -1,0 +1,52 @@
+"""Per-partition frequent-items summaries (Misra-Gries), run inside Spark tasks.
+
+The module is pickled by value, so executors need only pandas, not this
+package.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+
+def prune_counters(counts: dict, k: int) -> dict:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all.
+
+    Every kept count then undercounts its item by at most the total of the
+    counts seen divided by ``k + 1``; dropped items had at most that many.
+    """
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {key: c - cut for key, c in counts.items() if c > cut}
+
+
+def frequent_items(column: str, k: int):
+    """A ``mapInPandas`` function: one Misra-Gries summary per partition.
+
+    Emits up to ``k`` rows (item, n, rows=0) and one row (None, 0, rows) with
+    the partition's row count, so the total is known without another pass.
+    """
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            for key, c in pdf[column].dropna().value_counts().items():
+                counts[key] = counts.get(key, 0) + int(c)
+            counts = prune_counters(counts, k)
+        yield pd.DataFrame(
+            {
+                column: list(counts.keys()) + [None],
+                "n": list(counts.values()) + [0],
+                "rows": [0] * len(counts) + [rows],
+            }
+        )
+
+    return summarise
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
