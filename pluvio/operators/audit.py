@@ -55,6 +55,14 @@ def latest_sample(obs: DataFrame, n: int = 20) -> DataFrame:
     ).limit(n)
 
 
+LATEST_SAMPLE_SQL = """
+SELECT station, datatype, "date", attributes, value, ingestion_timestamp_ms FROM precip_obs
+ORDER BY ingestion_timestamp_ms DESC NULLS LAST, station NULLS FIRST, datatype NULLS FIRST,
+         "date" NULLS FIRST, value NULLS FIRST, attributes NULLS FIRST
+LIMIT 20
+"""
+
+
 def station_overview(obs: DataFrame) -> DataFrame:
     """Per-station coverage: rows, batches, unparsed dates and time ranges.
 

@@ -59,6 +59,15 @@ WINDOW w AS (PARTITION BY station ORDER BY ingestion_timestamp_ms ROWS BETWEEN U
 """
 
 
+BATCH_REPLAY_SQL = """
+SELECT station, count(*) AS total_observations,
+       count(*) FILTER (WHERE value = 99999) AS missing_observations,
+       (count(*) FILTER (WHERE value = 99999))::DOUBLE / count(*) AS missing_pct
+FROM precip_obs WHERE ingestion_timestamp_ms IS NOT NULL
+GROUP BY station
+"""
+
+
 def batch_station_churn(obs: DataFrame) -> DataFrame:
     """Stations each batch inserts, updates and leaves untouched in the statistics.
 

@@ -7,9 +7,10 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.operators import records
 from pluvio.schemas import OBSERVATION_COLUMNS, STAMP
 from pluvio.sources.pages import ingest_records, normalize_records
-from pluvio.sources.tables import BatchRejected, append_batch, highest_stamp, read_observations
+from pluvio.sources.tables import BatchRejected, append_batch, highest_stamp
 
 # Runs are planned on the driver from one small row per run; beyond this many
 # runs per call the job asks for smaller calls instead of broadcasting more.
@@ -43,11 +44,11 @@ def ingest_archive(spark: SparkSession, pages: DataFrame, table: str, clock_ms:
     run has records the append is refused (``BatchRejected``). Returns the
     appended rows with their run id, as stored.
     """
-    records = ingest_records(pages)
-    stamps = run_stamps(spark, records, table, clock_ms)
+    recs = ingest_records(pages)
+    stamps = run_stamps(spark, recs, table, clock_ms)
     if stamps.isEmpty():
         raise BatchRejected("no fetch run produced records; nothing to append")
-    stamped = records.join(F.broadcast(stamps), "run_id")
+    stamped = recs.join(F.broadcast(stamps), "run_id")
     batch = normalize_records(stamped, F.col("stamp")).select(*OBSERVATION_COLUMNS)
     first = stamps.agg(F.min("stamp")).first()[0]
     stored = append_batch(spark, batch, table, batch_ms=first)
@@ -62,5 +63,14 @@ def append_raw_batch(spark: SparkSession, raw: DataFrame, table: str, batch_ms:
     return append_batch(spark, batch, table, batch_ms=batch_ms)
 
 
-def read_table_after(spark: SparkSession, table: str) -> DataFrame:
-    return read_observations(spark, table)
+def quarantine_and_normalize(
+    spark: SparkSession, raw: DataFrame, quarantine_path: str, batch_ms: int
+) -> tuple[DataFrame, DataFrame]:
+    """Write invalid raw records to a quarantine table; normalise the rest.
+
+    Returns the quarantine table as written and the normalised accepted
+    records (stamped with ``batch_ms``), ready for ``append_batch``.
+    """
+    records.quarantined(raw).write.mode("errorifexists").parquet(quarantine_path)
+    good = normalize_records(records.accepted(raw), batch_ms)
+    return spark.read.parquet(quarantine_path), good

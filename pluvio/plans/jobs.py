@@ -257,6 +257,15 @@ def normalize_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_ops.normalize_records(read_table(spark, data_dir, "raw_records"), DEFAULT_BATCH_MS)
 
 
+def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set invalid raw records aside in a new quarantine table and return it."""
+    folder = new_work_dir(spark, "quarantine")
+    bad, _ = ingest.quarantine_and_normalize(
+        spark, read_table(spark, data_dir, "raw_records"), f"{folder}/quarantine", DEFAULT_BATCH_MS
+    )
+    return bad
+
+
 def paged_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archived fetch runs into a new observation table."""
     table = f"{new_work_dir(spark, 'ingest')}/observations"

@@ -49,13 +49,19 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def stats_versions(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Version listing and version files of a pipeline's statistics."""
+    folders = [f"{_state_root(root)}/{folder}" for _, folder, ok in state_versions(spark, root) if ok]
     published_marks = set()
-    for _, folder, ok in state_versions(spark, root):
-        if ok:
-            state = spark.read.schema(RUN_STATE).parquet(f"{_state_root(root)}/{folder}")
-            for r in state.where(F.col("pipeline_name") == name).select("last_ingestion_timestamp_ms").collect():
-                if r[0] is not None:
-                    published_marks.add(int(r[0]))
+    if folders:
+        # Watermarks ever published for this pipeline: one value per state version at most.
+        marks = (
+            spark.read.schema(RUN_STATE)
+            .json(folders)
+            .where(F.col("pipeline_name") == name)
+            .select("last_ingestion_timestamp_ms")
+            .distinct()
+            .collect()
+        )
+        published_marks = {int(r[0]) for r in marks if r[0] is not None}
     table_name = f"{name}.stats"
     versions, chosen = [], {}
     base = _stats_root(root, name)

@@ -3,7 +3,7 @@
 Storage layout under a root folder (one writer at a time)::
 
     <root>/stats/<pipeline>/wm=<watermark>-<tag>/   statistics as of a watermark
-    <root>/state/v=<n>/                               the state table, version n
+    <root>/state/v=<n>/                               the state table, version n (JSON lines)
 
 Only *complete* folders (holding ``_SUCCESS``) are ever read. A refresh:
 
@@ -23,6 +23,7 @@ from storage, so lineage never grows across refreshes.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,6 @@ from pluvio.operators.incremental import (
     since,
     station_deltas,
     upsert_add,
-    upsert_replace,
-    watermark_value,
 )
 from pluvio.functions.columns import is_missing
 from pluvio.schemas import RUN_STATE, STAMP, STATION_STATS
@@ -68,7 +67,19 @@ def read_state(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     if not complete:
         return spark.createDataFrame([], RUN_STATE), -1
     n, name = complete[-1]
-    return spark.read.schema(RUN_STATE).parquet(f"{_state_root(root)}/{name}"), n
+    return spark.read.schema(RUN_STATE).json(f"{_state_root(root)}/{name}"), n
+
+
+def read_state_rows(spark: SparkSession, root: str) -> list[tuple[str | None, int | None]]:
+    """Rows of the newest complete state version (one per pipeline, a handful)."""
+    state, _ = read_state(spark, root)
+    return [(r[0], r[1]) for r in state.collect()]
+
+
+def watermark_of(rows: list[tuple[str | None, int | None]], name: str) -> int:
+    """Largest non-NULL watermark stored under exactly ``name``, else 0."""
+    values = [wm for n, wm in rows if n == name and wm is not None]
+    return max(values) if values else 0
 
 
 def stats_path(spark: SparkSession, root: str, name: str, wm: int) -> str | None:
@@ -96,15 +107,30 @@ def write_stats(spark: SparkSession, stats: DataFrame, root: str, name: str, wm:
     return path
 
 
-def publish_state(spark: SparkSession, state: DataFrame, root: str) -> int:
-    """Write ``state`` as the next state version (the commit point); returns its number."""
+def publish_state(spark: SparkSession, rows: list[tuple[str | None, int | None]], root: str) -> int:
+    """Write the state rows as the next state version (the commit point); returns its number.
+
+    The state table holds one row per pipeline, so it is written as one small
+    JSON-lines file through the file system API, followed by its ``_SUCCESS``
+    marker; a version without the marker is never read.
+    """
     existing = state_versions(spark, root)
     n = (existing[-1][0] + 1) if existing else 0
-    # The state table has one row per pipeline: a single small file.
-    state.select(*RUN_STATE.fieldNames()).coalesce(1).write.mode("errorifexists").parquet(f"{_state_root(root)}/v={n}")
+    folder = f"{_state_root(root)}/v={n}"
+    body = "".join(
+        json.dumps({"pipeline_name": name, "last_ingestion_timestamp_ms": wm}) + "\n" for name, wm in rows
+    )
+    if not storage.write_text(spark, f"{folder}/part-00000.json", body):
+        raise RuntimeError(f"state version {n} already exists")
+    storage.write_text(spark, f"{folder}/_SUCCESS", "")
     return n
 
 
+def replace_row(rows: list[tuple[str | None, int | None]], name: str, value: int) -> list[tuple[str | None, int | None]]:
+    """All rows of other pipelines (NULL names included) plus one row (name, value)."""
+    return [(n, wm) for n, wm in rows if n != name] + [(name, int(value))]
+
+
 def initialise(
     spark: SparkSession,
     root: str,
@@ -119,11 +145,11 @@ def initialise(
     """
     if state_versions(spark, root):
         return
-    state = state if state is not None else spark.createDataFrame([], RUN_STATE)
-    low = watermark_value(state, name)
+    rows = [(r[0], r[1]) for r in state.select(*RUN_STATE.fieldNames()).collect()] if state is not None else []
+    low = watermark_of(rows, name)
     if stats is not None:
         write_stats(spark, stats, root, name, low)
-    publish_state(spark, state, root)
+    publish_state(spark, rows, root)
 
 
 def fold(spark: SparkSession, root: str, obs: DataFrame, name: str = DEFAULT_PIPELINE, high: int | None = None) -> RefreshResult:
@@ -132,8 +158,9 @@ def fold(spark: SparkSession, root: str, obs: DataFrame, name: str = DEFAULT_PIP
     ``high`` defaults to the largest stamp present now. Returns the range and
     the written statistics folder (None when nothing is new).
     """
-    state, version = read_state(spark, root)
-    low = watermark_value(state, name)
+    rows = read_state_rows(spark, root)
+    version = state_versions(spark, root)[-1][0] if state_versions(spark, root) else -1
+    low = watermark_of(rows, name)
     if high is None:
         high = obs.where(F.col(STAMP) > F.lit(low)).agg(F.max(STAMP)).first()[0]
     if high is None or high <= low:
@@ -151,15 +178,14 @@ def refresh(spark: SparkSession, root: str, obs: DataFrame, name: str = DEFAULT_
     published, holding the old watermark (or 0).
     """
     result = fold(spark, root, obs, name, high)
-    state, _ = read_state(spark, root)
-    version = publish_state(spark, upsert_replace(state, name, result.high), root)
+    rows = read_state_rows(spark, root)
+    version = publish_state(spark, replace_row(rows, name, result.high), root)
     return RefreshResult(result.low, result.high, result.stats_path, version)
 
 
 def current_stats(spark: SparkSession, root: str, name: str = DEFAULT_PIPELINE) -> DataFrame:
     """The published statistics of pipeline ``name``."""
-    state, _ = read_state(spark, root)
-    return read_stats(spark, root, name, watermark_value(state, name))
+    return read_stats(spark, root, name, watermark_of(read_state_rows(spark, root), name))
 
 
 def replay_batches(spark: SparkSession, root: str, obs: DataFrame, name: str = DEFAULT_PIPELINE) -> list[RefreshResult]:
@@ -173,8 +199,8 @@ def replay_batches(spark: SparkSession, root: str, obs: DataFrame, name: str = D
     """
     shared_dir(spark)
     initialise(spark, root, name=name)
-    state, _ = read_state(spark, root)
-    low = watermark_value(state, name)
+    rows = read_state_rows(spark, root)
+    low = watermark_of(rows, name)
     per_batch = (
         obs.where(F.col(STAMP) > F.lit(low))
         .groupBy(STAMP, "station")
@@ -196,8 +222,8 @@ def replay_batches(spark: SparkSession, root: str, obs: DataFrame, name: str = D
         )
         deltas = per_batch.where(F.col(STAMP) == F.lit(stamp)).select("station", "total_delta", "missing_delta")
         current_path = write_stats(spark, upsert_add(current, deltas), root, name, stamp)
-        state, _ = read_state(spark, root)
-        version = publish_state(spark, upsert_replace(state, name, stamp), root)
+        rows = replace_row(rows, name, stamp)
+        version = publish_state(spark, rows, root)
         results.append(RefreshResult(low, stamp, current_path, version))
         low = stamp
     return results

@@ -107,37 +107,37 @@ def page_requests(pages: DataFrame) -> DataFrame:
 
     Columns: run_id, page_offset, attempts_used, answered, records,
     count_in_force, plus ``declared_count``, ``failed_http``,
-    ``failed_json`` and ``request_id`` (of the answering attempt) for the
-    ingest and audit. Works on page metadata only (a few numbers per page);
-    the ordered scan is a window per run over its pages.
+    ``failed_json``, ``request_id`` (of the answering attempt) and ``k``
+    (the request's index) for the ingest and the audit.
+
+    Works on page metadata only (a few numbers per archived attempt): one
+    aggregation per (run, offset), then one ordered window per run over its
+    grid of offsets. The first offset with nothing archived is an empty page
+    that ends the run; it is emitted from the run's last archived grid row, so
+    no self-join is needed.
     """
     meta = parse_pages(pages)
-    run_w = Window.partitionBy("run_id")
-    meta = meta.withColumns(
-        {
-            "start": F.min("page_offset").over(run_w),
-            "lim": F.min("page_limit").over(run_w),
-        }
-    )
-    tried = meta.where(F.col("attempt").between(1, MAX_ATTEMPTS))
+    tried = F.col("attempt").between(1, MAX_ATTEMPTS)
     answer = F.min(
         F.when(
-            F.col("http_status") == 200,
+            tried & (F.col("http_status") == 200),
             F.struct("attempt", "request_id", "is_object", "declared_count", "n_records"),
         )
     )
-    per_offset = tried.groupBy("run_id", "page_offset").agg(
-        answer.alias("ans"), F.first("start").alias("start"), F.first("lim").alias("lim")
+    per_offset = meta.groupBy("run_id", "page_offset").agg(
+        answer.alias("ans"),
+        F.count_if(tried).alias("tried"),
+        F.min("page_limit").alias("lim"),
     )
-    runs = meta.groupBy("run_id").agg(F.first("start").alias("start"), F.first("lim").alias("lim"))
-    off_grid = F.pmod(F.col("page_offset") - F.col("start"), F.col("lim")) != 0
-    grid = per_offset.where(~off_grid & (F.col("page_offset") >= F.col("start"))).withColumn(
-        "k", ((F.col("page_offset") - F.col("start")) / F.col("lim")).cast("long")
+    run_w = Window.partitionBy("run_id")
+    per_offset = per_offset.withColumns(
+        {"start": F.min("page_offset").over(run_w), "lim": F.min("lim").over(run_w)}
     )
+    on_grid = (F.pmod(F.col("page_offset") - F.col("start"), F.col("lim")) == 0) & (F.col("lim") > 0)
+    grid = per_offset.where(on_grid).withColumn("k", ((F.col("page_offset") - F.col("start")) / F.col("lim")).cast("long"))
+    archived = F.col("tried") > 0
     answered = F.col("ans").isNotNull()
     obj = answered & F.col("ans.is_object")
-    ordered = Window.partitionBy("run_id").orderBy("k")
-    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
     steps = grid.select(
         "run_id",
         "page_offset",
@@ -146,15 +146,22 @@ def page_requests(pages: DataFrame) -> DataFrame:
         "lim",
         answered.alias("answered"),
         F.col("ans.request_id").alias("request_id"),
-        F.when(answered, F.col("ans.attempt")).otherwise(F.lit(MAX_ATTEMPTS)).cast("int").alias("attempts_used"),
-        (~answered).alias("failed_http"),
+        F.when(answered, F.col("ans.attempt"))
+        .when(archived, F.lit(MAX_ATTEMPTS))
+        .otherwise(F.lit(0))
+        .cast("int")
+        .alias("attempts_used"),
+        (archived & ~answered).alias("failed_http"),
         (answered & ~F.col("ans.is_object")).alias("failed_json"),
         F.when(obj, F.col("ans.declared_count")).alias("declared_count"),
         F.when(obj, F.col("ans.n_records")).otherwise(F.lit(0)).cast("long").alias("records"),
     )
+    ordered = Window.partitionBy("run_id").orderBy("k")
     steps = steps.withColumns(
         {
-            "count_in_force": F.last("declared_count", ignorenulls=True).over(upto),
+            "count_in_force": F.last("declared_count", ignorenulls=True).over(
+                ordered.rowsBetween(Window.unboundedPreceding, 0)
+            ),
             "contiguous": (F.row_number().over(ordered) - 1) == F.col("k"),
         }
     )
@@ -165,15 +172,13 @@ def page_requests(pages: DataFrame) -> DataFrame:
         | (F.col("records") == 0)
         | (F.col("start") + (F.col("k") + 1) * F.col("lim") > F.col("count_in_force"))
     )
-    steps = steps.withColumn("stop", stop)
     whole_run = Window.partitionBy("run_id")
     steps = steps.withColumns(
         {
-            "first_stop": F.min(F.when(F.col("stop") & F.col("contiguous"), F.col("k"))).over(whole_run),
-            "n_contiguous": F.count(F.when(F.col("contiguous"), F.lit(1))).over(whole_run),
+            "first_stop": F.min(F.when(stop & F.col("contiguous"), F.col("k"))).over(whole_run),
+            "last_contiguous": F.max(F.when(F.col("contiguous"), F.col("k"))).over(whole_run),
         }
     )
-    made = steps.where(F.col("contiguous") & (F.col("first_stop").isNull() | (F.col("k") <= F.col("first_stop"))))
     columns = [
         "run_id",
         "page_offset",
@@ -187,30 +192,25 @@ def page_requests(pages: DataFrame) -> DataFrame:
         "request_id",
         "k",
     ]
-    made = made.select(*columns)
-    # Runs whose archived pages never triggered a stop request one more
-    # offset, which nothing answers: an empty page that ends the run.
-    open_runs = steps.where(F.col("first_stop").isNull() & F.col("contiguous")).groupBy("run_id").agg(
-        F.max("k").alias("last_k"),
-        F.max_by("count_in_force", "k").alias("count_in_force"),
-    )
-    unarchived = runs.join(open_runs, "run_id", "left").join(
-        grid.select("run_id").distinct().withColumn("has_grid", F.lit(True)), "run_id", "left"
-    )
-    unarchived = unarchived.where(F.col("last_k").isNotNull() | F.col("has_grid").isNull()).select(
+    made = steps.where(
+        F.col("contiguous") & (F.col("first_stop").isNull() | (F.col("k") <= F.col("first_stop")))
+    ).select(*columns)
+    # A run whose archived pages never stop it requests the next offset,
+    # which nothing answers: an empty page that ends the run.
+    unanswered_next = steps.where(F.col("first_stop").isNull() & (F.col("k") == F.col("last_contiguous"))).select(
         "run_id",
-        (F.col("start") + (F.coalesce(F.col("last_k"), F.lit(-1)) + 1) * F.col("lim")).alias("page_offset"),
+        (F.col("page_offset") + F.col("lim")).alias("page_offset"),
         F.lit(0).cast("int").alias("attempts_used"),
         F.lit(False).alias("answered"),
         F.lit(0).cast("long").alias("records"),
-        F.col("count_in_force"),
+        "count_in_force",
         F.lit(None).cast("long").alias("declared_count"),
         F.lit(False).alias("failed_http"),
         F.lit(False).alias("failed_json"),
         F.lit(None).cast("long").alias("request_id"),
-        (F.coalesce(F.col("last_k"), F.lit(-1)) + 1).alias("k"),
+        (F.col("k") + 1).alias("k"),
     )
-    return made.unionByName(unarchived)
+    return made.unionByName(unanswered_next)
 
 
 def page_request_plan(pages: DataFrame) -> DataFrame:

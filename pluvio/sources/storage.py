@@ -54,6 +54,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
@@ -83,11 +91,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def numbered_dirs(spark: SparkSession, path: str, key: str) -> list[tuple[int, str, bool]]:
-    """Sub-folders named ``<key>=<int>`` or ``<key>=<int>-<tag>``: (number, name, complete)."""
+def numbered_dirs(spark: SparkSession, path: str, key: str, files: bool = False) -> list[tuple[int, str, bool]]:
+    """Entries named ``<key>=<int>`` or ``<key>=<int>-<tag>``: (number, name, complete).
+
+    Folders by default; with ``files`` every entry (completion is then not
+    meaningful and reported as False for files).
+    """
     pattern = re.compile(rf"^{re.escape(key)}=(-?\d+)(?:-[0-9a-f]+)?$")
     found = []
-    for name in list_dirs(spark, path):
+    for name in list_names(spark, path) if files else list_dirs(spark, path):
         m = pattern.match(name)
         if m:
             found.append((int(m.group(1)), name, is_complete(spark, f"{path.rstrip('/')}/{name}")))
