@@ -51,10 +51,11 @@ def dedup_observations(obs: DataFrame) -> DataFrame:
 
     Within a key the kept row has the highest stamp, then the greatest value,
     then the greatest comma-joined attributes (NULL lowest each time). The
-    choice is a ``max`` over a struct ordered by those fields - a fixed-size
-    aggregation buffer with map-side combining, so a key repeated very many
-    times never gathers its rows in one place. Rows with a NULL date have no
-    observation time to match on and are all kept unchanged.
+    choice is a ``max`` over a struct ordered by those fields, which Spark
+    combines map-side (a sort-based aggregation, since the buffer holds text),
+    so a key repeated very many times never gathers its rows in one place.
+    Rows with a NULL date have no observation time to match on and are all
+    kept unchanged. Jobs that need only the kept value use ``dedup_values``.
     """
     dated = obs.where(F.col("date").isNotNull())
     best = F.max(
@@ -91,9 +92,31 @@ SELECT station, datatype, "date", attributes, value, ingestion_timestamp_ms FROM
 """
 
 
+# Stands in for a NULL stamp when ordering: lower than every real stamp.
+_NULL_STAMP_ORDER = -(2**63)
+
+
+def dedup_values(obs: DataFrame) -> DataFrame:
+    """Station, datatype, date and value of the rows ``dedup_observations`` keeps.
+
+    The kept value is the greatest value among the copies with the highest
+    stamp; the attributes tie-break can only choose between copies with equal
+    stamp and value, so it never changes the value. That makes the choice two
+    fixed-width hash aggregations - the greatest value per (key, stamp), then
+    the value at the greatest stamp per key - both combined map-side, with no
+    sort and no string or array in the aggregation buffers.
+    """
+    dated = obs.where(F.col("date").isNotNull())
+    order_stamp = F.coalesce(F.col(STAMP), F.lit(_NULL_STAMP_ORDER)).alias("s")
+    per_stamp = dated.groupBy("station", "datatype", "date", order_stamp).agg(F.max("value").alias("v"))
+    kept = per_stamp.groupBy("station", "datatype", "date").agg(F.max_by("v", "s").alias("value"))
+    undated = obs.where(F.col("date").isNull()).select("station", "datatype", "date", "value")
+    return kept.unionByName(undated)
+
+
 def dedup_missing_stats(obs: DataFrame, sentinel: int = MISSING_SENTINEL) -> DataFrame:
     """Per-station missing-data profile after removing repeats and re-ingestions."""
-    return station_missing_stats(dedup_observations(obs), sentinel)
+    return station_missing_stats(dedup_values(obs), sentinel)
 
 
 DEDUP_MISSING_STATS_SQL = """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pluvio.operators import records
 from pluvio.schemas import OBSERVATION_COLUMNS, STAMP
-from pluvio.sources.pages import ingest_records, normalize_records
+from pluvio.sources.pages import ingest_records, kept_pages, normalize_records, page_requests
 from pluvio.sources.tables import BatchRejected, append_batch, highest_stamp
 
 # Runs are planned on the driver from one small row per run; beyond this many
@@ -21,18 +21,13 @@ def now_ms() -> int:
     return int(time.time() * 1000)
 
 
-def run_stamps(spark: SparkSession, records: DataFrame, table: str, clock_ms: int | None = None) -> DataFrame:
-    """One stamp per run with records, increasing with run id, above the table's highest stamp.
-
-    Runs are counted first (one row per run), so the mapping handed to the
-    join is of checked, small size.
-    """
-    runs = [r["run_id"] for r in records.groupBy("run_id").count().where("count > 0").orderBy("run_id").collect()]
-    if len(runs) > MAX_RUNS_PER_CALL:
-        raise ValueError(f"{len(runs)} runs in one call; ingest at most {MAX_RUNS_PER_CALL} at a time")
+def run_stamps(spark: SparkSession, run_ids: list[int], table: str, clock_ms: int | None = None) -> DataFrame:
+    """One stamp per run, increasing with run id, above the table's highest stamp."""
+    if len(run_ids) > MAX_RUNS_PER_CALL:
+        raise ValueError(f"{len(run_ids)} runs in one call; ingest at most {MAX_RUNS_PER_CALL} at a time")
     top = highest_stamp(spark, table)
     base = max(clock_ms if clock_ms is not None else now_ms(), (top + 1) if top is not None else 0)
-    return spark.createDataFrame([(r, base + i) for i, r in enumerate(runs)], "run_id bigint, stamp bigint")
+    return spark.createDataFrame([(r, base + i) for i, r in enumerate(sorted(run_ids))], "run_id bigint, stamp bigint")
 
 
 def ingest_archive(spark: SparkSession, pages: DataFrame, table: str, clock_ms: int | None = None) -> DataFrame:
@@ -40,18 +35,23 @@ def ingest_archive(spark: SparkSession, pages: DataFrame, table: str, clock_ms:
 
     The paging, retry and stop rules pick the records; they are normalised
     and every run gets its own stamp above the table's current highest. The
-    append writes one partition per run. A failed run writes nothing; if no
-    run has records the append is refused (``BatchRejected``). Returns the
+    runs to stamp and their record counts come from the page metadata alone
+    (one small row per page), so the page bodies are parsed and flattened
+    only once, by the append itself. A failed run writes nothing; if no run
+    has records the append is refused (``BatchRejected``). Returns the
     appended rows with their run id, as stored.
     """
-    recs = ingest_records(pages)
-    stamps = run_stamps(spark, recs, table, clock_ms)
-    if stamps.isEmpty():
+    requests = page_requests(pages)
+    per_run = kept_pages(requests).groupBy("run_id").agg(F.sum("records").alias("records"))
+    # One row per fetch run with records: the list of batches to write.
+    run_ids = [r["run_id"] for r in per_run.collect()]
+    if not run_ids:
         raise BatchRejected("no fetch run produced records; nothing to append")
-    stamped = recs.join(F.broadcast(stamps), "run_id")
+    stamps = run_stamps(spark, run_ids, table, clock_ms)
+    stamped = ingest_records(pages, requests).join(F.broadcast(stamps), "run_id")
     batch = normalize_records(stamped, F.col("stamp")).select(*OBSERVATION_COLUMNS)
-    first = stamps.agg(F.min("stamp")).first()[0]
-    stored = append_batch(spark, batch, table, batch_ms=first)
+    first = min(r["stamp"] for r in stamps.collect())
+    stored = append_batch(spark, batch, table, batch_ms=first, known_nonempty=True)
     return stored.join(F.broadcast(stamps.withColumnRenamed("stamp", STAMP)), STAMP).select(
         "run_id", *OBSERVATION_COLUMNS
     )

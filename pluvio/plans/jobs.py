@@ -64,7 +64,7 @@ def hourly_precip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_precip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.daily_precip_totals(dedup.dedup_observations(_obs(spark, data_dir)))
+    return quality.daily_precip_totals(dedup.dedup_values(_obs(spark, data_dir)))
 
 
 def value_range_check(spark: SparkSession, data_dir: str) -> DataFrame:

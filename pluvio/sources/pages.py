@@ -73,12 +73,22 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     """
     ok = pages.where((F.col("http_status") == 200) & _is_json_object(F.col("body")))
     v = _body_variant(F.col("body"))
-    exploded = ok.select(
+    # Page-level values are computed before the explode: expressions next to
+    # a generator are evaluated per generated row, which would re-parse the
+    # body for every record.
+    parsed = ok.select(
         "request_id",
         "run_id",
         "page_offset",
         _declared_count(v).alias("resultset_count"),
-        F.posexplode(_results(v)).alias("position", "rec"),
+        _results(v).alias("results"),
+    )
+    exploded = parsed.select(
+        "request_id",
+        "run_id",
+        "page_offset",
+        "resultset_count",
+        F.posexplode("results").alias("position", "rec"),
     )
     return exploded.select(
         "request_id",
@@ -265,18 +275,28 @@ def successful_runs(requests: DataFrame) -> DataFrame:
     )
 
 
-def ingest_records(pages: DataFrame) -> DataFrame:
+def kept_pages(requests: DataFrame) -> DataFrame:
+    """Answered requests with records, of runs that did not fail: (run_id, request_id, records)."""
+    ok_runs = successful_runs(requests)
+    return (
+        requests.where(F.col("answered") & (F.col("records") > 0))
+        .join(ok_runs, "run_id", "left_semi")
+        .select("run_id", "request_id", "records")
+    )
+
+
+def ingest_records(pages: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """Records the paging replay keeps: answered pages of runs that did not fail.
 
     Output: run_id, page_offset and the five raw record fields (text date and
-    attributes), repeats kept. The answered requests are few (one row per
-    page), so selecting their records is a semi join keyed by request id.
+    attributes), repeats kept. The kept requests are one row per page, so
+    selecting their records is a semi join keyed by request id, which Spark
+    broadcasts once it has measured the small side.
     """
-    req = page_requests(pages)
-    ok_runs = successful_runs(req)
-    answered = req.where(F.col("answered") & (F.col("records") > 0)).join(ok_runs, "run_id", "left_semi").select("request_id")
+    req = requests if requests is not None else page_requests(pages)
+    keep = kept_pages(req).select("request_id")
     recs = flatten_pages(pages)
-    return recs.join(answered, "request_id", "left_semi").select("run_id", "page_offset", *RECORD_FIELDS)
+    return recs.join(keep, "request_id", "left_semi").select("run_id", "page_offset", *RECORD_FIELDS)
 
 
 def normalize_records(raw: DataFrame, batch_ms: int | Column | None = None) -> DataFrame:

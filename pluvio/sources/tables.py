@@ -56,14 +56,26 @@ def create_observation_table(spark: SparkSession, path: str) -> None:
 
 
 def highest_stamp(spark: SparkSession, path: str) -> int | None:
-    """Largest batch stamp stored in an observation table, or None if empty."""
+    """Largest batch stamp stored in an observation table, or None if empty.
+
+    A stamp-partitioned folder answers from its partition folder names
+    (metadata only); a single file is aggregated.
+    """
     if not path_exists(spark, path):
         return None
-    try:
-        df = read_observations(spark, path)
-    except Exception:
-        return None
-    return df.agg(F.max(STAMP)).first()[0]
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        stamps = []
+        for st in fs.listStatus(hadoop_path):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(f"{STAMP}="):
+                digits = name.split("=", 1)[1]
+                if digits.lstrip("-").isdigit():
+                    stamps.append(int(digits))
+        return max(stamps) if stamps else None
+    return read_observations(spark, path).agg(F.max(STAMP)).first()[0]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -73,7 +85,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def append_batch(spark: SparkSession, batch: DataFrame, path: str, batch_ms: int | None = None) -> DataFrame:
+def append_batch(
+    spark: SparkSession, batch: DataFrame, path: str, batch_ms: int | None = None, known_nonempty: bool = False
+) -> DataFrame:
     """Append one normalised batch to the observation table at ``path``.
 
     The batch is checked before anything is written: its columns and types
@@ -82,9 +96,10 @@ def append_batch(spark: SparkSession, batch: DataFrame, path: str, batch_ms: int
     an incremental refresh can never skip a late-committed batch). The write
     appends new files under ``ingestion_timestamp_ms=<stamp>/`` only.
 
-    ``batch`` should be cheap to evaluate twice (cached, checkpointed or read
-    from landed files), since the emptiness check runs before the write.
-    Returns the table as stored after the append.
+    The emptiness check evaluates ``batch`` up to its first row before the
+    write; a caller that has already counted the batch's rows from cheaper
+    metadata passes ``known_nonempty=True`` to skip it. Returns the table as
+    stored after the append.
     """
     check_batch_schema(batch)
     if batch_ms is None:
@@ -92,7 +107,7 @@ def append_batch(spark: SparkSession, batch: DataFrame, path: str, batch_ms: int
         if stamps["lo"] is None:
             raise BatchRejected("refusing to append an empty batch")
         batch_ms = stamps["lo"]
-    elif batch.isEmpty():
+    elif not known_nonempty and batch.isEmpty():
         raise BatchRejected("refusing to append an empty batch")
     top = highest_stamp(spark, path)
     if top is not None and batch_ms <= top:
