@@ -99,8 +99,8 @@ def iso_to_millis(c: str | Column) -> Column:
     Accepts ``yyyy-MM-dd`` optionally followed by ``THH:mm``, ``THH:mm:ss`` or
     ``THH:mm:ss.fff...`` and then optionally ``Z`` or ``+HH:MM``/``-HH:MM``.
     A zoneless time is UTC and a bare date is midnight. Sub-millisecond digits
-    are floored toward the past. Impossible calendar dates or times, other
-    layouts, surrounding white space and NULL all give NULL. The whole
+    are floored toward the past. Impossible calendar dates or times (year 0
+    included), other layouts, surrounding white space and NULL all give NULL. The whole
     computation is integer arithmetic, independent of the session time zone.
     """
     s = col(c).cast("string")
@@ -128,6 +128,7 @@ def iso_to_millis(c: str | Column) -> Column:
     )
     valid = (
         matched
+        & (y >= 1)
         & mo.between(1, 12)
         & d.between(1, month_days)
         & hh.between(0, 23)
