@@ -314,28 +314,21 @@ ORDER BY rank LIMIT 20
 def missing_pct_percentiles(obs: DataFrame, sentinel: int = MISSING_SENTINEL) -> DataFrame:
     """Exact nearest-rank percentiles (p50, p90, p99) of the per-station ratio.
 
-    The station ratios are ranked with one global sort by value; each wanted
-    rank ``ceil(q * n)`` is then picked by equality. Only the per-station
-    table is sorted, never the observations.
+    ``percentile_disc(p)`` returns the smallest ratio whose cumulative share
+    of stations reaches ``p``, which is the nearest-rank definition. It is an
+    ordinary aggregate: tasks build partial (value, count) maps of the
+    per-station ratios and merge them, with no global sort of the stations.
     """
-    from pyspark.sql import Window
 
-    ratios = _station_ratios(obs, sentinel).select("missing_pct")
-    n = ratios.count()
-    if n == 0:
-        schema = "stations bigint, p50 double, p90 double, p99 double, max_pct double"
-        return ratios.sparkSession.createDataFrame([(0, None, None, None, None)], schema)
-    import math
-
-    wanted = {q: max(1, math.ceil(q * n / 100)) for q in (50, 90, 99)}
-    ranked = ratios.select("missing_pct", F.row_number().over(Window.orderBy("missing_pct")).alias("rk"))
-    picked = ranked.where(F.col("rk").isin(*wanted.values(), n))
-    return picked.agg(
-        F.lit(n).cast("long").alias("stations"),
-        F.max(F.when(F.col("rk") == wanted[50], F.col("missing_pct"))).alias("p50"),
-        F.max(F.when(F.col("rk") == wanted[90], F.col("missing_pct"))).alias("p90"),
-        F.max(F.when(F.col("rk") == wanted[99], F.col("missing_pct"))).alias("p99"),
-        F.max(F.when(F.col("rk") == n, F.col("missing_pct"))).alias("max_pct"),
+    def disc(p: float) -> Column:
+        return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY missing_pct)")
+
+    return _station_ratios(obs, sentinel).agg(
+        F.count(F.lit(1)).alias("stations"),
+        disc(0.5).alias("p50"),
+        disc(0.9).alias("p90"),
+        disc(0.99).alias("p99"),
+        F.max("missing_pct").alias("max_pct"),
     )
 
 

@@ -151,8 +151,14 @@ WHERE b."date" < p.prior_max_date
 
 def _station_times(obs: DataFrame, bucket_ms: int, sentinel: int) -> DataFrame:
     """Distinct (station, time) with a missing flag, partitioned by (station, bucket)."""
-    base = obs.where(F.col("station").isNotNull() & F.col("date").isNotNull()).select(
-        "station", "date", floor_div("date", bucket_ms).alias("bucket"), is_missing("value", sentinel).alias("miss")
+    base = (
+        obs.where(F.col("station").isNotNull() & F.col("date").isNotNull())
+        .select(
+            "station", "date", floor_div("date", bucket_ms).alias("bucket"), is_missing("value", sentinel).alias("miss")
+        )
+        # Stated explicitly (it always holds) so that both uses of these rows
+        # plan the same shuffle and Spark reuses it instead of running it twice.
+        .where(F.col("bucket").isNotNull())
     )
     return (
         base.repartition("station", "bucket")
