@@ -19,10 +19,14 @@ def _canonical(text):
     return unicodedata.normalize("NFKC", text).strip().upper()
 
 
-@F.pandas_udf(T.StringType())
-def canonical_station(texts: pd.Series) -> pd.Series:
+def _canonical_batch(texts: pd.Series) -> pd.Series:
     """Unicode compatibility form (NFKC), surrounding white space trimmed, upper case."""
     return texts.map(_canonical)
 
 
+# Non-deterministic for the optimiser: it is evaluated where it is written
+# (on de-duplicated texts), never pushed below an aggregation onto raw rows.
+canonical_station = F.pandas_udf(_canonical_batch, T.StringType()).asNondeterministic()
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

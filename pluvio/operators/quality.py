@@ -376,9 +376,12 @@ GROUP BY g.band
 def station_name_variants(obs: DataFrame, stats: DataFrame) -> DataFrame:
     """Station ids stored under several spellings (case, spaces, Unicode width).
 
-    Only the distinct station texts go through the (vectorised) Unicode
-    normalisation helper; observation rows are counted per text by a normal
-    aggregation and joined to the variant groups afterwards.
+    Only the distinct station texts of both tables reach the vectorised
+    Unicode normalisation helper (it is marked non-deterministic so the
+    optimiser never moves it below the de-duplication onto every row).
+    Observation rows are counted per text by a normal aggregation, joined to
+    the texts, and one aggregation per canonical form collects the spellings
+    (a handful per form) and sums the rows.
     """
     texts = (
         obs.select("station")
@@ -387,12 +390,10 @@ def station_name_variants(obs: DataFrame, stats: DataFrame) -> DataFrame:
         .distinct()
     )
     canon = texts.withColumn("canonical", canonical_station(F.col("station")))
-    groups = canon.groupBy("canonical").agg(
-        F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("station")).alias("spellings")
-    ).where(F.col("n") >= 2)
     row_counts = obs.where(F.col("station").isNotNull()).groupBy("station").agg(F.count(F.lit(1)).alias("rows"))
-    members = canon.join(groups.select("canonical"), "canonical", "left_semi")
-    obs_rows = members.join(row_counts, "station", "left").groupBy("canonical").agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("obs_rows")
+    per_form = canon.join(row_counts, "station", "left").groupBy("canonical").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array_sort(F.collect_list("station")).alias("spellings"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("obs_rows"),
     )
-    return groups.join(obs_rows, "canonical").select("canonical", "spellings", "obs_rows")
+    return per_form.where(F.col("n") >= 2).select("canonical", "spellings", "obs_rows")

@@ -118,3 +118,23 @@ def test_quarantine_reasons(spark):
         ("B", ["bad_date", "no_value"]),
     ]
     assert records.accepted(raw).count() == 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_station_name_variants_match_python(spark, scale):
+    import unicodedata
+    from collections import Counter
+
+    from pluvio.plans import jobs
+
+    obs = pq.read_table(f"{data_dir(scale)}/precip_obs.parquet", columns=["station"]).column("station").to_pylist()
+    stats = pq.read_table(f"{data_dir(scale)}/station_stats.parquet", columns=["station"]).column("station").to_pylist()
+    counts = Counter(s for s in obs if s is not None)
+    forms: dict = {}
+    for text in {s for s in obs + stats if s is not None}:
+        forms.setdefault(unicodedata.normalize("NFKC", text).strip().upper(), set()).add(text)
+    expected = {
+        c: (sorted(v), sum(counts[t] for t in v)) for c, v in forms.items() if len(v) >= 2
+    }
+    got = {r.canonical: (r.spellings, r.obs_rows) for r in jobs.station_name_variants(spark, data_dir(scale)).collect()}
+    assert got == expected
