@@ -6,7 +6,8 @@
    folder inside the table, shuffled with a ``rebalance`` on the stamp so each
    small partition lands in one task (one file) while AQE splits a very large
    partition into several right-sized files.
-3. Check that every rewritten partition holds exactly the rows it had.
+3. Check that every rewritten partition holds exactly the rows it had (one
+   aggregation over the old and the new copy).
 4. Swap partition folders: the old folder is renamed into a hidden
    ``_retired-<tag>/`` folder (ignored by readers, left for the orphan sweep)
    and the staged folder is renamed into its place.
@@ -62,21 +63,20 @@ def compact_table(spark: SparkSession, table: str, min_files: int = 2) -> Compac
     retired = f"{table.rstrip('/')}/_retired-{tag}"
     folders = [f for f, _ in targets]
     rows = spark.read.schema(OBSERVATIONS).option("basePath", table).parquet(*folders)
-    before = rows.groupBy(STAMP).count()
     rows.hint("rebalance", STAMP).write.partitionBy(STAMP).parquet(staging)
-    after = spark.read.schema(OBSERVATIONS).parquet(staging).groupBy(STAMP).count()
-    diff = before.join(after, before[STAMP].eqNullSafe(after[STAMP]), "full_outer").where(
-        ~before["count"].eqNullSafe(after["count"])
-    )
-    if not diff.isEmpty():
+    # Row counts per stamp before and after, in one job over both copies.
+    before = rows.select(STAMP, F.lit(1).alias("side"))
+    after = spark.read.schema(OBSERVATIONS).parquet(staging).select(STAMP, F.lit(-1).alias("side"))
+    unequal = before.unionByName(after).groupBy(STAMP).agg(F.sum("side").alias("d")).where(F.col("d") != 0)
+    if not unequal.isEmpty():
         raise RuntimeError(f"compaction check failed; staged files left in {staging}, table unchanged")
     files_after = 0
     for folder in folders:
         name = folder.rstrip("/").rsplit("/", 1)[-1]
         staged = f"{staging}/{name}"
+        files_after += sum(1 for n in storage.list_names(spark, staged) if n.endswith(".parquet"))
         if not storage.rename(spark, folder, f"{retired}/{name}"):
             raise RuntimeError(f"could not retire {folder}")
         if not storage.rename(spark, staged, folder):
             raise RuntimeError(f"could not move {staged} into place")
-    files_after = partition_files(spark, table).where(F.col("folder").isin(*folders)).count()
     return CompactionResult(len(folders), sum(n for _, n in targets), files_after, retired)
