@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pluvio.operators import records
 from pluvio.schemas import OBSERVATION_COLUMNS, STAMP
-from pluvio.sources.pages import ingest_records, kept_pages, normalize_records, page_requests
+from pluvio.session import shared_dir
+from pluvio.sources.pages import ingest_records, kept_pages, normalize_records, parse_pages, requests_from_metadata
 from pluvio.sources.tables import BatchRejected, append_batch, highest_stamp
 
 # Runs are planned on the driver from one small row per run; beyond this many
@@ -41,7 +42,10 @@ def ingest_archive(spark: SparkSession, pages: DataFrame, table: str, clock_ms:
     has records the append is refused (``BatchRejected``). Returns the
     appended rows with their run id, as stored.
     """
-    requests = page_requests(pages)
+    # Page metadata is small (a few numbers per attempt) and every later step
+    # reads it; checkpointing it parses each body once for the whole ingest.
+    shared_dir(spark)
+    requests = requests_from_metadata(parse_pages(pages).checkpoint())
     per_run = kept_pages(requests).groupBy("run_id").agg(F.sum("records").alias("records"))
     # One row per fetch run with records: the list of batches to write.
     run_ids = [r["run_id"] for r in per_run.collect()]

@@ -35,8 +35,16 @@ def _body_variant(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def _is_json_object(body: Column) -> Column:
-    return F.coalesce(body.rlike(r"^\s*\{") & _body_variant(body).isNotNull(), F.lit(False))
+def _with_variant(pages: DataFrame) -> DataFrame:
+    """Add ``v`` (the parsed body) and ``is_object``; the body is parsed once per row.
+
+    ``v`` is a column of its own so later expressions reuse it; Spark does not
+    collapse a projection into one that would repeat an expensive expression.
+    """
+    parsed = pages.withColumn("v", _body_variant(F.col("body")))
+    return parsed.withColumn(
+        "is_object", F.coalesce(F.col("body").rlike(r"^\s*\{") & F.col("v").isNotNull(), F.lit(False))
+    )
 
 
 def _declared_count(v: Column) -> Column:
@@ -49,17 +57,17 @@ def _results(v: Column) -> Column:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Page metadata per archived attempt: object check, declared count, record count."""
-    v = _body_variant(F.col("body"))
-    return pages.select(
+    parsed = _with_variant(pages)
+    return parsed.select(
         "request_id",
         "run_id",
         "page_offset",
         "page_limit",
         "attempt",
         "http_status",
-        _is_json_object(F.col("body")).alias("is_object"),
-        _declared_count(v).alias("declared_count"),
-        F.coalesce(F.size(_results(v)), F.lit(0)).cast("long").alias("n_records"),
+        "is_object",
+        _declared_count(F.col("v")).alias("declared_count"),
+        F.coalesce(F.size(_results(F.col("v"))), F.lit(0)).cast("long").alias("n_records"),
     )
 
 
@@ -71,8 +79,7 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     datatype, date and attributes, an integer for value); missing and JSON
     null fields are NULL and unknown fields are ignored.
     """
-    ok = pages.where((F.col("http_status") == 200) & _is_json_object(F.col("body")))
-    v = _body_variant(F.col("body"))
+    ok = _with_variant(pages.where(F.col("http_status") == 200)).where("is_object")
     # Page-level values are computed before the explode: expressions next to
     # a generator are evaluated per generated row, which would re-parse the
     # body for every record.
@@ -80,8 +87,8 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
         "request_id",
         "run_id",
         "page_offset",
-        _declared_count(v).alias("resultset_count"),
-        _results(v).alias("results"),
+        _declared_count(F.col("v")).alias("resultset_count"),
+        _results(F.col("v")).alias("results"),
     )
     exploded = parsed.select(
         "request_id",
@@ -103,9 +110,8 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
 
 def unknown_fields(pages: DataFrame) -> DataFrame:
     """Record field names the observation schema does not declare, with how widespread they are."""
-    ok = pages.where((F.col("http_status") == 200) & _is_json_object(F.col("body")))
-    v = _body_variant(F.col("body"))
-    recs = ok.select("run_id", F.explode(_results(v)).alias("rec"))
+    ok = _with_variant(pages.where(F.col("http_status") == 200)).where("is_object")
+    recs = ok.select("run_id", F.explode(_results(F.col("v"))).alias("rec"))
     keys = recs.select("run_id", F.explode(F.map_keys(F.try_variant_get("rec", "$", "map<string,variant>"))).alias("field"))
     extra = keys.where(~F.col("field").isin(*RECORD_FIELDS))
     per_run = extra.groupBy("field", "run_id").agg(F.count(F.lit(1)).alias("n"))
@@ -126,7 +132,11 @@ def page_requests(pages: DataFrame) -> DataFrame:
     that ends the run; it is emitted from the run's last archived grid row, so
     no self-join is needed.
     """
-    meta = parse_pages(pages)
+    return requests_from_metadata(parse_pages(pages))
+
+
+def requests_from_metadata(meta: DataFrame) -> DataFrame:
+    """``page_requests`` over already parsed page metadata (see ``parse_pages``)."""
     tried = F.col("attempt").between(1, MAX_ATTEMPTS)
     answer = F.min(
         F.when(
