@@ -21,6 +21,7 @@ from pluvio.functions.columns import MISSING_SENTINEL, is_valid_reading
 from pluvio.functions.sketches import frequent_items
 from pluvio.operators.quality import station_missing_stats
 from pluvio.schemas import STAMP
+from pluvio.session import shared_dir
 
 
 def approx_distinct_stations(obs: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
@@ -77,7 +78,10 @@ def approx_heavy_stations(obs: DataFrame, min_share: float = 0.01, k: int = 2000
     Only ``k`` counters per partition are shuffled.
     """
     summaries = obs.select("station").mapInPandas(frequent_items("station", k), "station string, n long, rows long")
-    merged = summaries.groupBy("station").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
+    # At most k counters per input partition: checkpointed so the one pass over
+    # the rows feeds the total, the cut and the answer.
+    shared_dir(obs.sparkSession)
+    merged = summaries.groupBy("station").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows")).checkpoint()
     total = merged.agg(F.sum("rows")).first()[0] or 0
     top = merged.where(F.col("station").isNotNull()).orderBy(F.desc("n")).limit(k + 1).collect()
     cut = top[k]["n"] if len(top) > k else 0

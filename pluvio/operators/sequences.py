@@ -150,7 +150,12 @@ WHERE b."date" < p.prior_max_date
 
 
 def _station_times(obs: DataFrame, bucket_ms: int, sentinel: int) -> DataFrame:
-    """Distinct (station, time) with a missing flag, partitioned by (station, bucket)."""
+    """Distinct (station, day bucket, time) with a missing flag.
+
+    The grouping combines repeated rows map-side before anything is shuffled,
+    so a station-day with very many copies of its readings reaches the
+    windows as one row per distinct time.
+    """
     base = (
         obs.where(F.col("station").isNotNull() & F.col("date").isNotNull())
         .select(
@@ -160,11 +165,7 @@ def _station_times(obs: DataFrame, bucket_ms: int, sentinel: int) -> DataFrame:
         # plan the same shuffle and Spark reuses it instead of running it twice.
         .where(F.col("bucket").isNotNull())
     )
-    return (
-        base.repartition("station", "bucket")
-        .groupBy("station", "bucket", "date")
-        .agg(F.max("miss").alias("miss"))
-    )
+    return base.groupBy("station", "bucket", "date").agg(F.max("miss").alias("miss"))
 
 
 def reporting_gaps(obs: DataFrame, slot_ms: int = MS_PER_SLOT, bucket_ms: int = MS_PER_DAY) -> DataFrame:

@@ -11,7 +11,7 @@ from pluvio.operators.incremental import DEFAULT_PIPELINE
 from pluvio.plans.ingest import ingest_archive
 from pluvio.plans.maintain import maintain
 from pluvio.plans.refresh import current_stats, initialise, refresh
-from pluvio.sources.tables import create_observation_table
+from pluvio.sources.tables import create_observation_table, read_observations
 
 
 class RunFailed(RuntimeError):
@@ -43,7 +43,7 @@ def run_once(
     steps = [
         ("setup", lambda: (create_observation_table(spark, observations), initialise(spark, root, name=name))),
         ("ingest", lambda: ingest_archive(spark, pages, observations)),
-        ("refresh", lambda: refresh(spark, root, spark.read.schema(_obs_schema()).parquet(observations), name)),
+        ("refresh", lambda: refresh(spark, root, read_observations(spark, observations), name)),
         ("maintain", lambda: maintain(spark, root, observations, name, now)),
     ]
     for step, action in steps:
@@ -56,8 +56,3 @@ def run_once(
             report.plan = out
     return current_stats(spark, root, name), report
 
-
-def _obs_schema():
-    from pluvio.schemas import OBSERVATIONS
-
-    return OBSERVATIONS
