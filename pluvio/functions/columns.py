@@ -85,12 +85,8 @@ ISO_DATETIME_PATTERN = (
 )
 
 
-def _group(s: Column, i: int) -> Column:
-    return F.regexp_extract(s, ISO_DATETIME_PATTERN, i)
-
-
-def _int_or(s: Column, default: int) -> Column:
-    return F.when(s == "", F.lit(default)).otherwise(s.try_cast("int"))
+def _digits(s: Column, pos: int, length: int) -> Column:
+    return F.substring(s, pos, length).try_cast("int")
 
 
 def iso_to_millis(c: str | Column) -> Column:
@@ -100,25 +96,31 @@ def iso_to_millis(c: str | Column) -> Column:
     ``THH:mm:ss.fff...`` and then optionally ``Z`` or ``+HH:MM``/``-HH:MM``.
     A zoneless time is UTC and a bare date is midnight. Sub-millisecond digits
     are floored toward the past. Impossible calendar dates or times (year 0
-    included), other layouts, surrounding white space and NULL all give NULL. The whole
-    computation is integer arithmetic, independent of the session time zone.
+    included), other layouts, surrounding white space and NULL all give NULL.
+
+    One regular-expression match validates the layout; the fields then sit
+    at fixed positions (the zone, if any, is the last six characters or a
+    final ``Z``), so they are cut out with substrings. Everything after the
+    match is integer arithmetic, independent of the session time zone.
     """
     s = col(c).cast("string")
     matched = s.rlike(ISO_DATETIME_PATTERN)
-    y = _group(s, 1).try_cast("int")
-    mo = _group(s, 2).try_cast("int")
-    d = _group(s, 3).try_cast("int")
-    hh = _int_or(_group(s, 4), 0)
-    mi = _int_or(_group(s, 5), 0)
-    ss = _int_or(_group(s, 6), 0)
-    frac = _group(s, 7)
-    frac_ms = F.when(frac == "", F.lit(0)).otherwise(
-        F.rpad(F.substring(frac, 1, 3), 3, "0").try_cast("int")
-    )
-    zone = _group(s, 8)
-    zone_sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    zh = F.when(F.length(zone) == 6, F.substring(zone, 2, 2).try_cast("int")).otherwise(F.lit(0))
-    zm = F.when(F.length(zone) == 6, F.substring(zone, 5, 2).try_cast("int")).otherwise(F.lit(0))
+    n = F.length(s)
+    has_time = n >= 16
+    has_seconds = has_time & (F.substring(s, 17, 1) == ":")
+    y = _digits(s, 1, 4)
+    mo = _digits(s, 6, 2)
+    d = _digits(s, 9, 2)
+    hh = F.when(has_time, _digits(s, 12, 2)).otherwise(F.lit(0))
+    mi = F.when(has_time, _digits(s, 15, 2)).otherwise(F.lit(0))
+    ss = F.when(has_seconds, _digits(s, 18, 2)).otherwise(F.lit(0))
+    frac = F.when(has_seconds & (F.substring(s, 20, 1) == "."), F.regexp_extract(s, r"\.(\d+)", 1)).otherwise(F.lit(""))
+    frac_ms = F.when(frac == "", F.lit(0)).otherwise(F.rpad(F.substring(frac, 1, 3), 3, "0").try_cast("int"))
+    tail = F.substring(s, -6, 6)
+    has_offset = has_time & F.substring(tail, 1, 1).isin("+", "-")
+    zone_sign = F.when(F.substring(tail, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    zh = F.when(has_offset, F.substring(tail, 2, 2).try_cast("int")).otherwise(F.lit(0))
+    zm = F.when(has_offset, F.substring(tail, 5, 2).try_cast("int")).otherwise(F.lit(0))
 
     leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
     month_days = (
