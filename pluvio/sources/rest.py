@@ -117,41 +117,43 @@ def plan_offsets(cfg: ApiConfig, fetch: Fetch) -> list[int]:
     return list(range(cfg.offset, count + 1, cfg.limit)) or [cfg.offset]
 
 
-class _OffsetGroup(InputPartition):
-    def __init__(self, index: int, offsets: list[int]):
+class _PageGroup(InputPartition):
+    def __init__(self, index: int, pages: list[tuple[int, int]]):
         super().__init__(index)
-        self.offsets = offsets
+        self.pages = pages
 
 
 class _PageReader(DataSourceReader):
-    def __init__(self, cfg: ApiConfig, fetch: Fetch, offsets: list[int], run_id: int):
-        self.cfg, self.fetch, self.offsets, self.run_id = cfg, fetch, offsets, run_id
+    def __init__(self, runs: dict, fetch: Fetch, planned: list[tuple[int, int]], max_tasks: int):
+        self.runs, self.fetch, self.planned, self.max_tasks = runs, fetch, planned, max_tasks
 
     def partitions(self):
-        n = max(1, min(self.cfg.max_tasks, len(self.offsets)))
-        groups = [self.offsets[i::n] for i in range(n)]
-        return [_OffsetGroup(i, g) for i, g in enumerate(groups) if g]
+        n = max(1, min(self.max_tasks, len(self.planned)))
+        groups = [self.planned[i::n] for i in range(n)]
+        return [_PageGroup(i, g) for i, g in enumerate(groups) if g]
 
     def read(self, partition):
-        cfg = self.cfg
-        for offset in partition.offsets:
+        for run_id, offset in partition.pages:
+            cfg = self.runs[run_id]
             for attempt, status, body, at in _attempts(cfg, self.fetch, offset):
-                request_id = self.run_id * 10_000_000 + offset * 10 + attempt
+                request_id = run_id * 10_000_000 + offset * 10 + attempt
                 yield (
-                    request_id, self.run_id, cfg.dataset_id, cfg.start_date, cfg.end_date,
+                    request_id, run_id, cfg.dataset_id, cfg.start_date, cfg.end_date,
                     offset, cfg.limit, attempt, status, at, body,
                 )
 
 
-def read_api_pages(
-    spark: SparkSession, cfg: ApiConfig, run_id: int, fetch: Fetch | None = None
-) -> DataFrame:
-    """A DataFrame of page attempts fetched in parallel (lazy; fetches on evaluation).
+def read_runs(spark: SparkSession, runs: dict[int, ApiConfig], fetch: Fetch | None = None) -> DataFrame:
+    """Page attempts of several fetch runs, fetched in parallel (lazy; fetches on evaluation).
 
-    ``fetch`` defaults to plain HTTP; tests and other transports pass their own.
+    ``runs`` maps a run id to its request parameters. Each run's offsets are
+    planned from one probe request; the pages of all runs are then spread
+    over at most ``max(cfg.max_tasks)`` tasks. ``fetch`` defaults to plain
+    HTTP; other transports and tests pass their own.
     """
     fetch = fetch or http_fetch
-    offsets = plan_offsets(cfg, fetch)
+    planned = [(run_id, offset) for run_id, cfg in sorted(runs.items()) for offset in plan_offsets(cfg, fetch)]
+    max_tasks = max(cfg.max_tasks for cfg in runs.values())
 
     class _ApiPages(DataSource):
         @classmethod
@@ -162,12 +164,17 @@ def read_api_pages(
             return API_PAGES
 
         def reader(self, schema):
-            return _PageReader(cfg, fetch, offsets, run_id)
+            return _PageReader(runs, fetch, planned, max_tasks)
 
     spark.dataSource.register(_ApiPages)
     return spark.read.format("pluvio_api_pages").load()
 
 
+def read_api_pages(spark: SparkSession, cfg: ApiConfig, run_id: int, fetch: Fetch | None = None) -> DataFrame:
+    """Page attempts of one fetch run (see ``read_runs``)."""
+    return read_runs(spark, {run_id: cfg}, fetch)
+
+
 def land_api_pages(spark: SparkSession, cfg: ApiConfig, run_id: int, archive: str, fetch: Fetch | None = None) -> DataFrame:
     """Fetch one run and append its attempts to the archive table; returns this run's rows."""
     read_api_pages(spark, cfg, run_id, fetch).write.mode("append").parquet(archive)
