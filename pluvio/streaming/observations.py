@@ -38,10 +38,26 @@ def read_observation_stream(spark: SparkSession, source: str, files_per_batch: i
     return reader.parquet(source)
 
 
-def _start(df: DataFrame, checkpoint: str, mode: str, sink, available_now: bool) -> StreamingQuery:
+def _start(
+    df: DataFrame, checkpoint: str, mode: str, sink, available_now: bool, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a foreachBatch query.
+
+    ``state_partitions`` sets how many state-store partitions a new stateful
+    query gets (Spark fixes it in the checkpoint on the first start and keeps
+    it on restarts); by default the session's shuffle partition count.
+    """
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_station_stats(
@@ -52,6 +68,7 @@ def start_station_stats(
     files_per_batch: int | None = None,
     available_now: bool = True,
     sentinel: int = MISSING_SENTINEL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-station counts current as observation files arrive."""
     stream = read_observation_stream(spark, source, files_per_batch)
@@ -60,7 +77,7 @@ def start_station_stats(
         F.count_if(is_missing("value", sentinel)).alias("missing_observations"),
     )
     log = EpochLog(output)
-    return _start(counts, checkpoint, "update", lambda df, epoch: log.write(df, epoch), available_now)
+    return _start(counts, checkpoint, "update", lambda df, epoch: log.write(df, epoch), available_now, state_partitions)
 
 
 def read_station_stats(spark: SparkSession, output: str) -> DataFrame:
@@ -151,6 +168,7 @@ def start_first_arrivals(
     output: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """First arrival (smallest stamp) of every (station, datatype, date) key.
 
@@ -166,7 +184,7 @@ def start_first_arrivals(
         .agg(F.min(STAMP).alias("first_stamp"))
     )
     log = EpochLog(output)
-    return _start(firsts, checkpoint, "update", lambda df, epoch: log.write(df, epoch), available_now)
+    return _start(firsts, checkpoint, "update", lambda df, epoch: log.write(df, epoch), available_now, state_partitions)
 
 
 def read_first_arrivals(spark: SparkSession, output: str) -> DataFrame:
