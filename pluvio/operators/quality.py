@@ -349,7 +349,16 @@ FROM k
 def missing_pct_histogram(obs: DataFrame, bands: int = 10, sentinel: int = MISSING_SENTINEL) -> DataFrame:
     """Stations per band of missing ratio; ``bands`` rows, empty bands included."""
     spark = obs.sparkSession
-    band = F.least(F.floor(F.col("missing_pct") * bands), F.lit(bands - 1)).cast("int")
+    r = F.col("missing_pct")
+    guess = F.floor(r * bands).cast("int")
+    # floor(r * bands) can land one band off when r * bands rounds across an
+    # integer; settle on the band b with b / bands <= r < (b + 1) / bands.
+    exact = (
+        F.when((guess + 1) / F.lit(float(bands)) <= r, guess + 1)
+        .when(guess / F.lit(float(bands)) > r, guess - 1)
+        .otherwise(guess)
+    )
+    band = F.least(exact, F.lit(bands - 1)).cast("int")
     counts = _station_ratios(obs, sentinel).groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("stations"))
     all_bands = spark.range(bands).select(F.col("id").cast("int").alias("band"))
     return (

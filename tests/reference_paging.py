@@ -84,6 +84,10 @@ def _parse(body):
     return doc, isinstance(doc, dict)
 
 
+# Declared counts of the answered pages of each run, filled by ``replay``.
+DECLARED: dict = {}
+
+
 def replay(pages: list[dict]) -> tuple[list[tuple], dict, list[tuple]]:
     """Requests made, per-run outcome and kept records for archived page rows.
 
@@ -93,6 +97,7 @@ def replay(pages: list[dict]) -> tuple[list[tuple], dict, list[tuple]]:
     'empty', 'failed_http' or 'failed_json', and records are (run_id,
     station, datatype, date_ms, attributes list, value).
     """
+    DECLARED.clear()
     runs: dict = {}
     for p in pages:
         runs.setdefault(p["run_id"], []).append(p)
@@ -121,6 +126,7 @@ def replay(pages: list[dict]) -> tuple[list[tuple], dict, list[tuple]]:
                 break
             resultset = (doc.get("metadata") or {}).get("resultset") if isinstance(doc.get("metadata"), dict) else None
             declared = _count(resultset.get("count")) if isinstance(resultset, dict) else None
+            DECLARED.setdefault(run_id, []).append(declared)
             if declared is not None:
                 count = declared
             results = doc.get("results")

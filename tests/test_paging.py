@@ -9,7 +9,7 @@ from pluvio.plans import ingest
 from pluvio.schemas import API_PAGES
 from pluvio.sources import pages as P
 from pluvio.sources.tables import BatchRejected, read_table
-from reference_paging import replay
+from reference_paging import DECLARED, replay
 
 SCALES = ["sf0.01", "odd"]
 
@@ -49,6 +49,9 @@ def test_run_audit_outcomes(spark, scale):
         assert r["records"] == sum(q[4] for q in mine)
         assert r["first_count"] == mine[0][5]
         assert r["last_count"] == mine[-1][5]
+        declared = [c for c in DECLARED.get(run_id, []) if c is not None]
+        assert r["counts_disagree"] == any(c != r["first_count"] for c in declared)
+        assert r["short"] == (r["records"] != r["last_count"])
 
 
 def _page(request_id, offset, body, status=200, attempt=1, run_id=1, limit=2):
