@@ -119,3 +119,30 @@ def append_batch(
         .parquet(path)
     )
     return read_observations(spark, path)
+
+
+def _ddl(schema) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def register_tables(spark: SparkSession, database: str, locations: dict[str, str]) -> list[str]:
+    """Create a database and external Parquet tables over existing locations (idempotent).
+
+    ``locations`` maps a table name (a key of ``pluvio.schemas.TABLES``) to
+    its folder. The observation table is declared partitioned by its stamp.
+    Paths stay the source of truth; the catalog entries only let SQL users
+    address the tables by name, and re-running creates nothing twice.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    created = []
+    for name, location in locations.items():
+        schema = TABLES[name]
+        partitioned = "PARTITIONED BY (ingestion_timestamp_ms)" if name == "precip_obs" else ""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet "
+            f"{partitioned} LOCATION '{location}'"
+        )
+        if partitioned:
+            spark.sql(f"MSCK REPAIR TABLE `{database}`.`{name}`")
+        created.append(f"{database}.{name}")
+    return created

@@ -99,3 +99,15 @@ def test_partition_file_stats(spark):
     )
     got = rows(M.partition_file_stats(listing).collect())
     assert got == rows([("/l/t", 5, 2, 40, 10, 30), ("/l/t", None, 1, 1, 1, 1)])
+
+
+def test_register_tables_is_idempotent(spark):
+    from pluvio.sources.tables import register_tables
+
+    table = f"{shared_dir(spark)}/reg-{uuid.uuid4().hex[:8]}"
+    read_table(spark, data_dir("sf0.001"), "precip_obs").write.partitionBy("ingestion_timestamp_ms").parquet(table)
+    db = f"pluvio_{uuid.uuid4().hex[:8]}"
+    for _ in range(2):
+        register_tables(spark, db, {"precip_obs": table})
+    n = spark.table(f"{db}.precip_obs").count()
+    assert n == read_table(spark, data_dir("sf0.001"), "precip_obs").count()
