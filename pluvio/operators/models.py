@@ -7,9 +7,9 @@ The model is a hierarchy of smoothed rates - station and hour, backed off to
 the station, backed off to the network - fitted with grouped counts, so
 training is two aggregations and scoring is a join on (station, hour).
 
-``station_outage_anomaly`` compares each station-day's missing ratio with
-the station's own daily baseline (mean and standard deviation over its days)
-and flags days far above it.
+``station_outage_anomaly`` compares each station-day's sentinel count with
+the count the station's own usual rate (from its other days) predicts, and
+flags days far above it.
 """
 
 from __future__ import annotations
@@ -86,30 +86,38 @@ def missing_risk_model(obs: DataFrame, train_until: int, sentinel: int = MISSING
 
 
 def station_outage_anomaly(
-    obs: DataFrame, z_threshold: float = 3.0, min_missing: int = 4, sentinel: int = MISSING_SENTINEL
+    obs: DataFrame, z_threshold: float = 4.0, min_missing: int = 3, sentinel: int = MISSING_SENTINEL
 ) -> DataFrame:
-    """Station-days whose missing ratio lies far above the station's usual level.
-
-    A day is flagged when its ratio exceeds the station's mean daily ratio by
-    ``z_threshold`` standard deviations and it has at least ``min_missing``
-    sentinel readings. Baselines are per-station aggregates of the per-day
-    profile, joined back on the station.
+    """Station-days with far more sentinel readings than the station usually reports.
+
+    The station's usual rate is taken from all of its *other* days (leave one
+    out, so an outage does not raise its own baseline), lightly smoothed. A
+    day is flagged when its sentinel count lies ``z_threshold`` binomial
+    standard deviations above the count that rate predicts for the day's
+    readings, with at least ``min_missing`` sentinels. Stations that are
+    always silent have a high usual rate and are not flagged; a normally
+    reporting station's bad day is. Per-day counts and per-station totals
+    are two aggregations joined on the station.
     """
     days = (
         obs.where(F.col("station").isNotNull() & F.col("date").isNotNull())
         .groupBy("station", utc_day("date").alias("obs_day"))
         .agg(F.count(F.lit(1)).alias("total"), F.count_if(is_missing("value", sentinel)).alias("missing"))
-        .withColumn("missing_pct", ratio("missing", "total"))
-    )
-    base = days.groupBy("station").agg(
-        F.avg("missing_pct").alias("baseline_pct"),
-        F.stddev_samp("missing_pct").alias("baseline_std"),
-        F.count(F.lit(1)).alias("days"),
     )
-    scored = days.join(base, "station").withColumn(
-        "z_score",
-        F.when(F.col("baseline_std") > 0, (F.col("missing_pct") - F.col("baseline_pct")) / F.col("baseline_std")),
+    totals = days.groupBy("station").agg(F.sum("total").alias("n_all"), F.sum("missing").alias("m_all"))
+    rest_n = F.col("n_all") - F.col("total")
+    rest_m = F.col("m_all") - F.col("missing")
+    rate = (rest_m + F.lit(0.5)) / (rest_n + F.lit(1.0))
+    expected = F.col("total") * rate
+    spread = F.sqrt(F.col("total") * rate * (F.lit(1.0) - rate))
+    scored = days.join(totals, "station").select(
+        "station",
+        "obs_day",
+        "total",
+        "missing",
+        ratio("missing", "total").alias("missing_pct"),
+        rate.alias("baseline_pct"),
+        expected.alias("expected_missing"),
+        F.when(rest_n > 0, (F.col("missing") - expected) / spread).alias("z_score"),
     )
-    return scored.where(
-        (F.col("z_score") >= F.lit(z_threshold)) & (F.col("missing") >= F.lit(min_missing))
-    ).select("station", "obs_day", "total", "missing", "missing_pct", "baseline_pct", "baseline_std", "z_score")
+    return scored.where((F.col("z_score") >= F.lit(z_threshold)) & (F.col("missing") >= F.lit(min_missing)))
