@@ -8,7 +8,8 @@ Responses are landed as an archive, one row per HTTP attempt
 * ``parse_pages`` reads each body once into a VARIANT and keeps what paging
   needs (is it an object, the declared count, the number of records);
 * ``page_requests`` replays the client's paging, retry and stop rules per
-  fetch run over that page metadata;
+  fetch run over that page metadata, in blocks of pages so that no single
+  run has to be ordered in one task;
 * ``flatten_pages`` explodes the records of answered pages into rows.
 
 Paging rules (per run): offsets start at the run's smallest archived offset
@@ -126,17 +127,28 @@ def page_requests(pages: DataFrame) -> DataFrame:
     ``failed_json``, ``request_id`` (of the answering attempt) and ``k``
     (the request's index) for the ingest and the audit.
 
-    Works on page metadata only (a few numbers per archived attempt): one
-    aggregation per (run, offset), then one ordered window per run over its
-    grid of offsets. The first offset with nothing archived is an empty page
-    that ends the run; it is emitted from the run's last archived grid row, so
-    no self-join is needed.
+    Works on page metadata only (a few numbers per archived attempt). The
+    first offset with nothing archived is an empty page that ends the run;
+    it is emitted from the run's last contiguous grid row.
     """
     return requests_from_metadata(parse_pages(pages))
 
 
-def requests_from_metadata(meta: DataFrame) -> DataFrame:
-    """``page_requests`` over already parsed page metadata (see ``parse_pages``)."""
+# Pages per block of a run's request grid: the unit the ordered windows work on.
+PAGES_PER_BLOCK = 1024
+
+
+def requests_from_metadata(meta: DataFrame, block: int = PAGES_PER_BLOCK) -> DataFrame:
+    """``page_requests`` over already parsed page metadata (see ``parse_pages``).
+
+    A run's requests form a grid ``offset = start + k * limit``. The ordered
+    scans (count in force, contiguous prefix) run per (run, block of
+    ``block`` grid pages), so even a run holding a large share of all pages
+    is spread over many tasks; what a block needs from the blocks before it
+    (pages seen, last declared count) comes from a per-run window over the
+    block summaries, one row per block. The run's first stop and last
+    contiguous page are plain aggregations.
+    """
     tried = F.col("attempt").between(1, MAX_ATTEMPTS)
     answer = F.min(
         F.when(
@@ -149,12 +161,11 @@ def requests_from_metadata(meta: DataFrame) -> DataFrame:
         F.count_if(tried).alias("tried"),
         F.min("page_limit").alias("lim"),
     )
-    run_w = Window.partitionBy("run_id")
-    per_offset = per_offset.withColumns(
-        {"start": F.min("page_offset").over(run_w), "lim": F.min("lim").over(run_w)}
-    )
+    runs = per_offset.groupBy("run_id").agg(F.min("page_offset").alias("start"), F.min("lim").alias("lim"))
+    with_run = per_offset.drop("lim").join(runs, "run_id")
     on_grid = (F.pmod(F.col("page_offset") - F.col("start"), F.col("lim")) == 0) & (F.col("lim") > 0)
-    grid = per_offset.where(on_grid).withColumn("k", ((F.col("page_offset") - F.col("start")) / F.col("lim")).cast("long"))
+    k = ((F.col("page_offset") - F.col("start")) / F.col("lim")).cast("long")
+    grid = with_run.where(on_grid).withColumn("k", k).withColumn("block", F.floor(F.col("k") / F.lit(block)).cast("long"))
     archived = F.col("tried") > 0
     answered = F.col("ans").isNotNull()
     obj = answered & F.col("ans.is_object")
@@ -162,6 +173,7 @@ def requests_from_metadata(meta: DataFrame) -> DataFrame:
         "run_id",
         "page_offset",
         "k",
+        "block",
         "start",
         "lim",
         answered.alias("answered"),
@@ -176,13 +188,30 @@ def requests_from_metadata(meta: DataFrame) -> DataFrame:
         F.when(obj, F.col("ans.declared_count")).alias("declared_count"),
         F.when(obj, F.col("ans.n_records")).otherwise(F.lit(0)).cast("long").alias("records"),
     )
-    ordered = Window.partitionBy("run_id").orderBy("k")
+    in_block = Window.partitionBy("run_id", "block").orderBy("k")
     steps = steps.withColumns(
         {
-            "count_in_force": F.last("declared_count", ignorenulls=True).over(
-                ordered.rowsBetween(Window.unboundedPreceding, 0)
+            "declared_so_far": F.last("declared_count", ignorenulls=True).over(
+                in_block.rowsBetween(Window.unboundedPreceding, 0)
             ),
-            "contiguous": (F.row_number().over(ordered) - 1) == F.col("k"),
+            "rank_in_block": F.row_number().over(in_block),
+        }
+    )
+    blocks = steps.groupBy("run_id", "block").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.max_by("declared_count", F.when(F.col("declared_count").isNotNull(), F.col("k"))).alias("last_declared"),
+    )
+    earlier = Window.partitionBy("run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "run_id",
+        "block",
+        F.coalesce(F.sum("pages").over(earlier), F.lit(0)).alias("pages_before"),
+        F.last("last_declared", ignorenulls=True).over(earlier).alias("declared_before"),
+    )
+    steps = steps.join(blocks, ["run_id", "block"]).withColumns(
+        {
+            "count_in_force": F.coalesce(F.col("declared_so_far"), F.col("declared_before")),
+            "contiguous": (F.col("pages_before") + F.col("rank_in_block") - 1) == F.col("k"),
         }
     )
     stop = (
@@ -192,13 +221,11 @@ def requests_from_metadata(meta: DataFrame) -> DataFrame:
         | (F.col("records") == 0)
         | (F.col("start") + (F.col("k") + 1) * F.col("lim") > F.col("count_in_force"))
     )
-    whole_run = Window.partitionBy("run_id")
-    steps = steps.withColumns(
-        {
-            "first_stop": F.min(F.when(stop & F.col("contiguous"), F.col("k"))).over(whole_run),
-            "last_contiguous": F.max(F.when(F.col("contiguous"), F.col("k"))).over(whole_run),
-        }
+    per_run = steps.groupBy("run_id").agg(
+        F.min(F.when(stop & F.col("contiguous"), F.col("k"))).alias("first_stop"),
+        F.max(F.when(F.col("contiguous"), F.col("k"))).alias("last_contiguous"),
     )
+    steps = steps.join(per_run, "run_id")
     columns = [
         "run_id",
         "page_offset",

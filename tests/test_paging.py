@@ -124,3 +124,22 @@ def test_flatten_keeps_text_and_positions(spark):
     ]
     fields = P.unknown_fields(spark.createDataFrame([_page(9, 1, body)], API_PAGES)).collect()
     assert [(r.field, r.records, r.runs) for r in fields] == [("units", 1, 1)]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("block", [1, 2, 3])
+def test_small_blocks_give_the_same_requests(spark, scale, block):
+    expected, _, _ = replay(_archive(scale))
+    meta = P.parse_pages(read_table(spark, data_dir(scale), "api_pages"))
+    got = P.requests_from_metadata(meta, block=block).select(
+        "run_id", "page_offset", "attempts_used", "answered", "records", "count_in_force"
+    )
+    assert rows(got.collect()) == rows(expected)
+
+
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_paging_cases_across_blocks(spark, case):
+    archive, offsets, _ = CASES[case]
+    meta = P.parse_pages(spark.createDataFrame(archive, API_PAGES))
+    plan = P.requests_from_metadata(meta, block=1).orderBy("page_offset").collect()
+    assert [r["page_offset"] for r in plan] == offsets
