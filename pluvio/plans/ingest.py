@@ -42,10 +42,11 @@ def ingest_archive(spark: SparkSession, pages: DataFrame, table: str, clock_ms:
     has records the append is refused (``BatchRejected``). Returns the
     appended rows with their run id, as stored.
     """
-    # Page metadata is small (a few numbers per attempt) and every later step
-    # reads it; checkpointing it parses each body once for the whole ingest.
+    # The request plan is small (a few numbers per page) and both the run list
+    # and the final write read it; checkpointing it parses each body for the
+    # plan once and runs the paging replay once for the whole ingest.
     shared_dir(spark)
-    requests = requests_from_metadata(parse_pages(pages).checkpoint())
+    requests = requests_from_metadata(parse_pages(pages)).checkpoint()
     per_run = kept_pages(requests).groupBy("run_id").agg(F.sum("records").alias("records"))
     # One row per fetch run with records: the list of batches to write.
     run_ids = [r["run_id"] for r in per_run.collect()]
