@@ -106,5 +106,12 @@ def numbered_dirs(spark: SparkSession, path: str, key: str, files: bool = False)
     return sorted(found)
 
 
+def glob_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the entries matching a glob (one listing of the parent folder)."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return sorted(st.getPath().getName() for st in found) if found else []
+
+
 def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]

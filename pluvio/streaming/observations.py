@@ -89,14 +89,21 @@ def read_station_stats(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _seen_max_date(spark: SparkSession, marks: str, before_epoch: int) -> int | None:
-    """Largest observation time seen by the epochs before ``before_epoch``."""
-    values = []
-    for epoch, name, _ in storage.numbered_dirs(spark, marks, "epoch", files=True):
-        if epoch < before_epoch:
-            text = storage.read_text(spark, f"{marks}/{name}")
-            if text:
-                values.append(int(text))
-    return max(values) if values else None
+    """Largest observation time seen by the epochs before ``before_epoch``.
+
+    Every epoch's mark holds the running maximum up to and including that
+    epoch, so only the newest mark before ``before_epoch`` is read: usually
+    the previous epoch's, found without listing the folder; epochs without
+    data leave no mark, so older ones are tried after a listing.
+    """
+    previous = storage.read_text(spark, f"{marks}/epoch={before_epoch - 1}")
+    if previous:
+        return int(previous)
+    older = [e for e, _, _ in storage.numbered_dirs(spark, marks, "epoch", files=True) if e < before_epoch]
+    if not older:
+        return None
+    text = storage.read_text(spark, f"{marks}/epoch={max(older)}")
+    return int(text) if text else None
 
 
 def start_windowed_missing(
@@ -117,8 +124,8 @@ def start_windowed_missing(
     batches minus ``lateness_ms``; a row whose hour window ends at or before
     it is dropped. The watermark is applied per stamp, so the result does not
     depend on how files are grouped into micro-batches. Per-batch partial
-    counts go to an exactly-once log, and the largest time seen by each epoch
-    to a marker file; the final counts are the sums over the log.
+    counts go to an exactly-once log, and the largest time seen up to each
+    epoch to a marker file; the final counts are the sums over the log.
     """
     stream = read_observation_stream(spark, source, files_per_batch)
     counts = EpochLog(f"{output}/counts")

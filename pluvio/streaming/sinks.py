@@ -33,10 +33,17 @@ class EpochLog:
                 chosen[epoch] = f"{self.root}/{folder}"
         return chosen
 
+    def is_complete(self, spark: SparkSession, epoch_id: int) -> bool:
+        """Whether some folder of this epoch is complete (a glob on the epoch only)."""
+        return any(
+            storage.is_complete(spark, f"{self.root}/{name}")
+            for name in storage.glob_names(spark, f"{self.root}/epoch={epoch_id}-*")
+        )
+
     def write(self, df: DataFrame, epoch_id: int) -> bool:
         """Write one epoch's rows unless that epoch is already complete."""
         spark = df.sparkSession
-        if epoch_id in self.complete_epochs(spark):
+        if self.is_complete(spark, epoch_id):
             return False
         df.write.mode("errorifexists").parquet(f"{self.root}/epoch={epoch_id}-{storage.unique_suffix()}")
         return True
