@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pluvio.schemas import API_PAGES, OBSERVATION_COLUMNS, RAW_RECORDS, STAMP
 from pluvio.sources import storage
-from pluvio.sources.pages import ingest_records, normalize_records
+from pluvio.session import shared_dir
+from pluvio.sources.pages import ingest_records, kept_pages, normalize_records, parse_pages, requests_from_metadata
 from pluvio.streaming.sinks import EpochLog, commit_partitions, partition_stamps
 
 
@@ -111,12 +112,17 @@ def append_completed_runs(spark: SparkSession, archive: DataFrame, table: str, f
     todo = [r for r in complete if r not in done]
     if not todo:
         return []
-    recs = ingest_records(archive.where(F.col("run_id").isin(todo)))
-    with_rows = [r["run_id"] for r in recs.groupBy("run_id").count().collect()]
+    pages = archive.where(F.col("run_id").isin(todo))
+    # The request plan of the runs to append is small; checkpointed, it is
+    # computed once for the run list and the write.
+    shared_dir(spark)
+    requests = requests_from_metadata(parse_pages(pages)).checkpoint()
+    with_rows = [r["run_id"] for r in kept_pages(requests).select("run_id").distinct().collect()]
     if not with_rows:
         return []
     stamps = {run: _stamp_for_run(spark, table, run) for run in sorted(with_rows)}
     mapping = spark.createDataFrame(list(stamps.items()), "run_id bigint, stamp bigint")
+    recs = ingest_records(pages, requests)
     rows = normalize_records(recs.join(F.broadcast(mapping), "run_id"), F.col("stamp")).select(*OBSERVATION_COLUMNS)
     commit_partitions(spark, rows, table, STAMP)
     return sorted(with_rows)
