@@ -37,7 +37,6 @@ from pluvio.operators.incremental import (
 )
 from pluvio.functions.columns import is_missing
 from pluvio.schemas import RUN_STATE, STAMP, STATION_STATS
-from pluvio.session import shared_dir
 from pluvio.sources import storage
 
 
@@ -191,27 +190,34 @@ def current_stats(spark: SparkSession, root: str, name: str = DEFAULT_PIPELINE)
 def replay_batches(spark: SparkSession, root: str, obs: DataFrame, name: str = DEFAULT_PIPELINE) -> list[RefreshResult]:
     """Rebuild statistics from empty state, one refresh per batch in stamp order.
 
-    The observations are reduced once to per-(stamp, station) counts, which
-    are checkpointed to the shared folder; each refresh then folds exactly
-    the next stamp's counts into the statistics of the previous one, writes
-    them and publishes the state, until no stamp is above the watermark. The
-    loop reads each refresh's inputs back from storage, so lineage stays flat.
+    The observations are reduced once to per-(stamp, station) counts, written
+    as a stamp-partitioned table beside the layout; each refresh then folds
+    exactly the next stamp's partition into the statistics of the previous
+    one, writes them and publishes the state, until no stamp is above the
+    watermark. Every refresh reads its inputs back from storage, so lineage
+    stays flat and each step reads one batch, not the whole history.
     """
-    shared_dir(spark)
     initialise(spark, root, name=name)
     rows = read_state_rows(spark, root)
     low = watermark_of(rows, name)
-    per_batch = (
+    # Per-batch deltas, written once as a stamp-partitioned table: each
+    # refresh below reads only its own batch's partition.
+    deltas_table = f"{root.rstrip('/')}/_batch_deltas-{storage.unique_suffix()}"
+    (
         obs.where(F.col(STAMP) > F.lit(low))
         .groupBy(STAMP, "station")
         .agg(
             F.count(F.lit(1)).alias("total_delta"),
             F.count_if(is_missing("value")).alias("missing_delta"),
         )
-        .checkpoint()
+        .write.partitionBy(STAMP)
+        .parquet(deltas_table)
     )
-    # One value per batch: the batch list itself, not batch data.
-    stamps = [r[0] for r in per_batch.select(STAMP).distinct().orderBy(STAMP).collect()]
+    per_batch = spark.read.schema(
+        f"station string, total_delta bigint, missing_delta bigint, {STAMP} bigint"
+    ).parquet(deltas_table)
+    # The batch list from the partition folder names: one value per batch.
+    stamps = [n for n, _, _ in storage.numbered_dirs(spark, deltas_table, STAMP)]
     results = []
     current_path = stats_path(spark, root, name, low)
     for stamp in stamps:
