@@ -60,6 +60,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     found = _configured_checkpoint_dir(spark)
     if found:
+        # DataFrame.checkpoint() uses the context's folder; align it with the
+        # session's setting when only the latter is present.
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(found)
         return found.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
