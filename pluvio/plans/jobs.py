@@ -48,50 +48,62 @@ def station_missing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_by_datatype(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-data profile per station and measurement kind."""
     return quality.missing_by_datatype(_obs(spark, data_dir))
 
 
 def daily_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-data profile per station and UTC observation day, to see when stations went silent."""
     return quality.daily_missing_profile(_obs(spark, data_dir))
 
 
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each station-day's 96 fifteen-minute slots with a usable reading."""
     return quality.daily_completeness(_obs(spark, data_dir))
 
 
 def hourly_precip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly totals of valid QPCP readings per station."""
     return quality.hourly_precip_totals(_obs(spark, data_dir))
 
 
 def daily_precip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals of valid QPCP readings per station, each reading counted once after de-duplication."""
     return quality.daily_precip_totals(dedup.dedup_values(_obs(spark, data_dir)))
 
 
 def value_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per station and value class (usable, sentinel, null, negative, sentinel-like)."""
     return quality.value_range_check(_obs(spark, data_dir))
 
 
 def attribute_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each flag token appears at each position of the attribute lists."""
     return quality.attribute_flag_counts(_obs(spark, data_dir))
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation and missing counts by day and datatype, with daily subtotals and a grand total."""
     return quality.daily_rollup(_obs(spark, data_dir))
 
 
 def worst_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 stations with the highest missing ratio among those with enough observations."""
     return quality.worst_stations(_obs(spark, data_dir), min_total=WORST_MIN_TOTAL)
 
 
 def missing_pct_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank p50/p90/p99 of the per-station missing ratio."""
     return quality.missing_pct_percentiles(_obs(spark, data_dir))
 
 
 def missing_pct_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations per tenth of missing ratio, all ten bands listed."""
     return quality.missing_pct_histogram(_obs(spark, data_dir))
 
 
 def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station ids stored under several spellings (case, spaces, Unicode width)."""
     return quality.station_name_variants(_obs(spark, data_dir), read_table(spark, data_dir, "station_stats"))
 
 
@@ -99,14 +111,17 @@ def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations stored more than once, with how often and under which stamps."""
     return dedup.duplicate_observations(_obs(spark, data_dir))
 
 
 def dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per station, datatype and time, preferring the latest ingestion."""
     return dedup.dedup_observations(_obs(spark, data_dir))
 
 
 def dedup_missing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station missing-data profile after removing repeats and re-ingestions."""
     return dedup.dedup_missing_stats(_obs(spark, data_dir))
 
 
@@ -114,22 +129,27 @@ def dedup_missing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximal runs of consecutive missing observation times per station (outages)."""
     return sequences.missing_runs(_obs(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps longer than one 15-minute slot between a station's consecutive observation times."""
     return sequences.reporting_gaps(_obs(spark, data_dir))
 
 
 def late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows older than observations of the same station ingested in earlier batches."""
     return sequences.late_observations(_obs(spark, data_dir))
 
 
 def stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station statistics as they stood after each batch."""
     return sequences.stats_history(_obs(spark, data_dir))
 
 
 def batch_station_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations each batch inserts, updates and leaves untouched in the statistics."""
     return sequences.batch_station_churn(_obs(spark, data_dir))
 
 
@@ -137,38 +157,47 @@ def batch_station_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingestion_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and observation/ingestion time ranges: proof that ingestion happens."""
     return audit.ingestion_overview(_obs(spark, data_dir))
 
 
 def latest_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most recently ingested rows under a total order, to eyeball values."""
     return audit.latest_sample(_obs(spark, data_dir))
 
 
 def station_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station coverage: rows, batches, unparsed dates, time ranges."""
     return audit.station_overview(_obs(spark, data_dir))
 
 
 def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality profile of each ingestion batch."""
     return audit.batch_profile(_obs(spark, data_dir))
 
 
 def batch_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each batch's stamp lags the newest observation it carries."""
     return audit.batch_freshness(_obs(spark, data_dir))
 
 
 def reconcile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 50 stations whose stored statistics differ from a full recompute."""
     return audit.reconcile_stats(_obs(spark, data_dir), read_table(spark, data_dir, "station_stats"))
 
 
 def reconcile_stats_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station whose stored statistics differ from a full recompute."""
     return audit.reconcile_stats_full(_obs(spark, data_dir), read_table(spark, data_dir, "station_stats"))
 
 
 def stats_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recomputed and stored statistics side by side with a match status."""
     return audit.stats_alignment(_obs(spark, data_dir), read_table(spark, data_dir, "station_stats"))
 
 
 def stats_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored statistics rows that are impossible on their own, with reasons."""
     return audit.stats_validation(read_table(spark, data_dir, "station_stats"))
 
 
@@ -187,10 +216,12 @@ def _range(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int, int | No
 
 
 def watermark_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pipeline's stored high-water mark (0 when none)."""
     return incremental.watermark(_state(spark, data_dir), PIPELINE)
 
 
 def incremental_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation rows of the batches above the watermark, up to the current highest stamp."""
     obs, low, high = _range(spark, data_dir)
     if high is None:
         return obs.limit(0)
@@ -198,20 +229,24 @@ def incremental_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and new-sentinel observation counts per station above the watermark."""
     return incremental.station_deltas(incremental_scan(spark, data_dir))
 
 
 def additive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored statistics with the new deltas folded in."""
     return incremental.upsert_add(read_table(spark, data_dir, "station_stats"), station_deltas(spark, data_dir))
 
 
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state table with the pipeline's watermark moved to the highest new stamp."""
     obs, low, _ = _range(spark, data_dir)
     new = incremental.highest_stamp_above(obs, low)
     return incremental.upsert_replace(_state(spark, data_dir), PIPELINE, low if new is None else new)
 
 
 def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and batches waiting above each pipeline's watermark."""
     return incremental.pending_backlog(_obs(spark, data_dir), _state(spark, data_dir))
 
 
@@ -238,22 +273,27 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per record of every successfully fetched page."""
     return page_ops.flatten_pages(_pages(spark, data_dir))
 
 
 def page_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page requests the client makes per archived run."""
     return page_ops.page_request_plan(_pages(spark, data_dir))
 
 
 def page_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-run summary of requests, attempts, outcome, records and count disagreements."""
     return page_ops.page_run_audit(_pages(spark, data_dir))
 
 
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record fields the observation schema does not declare (schema drift)."""
     return page_ops.unknown_fields(_pages(spark, data_dir))
 
 
 def normalize_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records with split flags, UTC epoch-ms dates and one batch stamp."""
     return page_ops.normalize_records(read_table(spark, data_dir, "raw_records"), DEFAULT_BATCH_MS)
 
 
@@ -291,42 +331,51 @@ def _listings(spark: SparkSession, data_dir: str):
 
 
 def expired_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published, non-current versions older than the 7-day retention."""
     return maintenance.expired_versions(read_table(spark, data_dir, "table_versions"), MAINTENANCE_AS_OF)
 
 
 def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: versions listed, published, expiring and staying."""
     return maintenance.retention_summary(read_table(spark, data_dir, "table_versions"), MAINTENANCE_AS_OF)
 
 
 def stale_unpublished_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpublished versions older than the retention (left by crashed writes)."""
     return maintenance.stale_unpublished_versions(read_table(spark, data_dir, "table_versions"), MAINTENANCE_AS_OF)
 
 
 def orphan_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed files older than the retention that no retained version references."""
     versions, version_files, data_files = _listings(spark, data_dir)
     return maintenance.orphan_files(data_files, version_files, versions, MAINTENANCE_AS_OF)
 
 
 def orphan_bytes_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphaned files and bytes per table folder."""
     versions, version_files, data_files = _listings(spark, data_dir)
     return maintenance.orphan_bytes_by_table(data_files, version_files, versions, MAINTENANCE_AS_OF)
 
 
 def live_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file a retained version needs, with its listed size."""
     versions, version_files, data_files = _listings(spark, data_dir)
     return maintenance.live_file_inventory(data_files, version_files, versions, MAINTENANCE_AS_OF)
 
 
 def partition_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File counts and sizes per table folder and stamp partition."""
     return maintenance.partition_file_stats(read_table(spark, data_dir, "data_files"))
 
 
 def compaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partitions whose current version holds several small files."""
     versions, version_files, data_files = _listings(spark, data_dir)
     return maintenance.compaction_candidates(versions, version_files, data_files, SMALL_FILE_BYTES)
 
 
 def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned removals: expired versions, then orphan files."""
     versions, version_files, data_files = _listings(spark, data_dir)
     return maintenance.table_maintenance_plan(versions, version_files, data_files, MAINTENANCE_AS_OF)
 
@@ -335,18 +384,22 @@ def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct stations per batch (theta sketch), exact row counts."""
     return approx.approx_distinct_stations(_obs(spark, data_dir))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of valid readings per station and datatype."""
     return approx.approx_value_quantiles(_obs(spark, data_dir))
 
 
 def approx_missing_pct_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of the per-station missing ratio."""
     return approx.approx_missing_pct_quantiles(_obs(spark, data_dir))
 
 
 def approx_heavy_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations holding at least 1% of all rows, from one pass of frequent-items summaries."""
     return approx.approx_heavy_stations(_obs(spark, data_dir))
 
 
@@ -357,5 +410,6 @@ def missing_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_outage_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days with far more sentinel readings than the station's usual rate predicts."""
     return models.station_outage_anomaly(_obs(spark, data_dir))
 
