@@ -121,6 +121,30 @@ def upsert_add(stats: DataFrame, deltas: DataFrame, null_safe: bool = True) -> D
     )
 
 
+def fold_unique(stats: DataFrame, deltas: DataFrame) -> DataFrame:
+    """``upsert_add`` for statistics that hold at most one row per station.
+
+    With unique stations, adding deltas is a plain aggregation: the stored
+    rows and the deltas are unioned and summed per station (NULL stations
+    forming one group), which takes one shuffle instead of a join's two.
+    Every ratio is recomputed from the counts, so this is for statistics the
+    library built itself (unique and consistent by construction); stored
+    tables of unknown history go through ``upsert_add``, which keeps
+    untouched rows exactly as stored.
+    """
+    both = stats.select(
+        "station",
+        F.col("total_observations").alias("t"),
+        F.col("missing_observations").alias("m"),
+    ).unionByName(
+        deltas.select("station", F.col("total_delta").alias("t"), F.col("missing_delta").alias("m"))
+    )
+    summed = both.groupBy("station").agg(
+        F.sum("t").cast("long").alias("total_observations"), F.sum("m").cast("long").alias("missing_observations")
+    )
+    return summed.withColumn("missing_pct", ratio("missing_observations", "total_observations"))
+
+
 ADDITIVE_UPSERT_SQL = """
 WITH w AS (SELECT coalesce(max(last_ingestion_timestamp_ms), 0) AS low FROM run_state
            WHERE pipeline_name = 'station_missing_stats'),

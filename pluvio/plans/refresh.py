@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from pluvio.operators.incremental import (
     DEFAULT_PIPELINE,
+    fold_unique,
     since,
     station_deltas,
     upsert_add,
@@ -220,6 +221,9 @@ def replay_batches(spark: SparkSession, root: str, obs: DataFrame, name: str = D
     stamps = [n for n, _, _ in storage.numbered_dirs(spark, deltas_table, STAMP)]
     results = []
     current_path = stats_path(spark, root, name, low)
+    # Statistics built here from empty hold one row per station, so the
+    # cheaper unique-key fold applies; adopted statistics may repeat stations.
+    fold = fold_unique if current_path is None else upsert_add
     for stamp in stamps:
         current = (
             spark.read.schema(STATION_STATS).parquet(current_path)
@@ -227,7 +231,7 @@ def replay_batches(spark: SparkSession, root: str, obs: DataFrame, name: str = D
             else spark.createDataFrame([], STATION_STATS)
         )
         deltas = per_batch.where(F.col(STAMP) == F.lit(stamp)).select("station", "total_delta", "missing_delta")
-        current_path = write_stats(spark, upsert_add(current, deltas), root, name, stamp)
+        current_path = write_stats(spark, fold(current, deltas), root, name, stamp)
         rows = replace_row(rows, name, stamp)
         version = publish_state(spark, rows, root)
         results.append(RefreshResult(low, stamp, current_path, version))

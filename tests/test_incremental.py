@@ -155,3 +155,11 @@ def test_reconciliation_caps_at_fifty(spark):
     report = audit.reconcile_stats(obs, stats).collect()
     assert len(report) == 50 and report[0].station == "Z000" and report[0].recompute_total is None
     assert audit.reconcile_stats_full(obs, stats).count() == 60
+
+
+def test_fold_unique_equals_upsert_on_unique_statistics(spark):
+    stats = spark.createDataFrame([("A", 10, 1, 0.1), (None, 4, 4, 1.0), ("Z", 5, 5, 1.0)], STATION_STATS)
+    deltas = spark.createDataFrame(
+        [("A", 2, 1), (None, 1, 0), ("N", 4, 0)], "station string, total_delta bigint, missing_delta bigint"
+    )
+    assert rows(incremental.fold_unique(stats, deltas).collect()) == rows(incremental.upsert_add(stats, deltas).collect())
