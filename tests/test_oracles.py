@@ -1,5 +1,6 @@
-"""Every job with reference SQL against DuckDB, on the regular and the odd tables."""
+"""Every job with reference SQL against DuckDB, on the regular, the odd and a skewed table."""
 
+import duckdb
 import pytest
 
 from conftest import data_dir
@@ -65,3 +66,56 @@ def test_matches_reference_sql(spark, connections, name, scale):
         scale = "sf0.001"
     fn, sql = CASES[name]
     assert_same(fn(spark, data_dir(scale)), connections[scale], sql)
+
+
+SKEW_CASES = [
+    "station_missing_stats", "daily_completeness", "missing_runs", "reporting_gaps",
+    "dedup_observations", "dedup_missing_stats", "duplicate_observations", "late_observations",
+    "stats_history", "batch_station_churn", "daily_precip_totals",
+]
+
+
+@pytest.fixture(scope="module")
+def skewed(tmp_path_factory):
+    """A made-up observation table where one station and one copy group hold a third of the rows."""
+    import random
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    rng = random.Random(7)
+    rows = []
+    base = 1262304000000
+    for i in range(3000):
+        station = rng.choice(["A", "B", "C", None, "c", "C "])
+        date = base + rng.randrange(0, 3 * 96) * 900_000 if rng.random() > 0.02 else None
+        value = rng.choice([0, 1, 5, 99999, 99999, None, -3])
+        stamp = 1_700_000_000_000 + rng.randrange(0, 6) * 86_400_000 if rng.random() > 0.01 else None
+        attrs = rng.choice([None, [""], ["", "", "HT"], ["a", None]])
+        rows.append((station, "QPCP" if rng.random() > 0.3 else "QGAG", date, attrs, value, stamp))
+    hot = ("HOT", "QPCP", base, ["", "", "HT"], 99999, 1_700_000_000_000)
+    rows += [hot] * 1000 + [("HOT", "QPCP", base + 900_000 * k, None, 0, 1_700_086_400_000) for k in range(600)]
+    cols = list(zip(*rows))
+    table = pa.table(
+        {
+            "station": pa.array(cols[0], pa.string()),
+            "datatype": pa.array(cols[1], pa.string()),
+            "date": pa.array(cols[2], pa.int64()),
+            "attributes": pa.array(cols[3], pa.list_(pa.string())),
+            "value": pa.array(cols[4], pa.int64()),
+            "ingestion_timestamp_ms": pa.array(cols[5], pa.int64()),
+        }
+    )
+    folder = tmp_path_factory.mktemp("skewed")
+    pq.write_table(table, folder / "precip_obs.parquet", row_group_size=500)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW precip_obs AS SELECT * FROM read_parquet('{folder}/precip_obs.parquet')")
+    return str(folder), con
+
+
+@pytest.mark.parametrize("name", SKEW_CASES)
+def test_skewed_table_matches_reference_sql(spark, skewed, name):
+    folder, con = skewed
+    fn, sql = CASES[name]
+    assert_same(fn(spark, folder), con, sql)
