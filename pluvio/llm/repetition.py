@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pluvio.llm.arrow import map_batches, only, texts_utf8
+from pluvio.llm.arrow import filter_batches, map_batches, only, texts_utf8
 
 WHITE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
@@ -170,3 +170,9 @@ def repetition_rules(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
         return measure_texts(texts_utf8(batch.column(1)), limits) | {"doc_id": batch.column(0)}
 
     return map_batches(only(docs, "doc_id", "text"), compute, SCHEMA)
+
+
+def keep_unrepetitive(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The documents that pass the rules, with all their columns."""
+    at = docs.columns.index("text")
+    return filter_batches(docs, lambda batch: measure_texts(texts_utf8(batch.column(at)), limits)["kept"])
