@@ -19,18 +19,19 @@ import os
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pluvio.llm.arrow import map_batches, only, texts_utf8
-from pluvio.llm.tokens import ChunkEncoder, id_bytes
+from pluvio.llm.tokens import TEXTS_AT_ONCE, ChunkEncoder, id_bytes
 
 # The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A piece always begins at a space that a visible character follows.
-PIECE_START = re.compile(r"(?= \S)")
+# A piece always begins at a space before a visible character, and at punctuation after a letter.
+PIECE_START = re.compile(r"(?= \S)|(?=[!#$%&*,.:;?|])(?<=[A-Za-zÀ-ÖØ-öø-ÿ])")
 
 DIGESTS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 TOKENS = "doc_id bigint, ids array<int>, byte_ends array<int>, char_starts array<int>, char_ends array<int>"
@@ -85,7 +86,8 @@ class ByteBpe:
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        return [np.frombuffer(ids, "<u4") for ids in self._chunks([PIECE_START.split(t) for t in texts])]
+        encoded = (ids for some in batched(texts, TEXTS_AT_ONCE) for ids in self._chunks([PIECE_START.split(t) for t in some]))
+        return [np.frombuffer(ids, "<u4") for ids in encoded]
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that the ids stand for; unfinished characters stay as they are."""

@@ -12,11 +12,14 @@ import os
 import re
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 
 # Chunks whose ids a worker keeps; beyond that it starts afresh.
-KEPT_CHUNKS = 1_000_000
+KEPT_CHUNKS = 600_000
+# Texts cut into chunks at a time, so that a task never holds the words of a whole batch.
+TEXTS_AT_ONCE = 200
 # Lower-case letters and then punctuation: always two pieces for the word tokenizer.
 WORD_AND_MARKS = re.compile(r"([a-zß-öø-ÿ]+)([^\s\w']+)")
 BEYOND_LATIN = re.compile(r"[^\x00-\xff]")
@@ -41,9 +44,6 @@ class ChunkEncoder:
         new = list(chunks.difference(self._ids))
         self._ids.update(zip(new, self._encode(new)))
 
-    def get(self, chunk: Hashable) -> bytes:
-        return self._ids[chunk]
-
 
 def load_tokenizer(path: str, **changed):
     """A tokenizer file in which the strings of special tokens are ordinary text; ``changed`` replaces parts of it."""
@@ -81,7 +81,7 @@ class WordEncoder:
         return [(plain if s else other).pop() for s in simple]
 
     def __call__(self, texts: Iterable[bytes]) -> list[bytes]:
-        return self._words([_lowered(t).split() for t in texts])
+        return [ids for some in batched(texts, TEXTS_AT_ONCE) for ids in self._words([_lowered(t).split() for t in some])]
 
 
 def _is_plain(text: str) -> bool:
