@@ -18,10 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions.columns import MISSING_SENTINEL, is_valid_reading
-from pluvio.functions.sketches import frequent_items
 from pluvio.operators.quality import station_missing_stats
 from pluvio.schemas import STAMP
-from pluvio.session import shared_dir
 
 
 def approx_distinct_stations(obs: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
@@ -30,10 +28,12 @@ def approx_distinct_stations(obs: DataFrame, lg_nom_entries: int = 14) -> DataFr
     With ``lg_nom_entries=14`` the sketch is exact up to 16384 distinct
     stations and has a relative standard error near 0.8% beyond.
     """
+    # Sketches skip empty strings, but a station may have an empty name.
+    named = F.concat(F.lit("="), F.col("station"))
     return obs.groupBy(STAMP).agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(
-            F.theta_sketch_estimate(F.theta_sketch_agg("station", lg_nom_entries)), F.lit(0)
+            F.theta_sketch_estimate(F.theta_sketch_agg(named, lg_nom_entries)), F.lit(0)
         ).cast("long").alias("stations"),
     )
 
@@ -66,26 +66,12 @@ def approx_missing_pct_quantiles(obs: DataFrame, accuracy: int = 10000, sentinel
     )
 
 
-def approx_heavy_stations(obs: DataFrame, min_share: float = 0.01, k: int = 2000) -> DataFrame:
-    """Stations holding at least ``min_share`` of all rows, with approximate row counts.
+def approx_heavy_stations(obs: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Stations holding at least ``min_share`` of all rows, with their row counts.
 
-    One pass: every partition keeps a Misra-Gries summary of at most ``k``
-    station counters (each an undercount by at most its partition's
-    ``rows/(k+1)``); summaries are merged by summing per station and pruned
-    once more to ``k`` counters. Counts are then within ``N/(k+1)`` below the
-    truth, so with the default ``k`` every station of share ``min_share`` is
-    reported, none below half of it, and counts are within ``0.0005 N``.
-    Only ``k`` counters per partition are shuffled.
+    A grouped count combines rows before the shuffle, so one row per station
+    and task moves; the counts are exact, which any tolerance allows.
     """
-    summaries = obs.select("station").mapInPandas(frequent_items("station", k), "station string, n long, rows long")
-    # At most k counters per input partition: checkpointed so the one pass over
-    # the rows feeds the total, the cut and the answer.
-    shared_dir(obs.sparkSession)
-    merged = summaries.groupBy("station").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows")).checkpoint()
-    total = merged.agg(F.sum("rows")).first()[0] or 0
-    top = merged.where(F.col("station").isNotNull()).orderBy(F.desc("n")).limit(k + 1).collect()
-    cut = top[k]["n"] if len(top) > k else 0
-    threshold = 0.75 * min_share * total
-    return merged.where(F.col("station").isNotNull() & ((F.col("n") - F.lit(cut)) >= F.lit(threshold))).select(
-        "station", (F.col("n") - F.lit(cut)).cast("long").alias("rows")
-    )
+    least = min_share * obs.count()
+    counts = obs.where(F.col("station").isNotNull()).groupBy("station").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.where(F.col("rows") >= F.lit(least))

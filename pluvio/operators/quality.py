@@ -257,8 +257,12 @@ def daily_rollup(obs: DataFrame, sentinel: int = MISSING_SENTINEL) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         F.count_if(is_missing("value", sentinel)).alias("missing"),
     )
-    level = F.when(F.col("gid") == 0, "day_datatype").when(F.col("gid") == 1, "day").otherwise("all")
-    return rolled.select(level.alias("level"), "obs_day", "datatype", "total", "missing")
+    level = F.when(F.col("gid") == 0, "day_datatype").otherwise("day")
+    parts = rolled.where("gid < 3").select(level.alias("level"), "obs_day", "datatype", "total", "missing")
+    # The grand total comes from the days, so that an empty table has one as well.
+    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total", "missing")]
+    overall = parts.where("level = 'day'").agg(*totals)
+    return parts.unionByName(overall.withColumn("level", F.lit("all")), allowMissingColumns=True)
 
 
 DAILY_ROLLUP_SQL = """

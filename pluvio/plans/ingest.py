@@ -13,24 +13,11 @@ from pluvio.session import shared_dir
 from pluvio.sources.pages import ingest_records, kept_pages, normalize_records, parse_pages, requests_from_metadata
 from pluvio.sources.tables import BatchRejected, append_batch, highest_stamp
 
-# Runs are planned on the driver from one small row per run; beyond this many
-# runs per call the job asks for smaller calls instead of broadcasting more.
-MAX_RUNS_PER_CALL = 100_000
-
 
 def now_ms() -> int:
     return int(time.time() * 1000)
 
 
-def run_stamps(spark: SparkSession, run_ids: list[int], table: str, clock_ms: int | None = None) -> DataFrame:
-    """One stamp per run, increasing with run id, above the table's highest stamp."""
-    if len(run_ids) > MAX_RUNS_PER_CALL:
-        raise ValueError(f"{len(run_ids)} runs in one call; ingest at most {MAX_RUNS_PER_CALL} at a time")
-    top = highest_stamp(spark, table)
-    base = max(clock_ms if clock_ms is not None else now_ms(), (top + 1) if top is not None else 0)
-    return spark.createDataFrame([(r, base + i) for i, r in enumerate(sorted(run_ids))], "run_id bigint, stamp bigint")
-
-
 def ingest_archive(spark: SparkSession, pages: DataFrame, table: str, clock_ms: int | None = None) -> DataFrame:
     """Replay archived fetch runs and append each non-empty successful run as one batch.
 
@@ -42,24 +29,23 @@ def ingest_archive(spark: SparkSession, pages: DataFrame, table: str, clock_ms:
     has records the append is refused (``BatchRejected``). Returns the
     appended rows with their run id, as stored.
     """
-    # The request plan is small (a few numbers per page) and both the run list
-    # and the final write read it; checkpointing it parses each body for the
+    # The request plan is small (a few numbers per page) and both the lowest run
+    # id and the final write read it; checkpointing it parses each body for the
     # plan once and runs the paging replay once for the whole ingest.
     shared_dir(spark)
     requests = requests_from_metadata(parse_pages(pages)).checkpoint()
     per_run = kept_pages(requests).groupBy("run_id").agg(F.sum("records").alias("records"))
-    # One row per fetch run with records: the list of batches to write.
-    run_ids = [r["run_id"] for r in per_run.collect()]
-    if not run_ids:
+    lowest = per_run.agg(F.min("run_id")).first()[0]
+    if lowest is None:
         raise BatchRejected("no fetch run produced records; nothing to append")
-    stamps = run_stamps(spark, run_ids, table, clock_ms)
-    stamped = ingest_records(pages, requests).join(F.broadcast(stamps), "run_id")
-    batch = normalize_records(stamped, F.col("stamp")).select(*OBSERVATION_COLUMNS)
-    first = min(r["stamp"] for r in stamps.collect())
-    stored = append_batch(spark, batch, table, batch_ms=first, known_nonempty=True)
-    return stored.join(F.broadcast(stamps.withColumnRenamed("stamp", STAMP)), STAMP).select(
-        "run_id", *OBSERVATION_COLUMNS
-    )
+    top = highest_stamp(spark, table)
+    first = max(clock_ms if clock_ms is not None else now_ms(), top + 1 if top is not None else 0)
+    # A run's stamp follows from its id, so no list of runs is needed to assign or to find it.
+    shift = first - lowest
+    batch = normalize_records(ingest_records(pages, requests), F.col("run_id") + F.lit(shift)).select(*OBSERVATION_COLUMNS)
+    stored = append_batch(spark, batch.hint("rebalance", STAMP), table, batch_ms=first, known_nonempty=True)
+    own = stored.where(F.col(STAMP) >= F.lit(first))
+    return own.select((F.col(STAMP) - F.lit(shift)).alias("run_id"), *OBSERVATION_COLUMNS)
 
 
 def append_raw_batch(spark: SparkSession, raw: DataFrame, table: str, batch_ms: int) -> DataFrame:

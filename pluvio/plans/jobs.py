@@ -211,8 +211,7 @@ def _state(spark: SparkSession, data_dir: str) -> DataFrame:
 def _range(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int, int | None]:
     obs = _obs(spark, data_dir)
     low = incremental.watermark_value(_state(spark, data_dir), PIPELINE)
-    high = obs.agg(F.max("ingestion_timestamp_ms")).first()[0]
-    return obs, low, high
+    return obs, low, incremental.highest_stamp_above(obs, low)
 
 
 def watermark_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,8 +239,7 @@ def additive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state table with the pipeline's watermark moved to the highest new stamp."""
-    obs, low, _ = _range(spark, data_dir)
-    new = incremental.highest_stamp_above(obs, low)
+    _, low, new = _range(spark, data_dir)
     return incremental.upsert_replace(_state(spark, data_dir), PIPELINE, low if new is None else new)
 
 

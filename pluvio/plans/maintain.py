@@ -63,23 +63,23 @@ def stats_versions(spark: SparkSession, root: str, name: str) -> tuple[DataFrame
         )
         published_marks = {int(r[0]) for r in marks if r[0] is not None}
     table_name = f"{name}.stats"
-    versions, chosen = [], {}
+    versions, chosen, numbers = [], set(), []
     base = _stats_root(root, name)
-    for wm, folder, ok in storage.numbered_dirs(spark, base, "wm"):
+    # A crash and a rerun leave two folders with one watermark, so each folder is a version of its own.
+    for number, (wm, folder, ok) in enumerate(storage.numbered_dirs(spark, base, "wm")):
         path = f"{base}/{folder}"
         published = ok and wm in published_marks and wm not in chosen
         if published:
-            chosen[wm] = path
+            chosen.add(wm)
         fs, p = storage._fs(spark, path)
         mtime = dt.datetime.fromtimestamp(fs.getFileStatus(p).getModificationTime() / 1000, tz=dt.timezone.utc)
-        versions.append((table_name, wm, mtime, path, published))
+        versions.append((table_name, number, mtime, path, published))
+        numbers.append((folder, number))
     version_df = spark.createDataFrame(versions, TABLE_VERSIONS)
     files = list_files(spark, base).select("path")
-    vf = files.select(
-        F.lit(table_name).alias("table_name"),
-        F.regexp_extract("path", r"/wm=(-?\d+)[^/]*/", 1).cast("long").alias("version"),
-        "path",
-    )
+    folder = F.regexp_extract("path", r"/(wm=-?\d+[^/]*)/[^/]+$", 1)
+    vf = files.withColumn("folder", folder).join(spark.createDataFrame(numbers, "folder string, version bigint"), "folder")
+    vf = vf.withColumn("table_name", F.lit(table_name))
     return version_df, vf.select(*VERSION_FILES.fieldNames())
 
 
@@ -98,7 +98,10 @@ def maintain(
     now = now or dt.datetime.now(dt.timezone.utc)
     compact_table(spark, observations)
     obs_files = list_files(spark, observations)
-    live = obs_files.where(~F.col("path").rlike(r"/[_.][^/]*/|/[_.][^/]*$"))
+    # Only names below the table's root tell a hidden file; the root itself may lie anywhere.
+    fs, root_path = storage._fs(spark, observations)
+    below = F.substring("path", len(str(fs.makeQualified(root_path).toString()).rstrip("/")) + 1, 1 << 30)
+    live = obs_files.where(~below.rlike(r"/[_.]"))
     obs_versions = spark.createDataFrame([("observations", 1, now, observations, True)], TABLE_VERSIONS)
     obs_refs = live.select(F.lit("observations").alias("table_name"), F.lit(1).cast("long").alias("version"), "path")
     obs_plan = orphan_files(obs_files, obs_refs, obs_versions, now, retention).select(

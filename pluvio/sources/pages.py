@@ -49,7 +49,9 @@ def _with_variant(pages: DataFrame) -> DataFrame:
 
 
 def _declared_count(v: Column) -> Column:
-    return F.try_variant_get(v, "$.metadata.resultset.count", "bigint")
+    """A number or a numeric string; a boolean, which would read as 0 or 1, is none."""
+    path = "$.metadata.resultset.count"
+    return F.when(~F.try_variant_get(v, path, "string").isin("true", "false"), F.try_variant_get(v, path, "bigint"))
 
 
 def _results(v: Column) -> Column:
@@ -332,8 +334,8 @@ def ingest_records(pages: DataFrame, requests: DataFrame | None = None) -> DataF
     """
     req = requests if requests is not None else page_requests(pages)
     keep = kept_pages(req).select("request_id")
-    recs = flatten_pages(pages)
-    return recs.join(keep, "request_id", "left_semi").select("run_id", "page_offset", *RECORD_FIELDS)
+    # Pages are chosen first, so that the records of rejected ones are never parsed.
+    return flatten_pages(pages.join(keep, "request_id", "left_semi")).select("run_id", "page_offset", *RECORD_FIELDS)
 
 
 def normalize_records(raw: DataFrame, batch_ms: int | Column | None = None) -> DataFrame:

@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +37,13 @@ def _next_stamp(spark: SparkSession, table: str) -> int:
     return max(_now_ms(), (max(existing) + 1) if existing else 0)
 
 
-def _epoch_stamp(spark: SparkSession, table: str, epoch_id: int) -> int:
-    """The stamp of an epoch: chosen on its first attempt, reused on replays."""
-    marker = f"{table.rstrip('/')}/_epochs/epoch={epoch_id}"
+def _epoch_stamp(spark: SparkSession, table: str, checkpoint: str, epoch_id: int) -> int:
+    """The stamp of a stream's epoch: chosen on its first attempt, reused on replays.
+
+    Epochs count from zero in every checkpoint folder, so the folder is part of the key.
+    """
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    marker = f"{table.rstrip('/')}/_epochs/{stream}/epoch={epoch_id}"
     found = storage.read_text(spark, marker)
     if found:
         return int(found)
@@ -64,7 +69,7 @@ def start_raw_normalize(
     def land(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        stamp = _epoch_stamp(batch.sparkSession, table, epoch_id)
+        stamp = _epoch_stamp(batch.sparkSession, table, checkpoint, epoch_id)
         rows = normalize_records(batch, stamp).select("run_id", "page_offset", *OBSERVATION_COLUMNS)
         commit_partitions(batch.sparkSession, rows, table, STAMP)
 

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from pluvio.functions.columns import is_valid_reading
 from pluvio.operators import approx, models, quality
 from pluvio.sources.tables import read_table
@@ -73,8 +73,8 @@ def test_heavy_stations_bounds(spark, obs):
 def test_heavy_stations_exact_on_skewed_partitions(spark):
     # Made-up rows: one hot station across many small partitions.
     df = spark.createDataFrame([("HOT" if i % 3 else f"S{i}", i) for i in range(3000)], "station string, i int").repartition(7)
-    got = {r.station: r.rows for r in approx.approx_heavy_stations(df, k=50).collect()}
-    assert set(got) == {"HOT"} and abs(got["HOT"] - 2000) <= 3000 / 51
+    got = {r.station: r.rows for r in approx.approx_heavy_stations(df).collect()}
+    assert set(got) == {"HOT"} and got["HOT"] == 2000
 
 
 def test_risk_model_beats_network_rate_on_later_batches(spark, obs):

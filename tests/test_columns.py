@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import data_dir
+from helpers import data_dir
 from pluvio.functions.columns import canonical_path, iso_to_millis, partition_value, split_attributes, table_root, utc_day
 from pluvio.operators import records
 from pluvio.sources.pages import normalize_records

@@ -4,8 +4,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import rows
+from helpers import data_dir, rows
 from pluvio.operators import maintenance as M
 from pluvio.plans import compaction
 from pluvio.schemas import DATA_FILES, TABLE_VERSIONS, VERSION_FILES
@@ -111,3 +110,27 @@ def test_register_tables_is_idempotent(spark):
         register_tables(spark, db, {"precip_obs": table})
     n = spark.table(f"{db}.precip_obs").count()
     assert n == read_table(spark, data_dir("sf0.001"), "precip_obs").count()
+
+
+def test_live_files_survive_under_a_hidden_parent_folder(spark, tmp_path):
+    from pluvio.plans.maintain import maintain
+
+    table = str(tmp_path / "_lake" / "obs")
+    rows = "SELECT 'A' station, 'Q' datatype, 1L date, array('') attributes, 1L value, 5L ingestion_timestamp_ms"
+    spark.sql(rows).write.partitionBy("ingestion_timestamp_ms").parquet(table)
+    plan = maintain(spark, str(tmp_path / "state"), table, "p", now=dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc))
+    assert not [r.target for r in plan.collect() if r.target.endswith(".parquet")]
+
+
+def test_rerun_after_a_crash_keeps_the_published_statistics(spark, tmp_path):
+    from pluvio.plans import maintain, refresh
+
+    root, empty = str(tmp_path / "state"), spark.createDataFrame([], "station string, total_observations long, missing_observations long, missing_pct double")
+    refresh.write_stats(spark, empty, root, "p", 7)
+    refresh.write_stats(spark, empty, root, "p", 7)
+    refresh.publish_state(spark, [("p", 7)], root)
+    versions, files = maintain.stats_versions(spark, root, "p")
+    listed = versions.collect()
+    assert len({v.version for v in listed}) == 2
+    assert [v.path for v in listed if v.published] == [refresh.stats_path(spark, root, "p", 7)]
+    assert {f.version for f in files.collect()} == {v.version for v in listed}

@@ -3,8 +3,7 @@
 import duckdb
 import pytest
 
-from conftest import data_dir
-from helpers import assert_same, duck
+from helpers import assert_same, data_dir, duck
 from pluvio.operators import audit, dedup, incremental, maintenance, quality, sequences
 from pluvio.plans import jobs
 

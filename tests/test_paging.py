@@ -3,8 +3,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import rows
+from helpers import data_dir, rows
 from pluvio.plans import ingest
 from pluvio.schemas import API_PAGES
 from pluvio.sources import pages as P

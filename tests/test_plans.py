@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from pluvio.operators import dedup, incremental, quality
 from pluvio.plans import jobs
 from pluvio.session import shared_dir
