@@ -313,3 +313,54 @@ r AS (
 )
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+
+def refresh_audit_log(log: DataFrame, obs: DataFrame) -> DataFrame:
+    """For each published refresh: the batch range it folded, its rows and stations, and the statistics it left.
+
+    Batches are numbered in stamp order, and the two ends of each range are
+    placed among them. The range is then a list of batch numbers, so rows are
+    found by an equality join on the batch. Only one row per batch and per
+    refresh is ever ordered as a whole.
+    """
+    wm = F.col("last_ingestion_timestamp_ms")
+    previous = F.lag(wm, 1, 0).over(Window.partitionBy("pipeline_name").orderBy("refresh_id"))
+    ranges = log.where("published").select("refresh_id", "pipeline_name", previous.alias("low"), wm.alias("high"), "stats_path")
+
+    counts = obs.where(F.col(STAMP).isNotNull()).groupBy(STAMP, "station").agg(F.count("*").alias("n"))
+    no_id = F.lit(None).cast("long")
+    batches = counts.select(F.col(STAMP).alias("at"), F.lit(0).alias("end"), no_id.alias("refresh_id")).distinct()
+    ends = ranges.where("high > low").select("refresh_id", F.inline(F.array(
+        F.struct(F.col("low").alias("at"), F.lit(1).alias("end")), F.struct(F.col("high").alias("at"), F.lit(2).alias("end")))))
+    upto = Window.orderBy("at", "end").rowsBetween(Window.unboundedPreceding, 0)
+    placed = batches.unionByName(ends).withColumn("batch", F.count_if(F.col("end") == 0).over(upto))
+
+    numbers = placed.where("end = 0").select(F.col("at").alias(STAMP), "batch")
+    spans = placed.where("end > 0").groupBy("refresh_id").agg(F.min("batch").alias("first"), F.max("batch").alias("last"))
+    folded = spans.where("last > first").select("refresh_id", F.explode(F.sequence(F.col("first") + 1, F.col("last"))).alias("batch"))
+    per_station = folded.join(numbers, "batch").join(counts, STAMP).groupBy("refresh_id", "station").agg(F.sum("n").alias("n"))
+    totals = per_station.groupBy("refresh_id").agg(F.sum("n").alias("rows_folded"), F.count("*").alias("stations_touched"))
+    return ranges.join(totals, "refresh_id", "left").select(
+        "refresh_id",
+        "pipeline_name",
+        "low",
+        "high",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_folded", "stations_touched")],
+        "stats_path",
+    )
+
+
+REFRESH_AUDIT_LOG_SQL = """
+WITH r AS (
+  SELECT refresh_id, pipeline_name, last_ingestion_timestamp_ms AS high, stats_path,
+         lag(last_ingestion_timestamp_ms, 1, 0) OVER (PARTITION BY pipeline_name ORDER BY refresh_id) AS low
+  FROM refresh_log WHERE published
+)
+SELECT refresh_id, any_value(pipeline_name) AS pipeline_name, any_value(low) AS low, any_value(high) AS high,
+       count(o.ingestion_timestamp_ms) AS rows_folded,
+       count(DISTINCT o.station) + CAST(coalesce(bool_or(o.ingestion_timestamp_ms IS NOT NULL AND o.station IS NULL), false) AS BIGINT)
+         AS stations_touched,
+       any_value(stats_path) AS stats_path
+FROM r LEFT JOIN precip_obs o ON o.ingestion_timestamp_ms > r.low AND o.ingestion_timestamp_ms <= r.high
+GROUP BY refresh_id
+"""

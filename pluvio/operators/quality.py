@@ -8,7 +8,7 @@ partial aggregates but only one small partial result per task to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.columns import (
@@ -153,6 +153,33 @@ GROUP BY 1, 2
 """
 
 
+def station_coverage_calendar(obs: DataFrame) -> DataFrame:
+    """Reported and valid slots of every station on every day from its first to its last, silent days included.
+
+    Each day on which a station reported also yields the silent days up to the
+    next such day, so the calendar needs no join.
+    """
+    days = daily_completeness(obs).drop("completeness")
+    next_day = F.lead("obs_day").over(Window.partitionBy("station").orderBy("obs_day"))
+    until = F.coalesce(F.date_sub(next_day, 1), F.col("obs_day"))
+    each = days.withColumn("until", until).select("*", F.explode(F.sequence("obs_day", "until")).alias("day"))
+    reported = F.col("day") == F.col("obs_day")
+    return each.select(
+        "station",
+        F.col("day").alias("obs_day"),
+        *[F.when(reported, F.col(c)).otherwise(0).alias(c) for c in ("slots_reported", "slots_valid")],
+    )
+
+
+STATION_COVERAGE_CALENDAR_SQL = """
+WITH d AS (""" + DAILY_COMPLETENESS_SQL + """),
+c AS (SELECT station, CAST(unnest(generate_series(min(obs_day)::TIMESTAMP, max(obs_day)::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS obs_day
+      FROM d GROUP BY station)
+SELECT c.station, c.obs_day, coalesce(d.slots_reported, 0) AS slots_reported, coalesce(d.slots_valid, 0) AS slots_valid
+FROM c LEFT JOIN d ON c.station = d.station AND c.obs_day = d.obs_day
+"""
+
+
 def hourly_precip_totals(obs: DataFrame, datatype: str = "QPCP", sentinel: int = MISSING_SENTINEL) -> DataFrame:
     """Hourly totals per station from valid readings of one datatype."""
     valid = obs.where(
@@ -289,8 +316,6 @@ def worst_stations(obs: DataFrame, min_total: int = 100, n: int = 20, sentinel:
         .orderBy(F.desc("missing_pct"), F.desc("total_observations"), F.asc("station"))
         .limit(n)
     )
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.desc("missing_pct"), F.desc("total_observations"), F.asc("station"))
     return ranked.select(
         F.row_number().over(order).cast("int").alias("rank"),

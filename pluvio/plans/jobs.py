@@ -20,13 +20,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.operators import approx, audit, dedup, incremental, maintenance, models, quality, sequences
+from pluvio.operators import approx, audit, dedup, incremental, maintenance, models, quality, rainfall, sequences
 from pluvio.plans import full_run, ingest, refresh
 from pluvio.session import new_work_dir
 from pluvio.sources import pages as page_ops
 from pluvio.sources.tables import read_table
 
 PIPELINE = incremental.DEFAULT_PIPELINE
+# The pipeline whose watermark says up to which batch daily totals were published.
+DAILY_PIPELINE = "station_missing_stats_daily"
 # Reference time of the maintenance reports over the archived listings.
 MAINTENANCE_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 # Stamp given to a normalised batch when the caller does not choose one.
@@ -107,6 +109,40 @@ def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.station_name_variants(_obs(spark, data_dir), read_table(spark, data_dir, "station_stats"))
 
 
+def station_coverage_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported and valid slots of every station and day, silent days included."""
+    return quality.station_coverage_calendar(_obs(spark, data_dir))
+
+
+# --- rainfall --------------------------------------------------------------
+
+
+def peak_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heaviest precipitation of each station within 15 minutes, an hour, six hours and a day."""
+    return rainfall.peak_rainfall(_obs(spark, data_dir))
+
+
+def storm_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storms of each station, with total, peak and the missing readings that make a total doubtful."""
+    return rainfall.storm_events(_obs(spark, data_dir))
+
+
+def daily_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published daily totals that later batches changed."""
+    published_up_to = incremental.watermark_value(_state(spark, data_dir), DAILY_PIPELINE)
+    return rainfall.daily_revisions(_obs(spark, data_dir), published_up_to)
+
+
+def fill_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate for every missing precipitation reading."""
+    return rainfall.fill_missing_readings(_obs(spark, data_dir))
+
+
+def fill_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the estimates of missing readings are off, measured on hidden readings."""
+    return rainfall.fill_error(_obs(spark, data_dir))
+
+
 # --- duplicates ------------------------------------------------------------
 
 
@@ -201,6 +237,11 @@ def stats_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.stats_validation(read_table(spark, data_dir, "station_stats"))
 
 
+def refresh_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each published refresh folded into the statistics."""
+    return audit.refresh_audit_log(read_table(spark, data_dir, "refresh_log"), _obs(spark, data_dir))
+
+
 # --- incremental building blocks -------------------------------------------
 
 

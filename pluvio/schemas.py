@@ -72,6 +72,18 @@ RUN_STATE = T.StructType(
     ]
 )
 
+# Every state row that a statistics refresh has written.
+REFRESH_LOG = T.StructType(
+    [
+        T.StructField("refresh_id", T.LongType()),
+        T.StructField("pipeline_name", T.StringType()),
+        T.StructField("last_ingestion_timestamp_ms", T.LongType()),
+        T.StructField("stats_path", T.StringType()),
+        T.StructField("published", T.BooleanType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
+
 # Version listing of maintained tables.
 TABLE_VERSIONS = T.StructType(
     [
@@ -107,6 +119,7 @@ TABLES = {
     "api_pages": API_PAGES,
     "station_stats": STATION_STATS,
     "run_state": RUN_STATE,
+    "refresh_log": REFRESH_LOG,
     "table_versions": TABLE_VERSIONS,
     "version_files": VERSION_FILES,
     "data_files": DATA_FILES,

@@ -15,6 +15,7 @@ TABLES = [
     "api_pages",
     "station_stats",
     "run_state",
+    "refresh_log",
     "table_versions",
     "version_files",
     "data_files",

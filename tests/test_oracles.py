@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from helpers import assert_same, data_dir, duck
-from pluvio.operators import audit, dedup, incremental, maintenance, quality, sequences
+from pluvio.operators import audit, dedup, incremental, maintenance, quality, rainfall, sequences
 from pluvio.plans import jobs
 
 CASES = {
@@ -47,6 +47,11 @@ CASES = {
     "watermark_advance": (jobs.watermark_advance, incremental.WATERMARK_ADVANCE_SQL),
     "incremental_refresh": (jobs.incremental_refresh, incremental.ADDITIVE_UPSERT_SQL),
     "pending_backlog": (jobs.pending_backlog, incremental.PENDING_BACKLOG_SQL),
+    "station_coverage_calendar": (jobs.station_coverage_calendar, quality.STATION_COVERAGE_CALENDAR_SQL),
+    "peak_rainfall": (jobs.peak_rainfall, rainfall.PEAK_RAINFALL_SQL),
+    "storm_events": (jobs.storm_events, rainfall.STORM_EVENTS_SQL),
+    "daily_revisions": (jobs.daily_revisions, rainfall.DAILY_REVISIONS_SQL),
+    "refresh_audit_log": (jobs.refresh_audit_log, audit.REFRESH_AUDIT_LOG_SQL),
     "batch_replay": (jobs.batch_replay, sequences.BATCH_REPLAY_SQL),
 }
 
@@ -70,7 +75,7 @@ def test_matches_reference_sql(spark, connections, name, scale):
 SKEW_CASES = [
     "station_missing_stats", "daily_completeness", "missing_runs", "reporting_gaps",
     "dedup_observations", "dedup_missing_stats", "duplicate_observations", "late_observations",
-    "stats_history", "batch_station_churn", "daily_precip_totals",
+    "stats_history", "batch_station_churn", "daily_precip_totals", "peak_rainfall", "storm_events",
 ]
 
 
