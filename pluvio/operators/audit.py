@@ -213,6 +213,30 @@ def reconcile_stats_full(obs: DataFrame, stats: DataFrame, tolerance: float = 1e
     return align_stats(obs, stats).where(_mismatch(tolerance)).select(*RECONCILE_COLUMNS)
 
 
+def repaired_stats(obs: DataFrame, stats: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The stored statistics with all rows of every mismatching station replaced by the recompute.
+
+    Rows of other stations stay as they are, repeats included. A station
+    without observations loses its rows.
+    """
+    pairs = align_stats(obs, stats).withColumn("wrong", _mismatch(tolerance))
+    station = Window.partitionBy("station")
+    pairs = pairs.withColumns(
+        {"wrong": F.max("wrong").over(station), "copy": F.row_number().over(station.orderBy("recompute_total"))}
+    )
+    kept = pairs.where(~F.col("wrong") | (F.col("r_present") & (F.col("copy") == 1)))
+
+    def pick(measure: str) -> Column:
+        return F.when(F.col("wrong"), F.col(f"recompute_{measure}")).otherwise(F.col(f"stats_{measure}"))
+
+    return kept.select(
+        "station",
+        pick("total").alias("total_observations"),
+        pick("missing").alias("missing_observations"),
+        pick("pct").alias("missing_pct"),
+    )
+
+
 def reconcile_stats(obs: DataFrame, stats: DataFrame, tolerance: float = 1e-9, limit: int = 50) -> DataFrame:
     """The first ``limit`` mismatches ordered by station, then the other columns.
 

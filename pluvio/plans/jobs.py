@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators import approx, audit, dedup, incremental, maintenance, models, quality, rainfall, sequences
-from pluvio.plans import full_run, ingest, refresh
+from pluvio.plans import full_run, ingest, refresh, repair
 from pluvio.session import new_work_dir
 from pluvio.sources import pages as page_ops
 from pluvio.sources.tables import read_table
@@ -297,6 +297,13 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.current_stats(spark, root, PIPELINE)
 
 
+def station_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stations whose stored statistics differ from a full recompute."""
+    root = new_work_dir(spark, "repair")
+    refresh.initialise(spark, root, read_table(spark, data_dir, "station_stats"), _state(spark, data_dir), PIPELINE)
+    return repair.repair_stations(spark, root, _obs(spark, data_dir), PIPELINE)
+
+
 def batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild statistics from empty state, one refresh per batch."""
     root = new_work_dir(spark, "replay")

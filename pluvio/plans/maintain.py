@@ -2,13 +2,13 @@
 
 The observation table is append-only: its live files are the data files
 directly under its partition folders, and it keeps no old versions. The
-statistics of a pipeline are versioned by watermark; a statistics folder is
-*published* when a published state version holds its watermark. The state
-table itself is never maintained.
+statistics of a pipeline are versioned by folder; a statistics folder is
+*published* when a published state version names it. The state table itself
+is never maintained.
 
 Expiry and sweeps are planned, not executed: the plan (``action``,
-``target``) is returned as a DataFrame for the storage owner to apply. The
-library never deletes data it did not create in the same run.
+``target``) is written to ``<root>/maintenance/`` for the storage owner to
+apply. The library never deletes data it did not create in the same run.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from pluvio.operators.maintenance import DEFAULT_RETENTION, expired_versions, orphan_files
 from pluvio.plans.compaction import compact_table
-from pluvio.plans.refresh import _state_root, _stats_root, state_versions
-from pluvio.schemas import DATA_FILES, RUN_STATE, TABLE_VERSIONS, VERSION_FILES
+from pluvio.plans.refresh import STATE_FILE, _state_root, _stats_root, state_versions
+from pluvio.schemas import DATA_FILES, TABLE_VERSIONS, VERSION_FILES
 from pluvio.sources import storage
 
 
@@ -49,31 +49,21 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def stats_versions(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Version listing and version files of a pipeline's statistics."""
-    folders = [f"{_state_root(root)}/{folder}" for _, folder, ok in state_versions(spark, root) if ok]
-    published_marks = set()
-    if folders:
-        # Watermarks ever published for this pipeline: one value per state version at most.
-        marks = (
-            spark.read.schema(RUN_STATE)
-            .json(folders)
-            .where(F.col("pipeline_name") == name)
-            .select("last_ingestion_timestamp_ms")
-            .distinct()
-            .collect()
-        )
-        published_marks = {int(r[0]) for r in marks if r[0] is not None}
+    states = [f"{_state_root(root)}/{folder}" for _, folder, ok in state_versions(spark, root) if ok]
+    published = set()
+    if states:
+        # One folder per state version at most.
+        rows = spark.read.schema(STATE_FILE).json(states).where(F.col("pipeline_name") == name)
+        published = {r[0] for r in rows.select("stats_folder").distinct().collect()}
     table_name = f"{name}.stats"
-    versions, chosen, numbers = [], set(), []
+    versions, numbers = [], []
     base = _stats_root(root, name)
     # A crash and a rerun leave two folders with one watermark, so each folder is a version of its own.
-    for number, (wm, folder, ok) in enumerate(storage.numbered_dirs(spark, base, "wm")):
+    for number, (_, folder, _) in enumerate(storage.numbered_dirs(spark, base, "wm")):
         path = f"{base}/{folder}"
-        published = ok and wm in published_marks and wm not in chosen
-        if published:
-            chosen.add(wm)
         fs, p = storage._fs(spark, path)
         mtime = dt.datetime.fromtimestamp(fs.getFileStatus(p).getModificationTime() / 1000, tz=dt.timezone.utc)
-        versions.append((table_name, number, mtime, path, published))
+        versions.append((table_name, number, mtime, path, folder in published))
         numbers.append((folder, number))
     version_df = spark.createDataFrame(versions, TABLE_VERSIONS)
     files = list_files(spark, base).select("path")
@@ -93,7 +83,8 @@ def maintain(
 ) -> DataFrame:
     """Compact the observation table, then plan expiry and sweeps (observations first).
 
-    Returns the plan as (action, target) rows; nothing is deleted.
+    Writes the plan, one row (action, target) per removal, and returns it as
+    stored; nothing is deleted.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
     compact_table(spark, observations)
@@ -115,4 +106,6 @@ def maintain(
     sweep = orphan_files(stats_files, version_files, versions, now, retention).select(
         F.lit("delete_file").alias("action"), F.col("path").alias("target")
     )
-    return obs_plan.unionByName(expire).unionByName(sweep)
+    plan = f"{root.rstrip('/')}/maintenance/plan-{storage.unique_suffix()}"
+    obs_plan.unionByName(expire).unionByName(sweep).coalesce(1).write.parquet(plan)
+    return spark.read.parquet(plan)

@@ -106,12 +106,24 @@ def test_crash_before_publish_is_rerun_safe(spark):
     obs = spark.createDataFrame(BATCH_1 + BATCH_2, OBSERVATIONS)
     folded = refresh.fold(spark, root, obs)
     # Made-up partial output of a writer that died mid-write.
-    storage.write_text(spark, f"{root}/stats/station_missing_stats/wm={folded.high}-{uuid.uuid4().hex[:12]}/part-0.parquet", "x")
+    storage.write_text(spark, f"{root}/stats/station_missing_stats/wm={folded.last_ingestion_timestamp_ms}-{uuid.uuid4().hex[:12]}/part-0.parquet", "x")
     assert refresh.current_stats(spark, root).count() == 0
     refresh.refresh(spark, root, obs)
     assert _stats(refresh.current_stats(spark, root)) == {"A": (5, 2, 0.4), "B": (1, 1, 1.0), "C": (2, 0, 0.0)}
 
 
+def test_only_the_published_statistics_folder_is_read(spark):
+    root = _root(spark)
+    refresh.initialise(spark, root)
+    refresh.refresh(spark, root, spark.createDataFrame(BATCH_1, OBSERVATIONS))
+    # A complete but different leftover with the same watermark, as a crashed run may leave it.
+    for _ in range(4):
+        refresh.write_stats(spark, spark.createDataFrame([("X", 9, 9, 1.0)], STATION_STATS), root, refresh.DEFAULT_PIPELINE, 1000)
+    obs = spark.createDataFrame(BATCH_1 + BATCH_2, OBSERVATIONS)
+    refresh.refresh(spark, root, obs)
+    assert audit.reconcile_stats(obs, refresh.current_stats(spark, root)).count() == 0
+
+
 @settings(max_examples=4, deadline=None)
 @given(st.lists(st.integers(min_value=1, max_value=4), min_size=1, max_size=3), st.data())
 def test_any_batch_split_equals_full_recompute(spark, cuts, data):

@@ -127,10 +127,11 @@ def test_rerun_after_a_crash_keeps_the_published_statistics(spark, tmp_path):
 
     root, empty = str(tmp_path / "state"), spark.createDataFrame([], "station string, total_observations long, missing_observations long, missing_pct double")
     refresh.write_stats(spark, empty, root, "p", 7)
+    folder = refresh.write_stats(spark, empty, root, "p", 7)
     refresh.write_stats(spark, empty, root, "p", 7)
-    refresh.publish_state(spark, [("p", 7)], root)
+    refresh.publish_state(spark, [refresh.StateRow("p", 7, folder)], root)
     versions, files = maintain.stats_versions(spark, root, "p")
     listed = versions.collect()
-    assert len({v.version for v in listed}) == 2
-    assert [v.path for v in listed if v.published] == [refresh.stats_path(spark, root, "p", 7)]
+    assert len({v.version for v in listed}) == 3
+    assert [v.path.rsplit("/", 1)[-1] for v in listed if v.published] == [folder]
     assert {f.version for f in files.collect()} == {v.version for v in listed}
