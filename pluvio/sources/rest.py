@@ -46,7 +46,7 @@ class ApiConfig:
     max_tasks: int = 8
 
     def __post_init__(self):
-        if self.token is None or str(self.token).strip() == "":
+        if not (self.token and self.token.split()):
             raise ValueError("an API token is required")
 
 
@@ -87,17 +87,13 @@ def _attempts(cfg: ApiConfig, fetch: Fetch, offset: int) -> Iterator[tuple[int,
 
 
 def _declared_count(body: str | None) -> int | None:
+    """The number of rows that a page declares for the whole run, if it is a number or the text of one."""
     try:
-        doc = json.loads(body) if body else None
-    except ValueError:
-        return None
-    if not isinstance(doc, dict):
-        return None
-    resultset = (doc.get("metadata") or {}).get("resultset") if isinstance(doc.get("metadata"), dict) else None
-    count = resultset.get("count") if isinstance(resultset, dict) else None
-    try:
-        return int(count) if count is not None and not isinstance(count, bool) else None
-    except (TypeError, ValueError):
+        found = json.loads(body or "null")
+        for key in ("metadata", "resultset", "count"):
+            found = found.get(key) if isinstance(found, dict) else None
+        return None if isinstance(found, bool) else int(found)
+    except (TypeError, ValueError, OverflowError):
         return None
 
 
@@ -133,14 +129,20 @@ class _PageReader(DataSourceReader):
         return [_PageGroup(i, g) for i, g in enumerate(groups) if g]
 
     def read(self, partition):
+        last = dict(self.planned)  # offsets are planned in order, so the last one of a run stays
         for run_id, offset in partition.pages:
-            cfg = self.runs[run_id]
-            for attempt, status, body, at in _attempts(cfg, self.fetch, offset):
-                request_id = run_id * 10_000_000 + offset * 10 + attempt
-                yield (
-                    request_id, run_id, cfg.dataset_id, cfg.start_date, cfg.end_date,
-                    offset, cfg.limit, attempt, status, at, body,
-                )
+            cfg, wanted = self.runs[run_id], True
+            while wanted:
+                body = None
+                for attempt, status, body, at in _attempts(cfg, self.fetch, offset):
+                    request_id = run_id * 10_000_000 + offset * 10 + attempt
+                    yield (
+                        request_id, run_id, cfg.dataset_id, cfg.start_date, cfg.end_date,
+                        offset, cfg.limit, attempt, status, at, body,
+                    )
+                # Rows may have been added since the probe: the last page then declares more than was planned.
+                offset += cfg.limit
+                wanted = offset > last[run_id] and offset <= (_declared_count(body) or 0)
 
 
 def read_runs(spark: SparkSession, runs: dict[int, ApiConfig], fetch: Fetch | None = None) -> DataFrame:

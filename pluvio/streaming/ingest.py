@@ -14,7 +14,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from pluvio.schemas import API_PAGES, OBSERVATION_COLUMNS, RAW_RECORDS, STAMP
 from pluvio.sources import storage
 from pluvio.session import shared_dir
 from pluvio.sources.pages import ingest_records, kept_pages, normalize_records, parse_pages, requests_from_metadata
-from pluvio.streaming.sinks import EpochLog, commit_partitions, partition_stamps
+from pluvio.streaming.sinks import EpochLog, commit_partitions, partition_stamps, stream_key
 
 
 def _now_ms() -> int:
@@ -42,8 +41,7 @@ def _epoch_stamp(spark: SparkSession, table: str, checkpoint: str, epoch_id: int
 
     Epochs count from zero in every checkpoint folder, so the folder is part of the key.
     """
-    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
-    marker = f"{table.rstrip('/')}/_epochs/{stream}/epoch={epoch_id}"
+    marker = f"{table.rstrip('/')}/_epochs/{stream_key(checkpoint)}/epoch={epoch_id}"
     found = storage.read_text(spark, marker)
     if found:
         return int(found)
@@ -133,6 +131,11 @@ def append_completed_runs(spark: SparkSession, archive: DataFrame, table: str, f
     return sorted(with_rows)
 
 
+def landed_pages(spark: SparkSession, landing: str) -> DataFrame:
+    """Every response landed so far, once, also if a stream with a new checkpoint landed it again."""
+    return EpochLog(landing).read(spark, API_PAGES, all_streams=True).drop("epoch").dropDuplicates(["request_id"])
+
+
 def start_page_ingest(
     spark: SparkSession,
     source: str,
@@ -147,12 +150,11 @@ def start_page_ingest(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
-    log = EpochLog(landing)
+    log = EpochLog(landing, checkpoint)
 
     def land(batch: DataFrame, epoch_id: int) -> None:
         log.write(batch, epoch_id)
-        archive = log.read(batch.sparkSession, API_PAGES).drop("epoch")
-        append_completed_runs(batch.sparkSession, archive, table)
+        append_completed_runs(batch.sparkSession, landed_pages(batch.sparkSession, landing), table)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -161,8 +163,7 @@ def start_page_ingest(
 
 def finish_page_ingest(spark: SparkSession, landing: str, table: str) -> list[int]:
     """After the source is exhausted, append the runs still waiting for a successor."""
-    archive = EpochLog(landing).read(spark, API_PAGES).drop("epoch")
-    return append_completed_runs(spark, archive, table, final=True)
+    return append_completed_runs(spark, landed_pages(spark, landing), table, final=True)
 
 
 def read_ingested_runs(spark: SparkSession, table: str) -> DataFrame:

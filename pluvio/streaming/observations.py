@@ -18,6 +18,9 @@ and survives restarts:
 
 from __future__ import annotations
 
+import json
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,7 +79,7 @@ def start_station_stats(
         F.count(F.lit(1)).alias("total_observations"),
         F.count_if(is_missing("value", sentinel)).alias("missing_observations"),
     )
-    log = EpochLog(output)
+    log = EpochLog(output, checkpoint)
     return _start(counts, checkpoint, "update", lambda df, epoch: log.write(df, epoch), available_now, state_partitions)
 
 
@@ -88,22 +91,30 @@ def read_station_stats(spark: SparkSession, output: str) -> DataFrame:
     return latest.withColumn("missing_pct", ratio("missing_observations", "total_observations"))
 
 
-def _seen_max_date(spark: SparkSession, marks: str, before_epoch: int) -> int | None:
-    """Largest observation time seen by the epochs before ``before_epoch``.
+class _Seen(NamedTuple):
+    """The last stamp taken, and the largest observation time before it and up to it."""
+
+    stamp: int | None = None
+    before: int | None = None
+    upto: int | None = None
+
+    def then(self, stamp: int, latest: int) -> _Seen:
+        """After rows of ``stamp``, which may continue the last one."""
+        before = self.before if stamp == self.stamp else self.upto
+        return _Seen(stamp, before, latest if self.upto is None else max(self.upto, latest))
+
+
+def _seen_before(spark: SparkSession, marks: str, epoch_id: int) -> _Seen:
+    """What the epochs before ``epoch_id`` have seen.
 
-    Every epoch's mark holds the running maximum up to and including that
-    epoch, so only the newest mark before ``before_epoch`` is read: usually
-    the previous epoch's, found without listing the folder; epochs without
-    data leave no mark, so older ones are tried after a listing.
+    Usually the previous epoch left a mark, found without listing the folder.
+    Epochs without data leave none, so older ones are tried after a listing.
     """
-    previous = storage.read_text(spark, f"{marks}/epoch={before_epoch - 1}")
-    if previous:
-        return int(previous)
-    older = [e for e, _, _ in storage.numbered_dirs(spark, marks, "epoch", files=True) if e < before_epoch]
-    if not older:
-        return None
-    text = storage.read_text(spark, f"{marks}/epoch={max(older)}")
-    return int(text) if text else None
+    text = storage.read_text(spark, f"{marks}/epoch={epoch_id - 1}")
+    if not text:
+        older = [e for e, _, _ in storage.numbered_dirs(spark, marks, "epoch", files=True) if e < epoch_id]
+        text = storage.read_text(spark, f"{marks}/epoch={max(older)}") if older else None
+    return _Seen(*json.loads(text)) if text else _Seen()
 
 
 def start_windowed_missing(
@@ -123,13 +134,13 @@ def start_windowed_missing(
     event-time watermark is the largest observation time of all earlier
     batches minus ``lateness_ms``; a row whose hour window ends at or before
     it is dropped. The watermark is applied per stamp, so the result does not
-    depend on how files are grouped into micro-batches. Per-batch partial
+    depend on how files are grouped into micro-batches, even where one stamp's
+    files arrive in several. Per-batch partial
     counts go to an exactly-once log, and the largest time seen up to each
     epoch to a marker file; the final counts are the sums over the log.
     """
     stream = read_observation_stream(spark, source, files_per_batch)
-    counts = EpochLog(f"{output}/counts")
-    marks = f"{output.rstrip('/')}/marks"
+    counts = EpochLog(f"{output}/counts", checkpoint)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
@@ -140,11 +151,12 @@ def start_windowed_missing(
         per_stamp = rows.groupBy(STAMP).agg(F.max("date").alias("m")).orderBy(STAMP).collect()
         if not per_stamp:
             return
-        seen = _seen_max_date(session, marks, epoch_id)
+        marks = f"{counts.folder(session)}/marks"
+        seen = _seen_before(session, marks, epoch_id)
         cutoffs = []
         for r in per_stamp:
-            cutoffs.append((r[STAMP], None if seen is None else seen - lateness_ms))
-            seen = r["m"] if seen is None else max(seen, r["m"])
+            seen = seen.then(r[STAMP], r["m"])
+            cutoffs.append((r[STAMP], None if seen.before is None else seen.before - lateness_ms))
         watermarks = session.createDataFrame(cutoffs, f"{STAMP} bigint, wm bigint")
         start = floor_to("date", window_ms)
         accepted = rows.join(F.broadcast(watermarks), STAMP).where(
@@ -154,7 +166,7 @@ def start_windowed_missing(
             F.count(F.lit(1)).alias("total"), F.count_if(is_missing("value", sentinel)).alias("missing")
         )
         counts.write(partial, epoch_id)
-        storage.write_text(session, f"{marks}/epoch={epoch_id}", str(seen))
+        storage.write_text(session, f"{marks}/epoch={epoch_id}", json.dumps(seen))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -190,7 +202,7 @@ def start_first_arrivals(
         .groupBy("station", "datatype", "date")
         .agg(F.min(STAMP).alias("first_stamp"))
     )
-    log = EpochLog(output)
+    log = EpochLog(output, checkpoint)
     return _start(firsts, checkpoint, "update", lambda df, epoch: log.write(df, epoch), available_now, state_partitions)
 
 

@@ -4,8 +4,8 @@ Spark re-runs the last micro-batch after a restart if its commit was not
 recorded, with the same epoch id and the same input. The sinks here make
 that replay harmless:
 
-* ``EpochLog`` writes each epoch's output to its own folder and skips an
-  epoch that already has a complete folder; readers only see complete
+* ``EpochLog`` writes each epoch of each stream to its own folder and skips
+  an epoch that already has a complete folder; readers only see complete
   folders and take one folder per epoch.
 * ``commit_partitions`` lands rows under stamp partitions of a table by
   writing to a staging folder and renaming each partition folder into place;
@@ -14,46 +14,61 @@ that replay harmless:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.sources import storage
 
 
+def stream_key(checkpoint: str) -> str:
+    """What tells a stream from others with the same output: its checkpoint folder, where epochs count from zero."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
 class EpochLog:
-    """An append-only log of micro-batch outputs, one complete folder per epoch."""
+    """An append-only log of micro-batch outputs, one complete folder per stream and epoch.
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
+    A stream started with a new checkpoint folder reads its source from the
+    beginning, so its log replaces that of the stream before it. Readers use
+    the newest stream's log unless they ask for all of them.
+    """
 
-    def complete_epochs(self, spark: SparkSession) -> dict[int, str]:
-        chosen: dict[int, str] = {}
-        for epoch, folder, ok in storage.numbered_dirs(spark, self.root, "epoch"):
-            if ok and epoch not in chosen:
-                chosen[epoch] = f"{self.root}/{folder}"
-        return chosen
+    def __init__(self, root: str, checkpoint: str = ""):
+        self.root = root.rstrip("/")
+        self.key = stream_key(checkpoint)
 
-    def is_complete(self, spark: SparkSession, epoch_id: int) -> bool:
-        """Whether some folder of this epoch is complete (a glob on the epoch only)."""
-        return any(
-            storage.is_complete(spark, f"{self.root}/{name}")
-            for name in storage.glob_names(spark, f"{self.root}/epoch={epoch_id}-*")
-        )
+    def folder(self, spark: SparkSession) -> str:
+        """This stream's folder, made on first use and numbered after the streams before it."""
+        own = storage.glob_names(spark, f"{self.root}/stream=*-{self.key}")
+        if not own:
+            streams = storage.numbered_dirs(spark, self.root, "stream")
+            own = [f"stream={streams[-1][0] + 1 if streams else 0}-{self.key}"]
+            storage.mkdirs(spark, f"{self.root}/{own[0]}")
+        return f"{self.root}/{own[0]}"
 
     def write(self, df: DataFrame, epoch_id: int) -> bool:
         """Write one epoch's rows unless that epoch is already complete."""
         spark = df.sparkSession
-        if self.is_complete(spark, epoch_id):
+        folder = self.folder(spark)
+        tried = storage.glob_names(spark, f"{folder}/epoch={epoch_id}-*")
+        if any(storage.is_complete(spark, f"{folder}/{name}") for name in tried):
             return False
-        df.write.mode("errorifexists").parquet(f"{self.root}/epoch={epoch_id}-{storage.unique_suffix()}")
+        df.write.mode("errorifexists").parquet(f"{folder}/epoch={epoch_id}-{storage.unique_suffix()}")
         return True
 
-    def read(self, spark: SparkSession, schema) -> DataFrame:
+    def read(self, spark: SparkSession, schema, all_streams: bool = False) -> DataFrame:
         """All logged rows with their ``epoch`` (empty if nothing was logged)."""
-        epochs = self.complete_epochs(spark)
-        if not epochs:
+        streams = [name for _, name, _ in storage.numbered_dirs(spark, self.root, "stream")]
+        paths = []
+        for stream in streams if all_streams else streams[-1:]:
+            epochs = storage.numbered_dirs(spark, f"{self.root}/{stream}", "epoch")
+            # One folder per epoch: a crash may have left others, complete or not.
+            chosen = {epoch: f"{self.root}/{stream}/{name}" for epoch, name, complete in epochs if complete}
+            paths += chosen.values()
+        if not paths:
             return spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("long"))
-        paths = [path for _, path in sorted(epochs.items())]
         epoch = F.regexp_extract(F.col("_metadata.file_path"), r"/epoch=(\d+)-[0-9a-f]+/", 1).cast("long")
         return spark.read.schema(schema).parquet(*paths).withColumn("epoch", epoch)
 

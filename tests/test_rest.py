@@ -56,3 +56,16 @@ def test_failed_page_fails_the_run(spark):
     pages = read_api_pages(spark, CFG, 8, flaky_fetch)
     audit = P.page_run_audit(pages).collect()[0]
     assert audit.outcome == "failed_http" and audit.records == 2
+
+
+def growing_fetch(url, params, headers, timeout):
+    """Declares 3 records on the first page and all 5 from the second page on."""
+    offset, limit = params["offset"], params["limit"]
+    count = 3 if offset == 1 else len(RECORDS)
+    return 200, json.dumps({"metadata": {"resultset": {"count": count}}, "results": RECORDS[offset - 1 : offset - 1 + limit]})
+
+
+def test_pages_added_during_the_run_are_fetched(spark):
+    assert plan_offsets(CFG, growing_fetch) == [1, 3]
+    pages = read_api_pages(spark, CFG, 9, growing_fetch)
+    assert sorted(r.value for r in P.ingest_records(pages).collect()) == [0, 1, 2, 3, 4]

@@ -63,6 +63,29 @@ def test_windowed_missing_is_independent_of_micro_batch_grouping(spark):
     assert got == {(10, 1, 0), (20, 1, 1), (14, 1, 1)}
 
 
+def test_windowed_missing_with_one_stamp_in_two_micro_batches(spark):
+    root = _folder(spark, "win3")
+    source, ckpt, out = f"{root}/src", f"{root}/ckpt", f"{root}/out"
+    # The second part of stamp 2 is old, but only times of earlier stamps may make it late.
+    for i, row in enumerate([_obs("A", BASE + 10 * H, 0, 1), _obs("A", BASE + 20 * H, 0, 2), _obs("A", BASE + 9 * H, 0, 2)]):
+        _land(spark, [row], OBSERVATIONS, source, i)
+    stream_obs.start_windowed_missing(spark, source, ckpt, out, files_per_batch=1).awaitTermination()
+    assert sorted(r.window_start.hour for r in stream_obs.read_windowed_missing(spark, out).collect()) == [9, 10, 20]
+
+
+def test_new_checkpoint_on_an_existing_output_loses_nothing(spark):
+    root = _folder(spark, "again")
+    source, out = f"{root}/src", f"{root}/out"
+    _land(spark, [_obs("A", BASE, 99999, 1)], OBSERVATIONS, source, 0)
+    stream_obs.start_station_stats(spark, source, f"{root}/first", out).awaitTermination()
+    stream_obs.start_windowed_missing(spark, source, f"{root}/first-w", f"{out}-w").awaitTermination()
+    _land(spark, [_obs("A", BASE, 0, 2), _obs("B", BASE, 0, 2)], OBSERVATIONS, source, 1)
+    stream_obs.start_station_stats(spark, source, f"{root}/second", out).awaitTermination()
+    stream_obs.start_windowed_missing(spark, source, f"{root}/second-w", f"{out}-w").awaitTermination()
+    assert rows(stream_obs.read_station_stats(spark, out).collect()) == rows([("A", 2, 1, 0.5), ("B", 1, 0, 0.0)])
+    assert sorted((r.station, r.total) for r in stream_obs.read_windowed_missing(spark, f"{out}-w").collect()) == [("A", 2), ("B", 1)]
+
+
 def test_station_stats_resume_without_recounting(spark):
     root = _folder(spark, "stats")
     source, ckpt, out = f"{root}/src", f"{root}/ckpt", f"{root}/out"
