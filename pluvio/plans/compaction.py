@@ -1,20 +1,21 @@
 """Small-file compaction of a stamp-partitioned Parquet table.
 
 1. List the table's data files as a DataFrame (the ``binaryFile`` source,
-   without reading contents) and count files per partition folder.
-2. Read the partitions holding several files and rewrite them into a staging
-   folder inside the table, shuffled with a ``rebalance`` on the stamp so each
-   small partition lands in one task (one file) while AQE splits a very large
-   partition into several right-sized files.
+   without reading contents) and pick the partitions that have several files,
+   at least one of them far below the target size. Others are left alone.
+2. Rewrite these partitions into a staging folder inside the table, each into
+   as many files of the target size as it needs, and fewer than it had.
 3. Check that every rewritten partition holds exactly the rows it had (one
-   aggregation over the old and the new copy).
+   aggregation over the old and the new copy), then mark the folder as ready.
 4. Swap partition folders: the old folder is renamed into a hidden
    ``_retired-<tag>/`` folder (ignored by readers, left for the orphan sweep)
    and the staged folder is renamed into its place.
 
 Rows keep their stamp partition, NULL stamps included. The swap is a pair of
 folder renames per partition; run compaction while no refresh reads the
-table (the single-writer rule of the layout).
+table (the single-writer rule of the layout). After a crash between the two
+renames, ``finish_swaps`` completes them from the folder marked as ready. Every
+compaction and every whole run begins with that.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ from pyspark.sql import functions as F
 from pluvio.schemas import OBSERVATIONS, STAMP
 from pluvio.sources import storage
 
+TARGET_BYTES = 128 * 1024 * 1024
+READY = "_checked"
+# Spark's folder name for the partition of NULL stamps.
+NULL_STAMP = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class CompactionResult:
@@ -50,33 +56,54 @@ def partition_files(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def compact_table(spark: SparkSession, table: str, min_files: int = 2) -> CompactionResult:
-    """Rewrite every partition with at least ``min_files`` files; rows unchanged."""
-    files = partition_files(spark, table)
-    counts = files.groupBy("folder").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") >= min_files)
+def finish_swaps(spark: SparkSession, table: str) -> None:
+    """Put checked partitions in place that an interrupted compaction left in its staging folder."""
+    root = table.rstrip("/")
+    for staging in storage.glob_names(spark, f"{root}/_staging-*"):
+        if not storage.exists(spark, f"{root}/{staging}/{READY}"):
+            continue
+        retired = staging.replace("_staging", "_retired")
+        for name in storage.glob_names(spark, f"{root}/{staging}/{STAMP}=*"):
+            if storage.exists(spark, f"{root}/{name}") and not storage.rename(spark, f"{root}/{name}", f"{root}/{retired}/{name}"):
+                raise RuntimeError(f"could not retire {name}")
+            if not storage.rename(spark, f"{root}/{staging}/{name}", f"{root}/{name}"):
+                raise RuntimeError(f"could not move {name} into place")
+
+
+def compact_table(spark: SparkSession, table: str, target_bytes: int = TARGET_BYTES) -> CompactionResult:
+    """Rewrite every partition that has several files and small ones among them; rows unchanged."""
+    finish_swaps(spark, table)
+    size = F.sum("size")
+    per_folder = partition_files(spark, table).groupBy("folder").agg(
+        F.count("*").alias("files"),
+        F.count_if(F.col("size") < target_bytes / 2).alias("small"),
+        F.greatest(F.lit(1), F.least(F.count("*") - 1, F.floor(size / target_bytes))).cast("int").alias("wanted"),
+    )
     # One row per partition folder that needs work: metadata, not data.
-    targets = [(r["folder"], r["files"]) for r in counts.collect()]
+    targets = per_folder.where("files > 1 AND small > 0").collect()
     if not targets:
         return CompactionResult(0, 0, 0, None)
     tag = storage.unique_suffix()
     staging = f"{table.rstrip('/')}/_staging-{tag}"
-    retired = f"{table.rstrip('/')}/_retired-{tag}"
-    folders = [f for f, _ in targets]
-    rows = spark.read.schema(OBSERVATIONS).option("basePath", table).parquet(*folders)
-    rows.hint("rebalance", STAMP).write.partitionBy(STAMP).parquet(staging)
+    rows = spark.read.schema(OBSERVATIONS).option("basePath", table).parquet(*[t["folder"] for t in targets])
+    # Rows go to a partition's new files by their place in the old ones, so that a task that runs again gives the same.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    wanted = spark.createDataFrame([(_stamp_of(t["folder"]), t["wanted"]) for t in targets], "stamp bigint, wanted int")
+    placed = rows.withColumn("place", place).join(F.broadcast(wanted), F.col(STAMP).eqNullSafe(F.col("stamp")))
+    spread = placed.repartition(STAMP, F.pmod("place", "wanted"))
+    spread.select(*OBSERVATIONS.fieldNames()).write.partitionBy(STAMP).parquet(staging)
     # Row counts per stamp before and after, in one job over both copies.
     before = rows.select(STAMP, F.lit(1).alias("side"))
     after = spark.read.schema(OBSERVATIONS).parquet(staging).select(STAMP, F.lit(-1).alias("side"))
     unequal = before.unionByName(after).groupBy(STAMP).agg(F.sum("side").alias("d")).where(F.col("d") != 0)
     if not unequal.isEmpty():
         raise RuntimeError(f"compaction check failed; staged files left in {staging}, table unchanged")
-    files_after = 0
-    for folder in folders:
-        name = folder.rstrip("/").rsplit("/", 1)[-1]
-        staged = f"{staging}/{name}"
-        files_after += sum(1 for n in storage.list_names(spark, staged) if n.endswith(".parquet"))
-        if not storage.rename(spark, folder, f"{retired}/{name}"):
-            raise RuntimeError(f"could not retire {folder}")
-        if not storage.rename(spark, staged, folder):
-            raise RuntimeError(f"could not move {staged} into place")
-    return CompactionResult(len(folders), sum(n for _, n in targets), files_after, retired)
+    files_after = partition_files(spark, staging).count()
+    storage.write_text(spark, f"{staging}/{READY}", "")
+    finish_swaps(spark, table)
+    return CompactionResult(len(targets), sum(t["files"] for t in targets), files_after, staging.replace("_staging", "_retired"))
+
+
+def _stamp_of(folder: str) -> int | None:
+    value = folder.rstrip("/").rsplit("=", 1)[-1]
+    return None if value == NULL_STAMP else int(value)

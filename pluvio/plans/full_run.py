@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators.incremental import DEFAULT_PIPELINE
+from pluvio.plans.compaction import finish_swaps
 from pluvio.plans.ingest import ingest_archive
 from pluvio.plans.maintain import maintain
 from pluvio.plans.refresh import current_stats, initialise, refresh
@@ -40,8 +41,14 @@ def run_once(
     """
     observations = f"{root.rstrip('/')}/observations"
     report = RunReport(observations, [])
+
+    def set_up() -> None:
+        create_observation_table(spark, observations)
+        finish_swaps(spark, observations)
+        initialise(spark, root, name=name)
+
     steps = [
-        ("setup", lambda: (create_observation_table(spark, observations), initialise(spark, root, name=name))),
+        ("setup", set_up),
         ("ingest", lambda: ingest_archive(spark, pages, observations)),
         ("refresh", lambda: refresh(spark, root, read_observations(spark, observations), name)),
         ("maintain", lambda: maintain(spark, root, observations, name, now)),

@@ -144,7 +144,7 @@ def initialise(
     rows = [StateRow(*r) for r in state.select(*RUN_STATE.fieldNames()).collect()] if state is not None else []
     if stats is not None:
         low = published(rows, name).last_ingestion_timestamp_ms
-        rows = replace_row(rows, StateRow(name, low, write_stats(spark, stats, root, name, low)))
+        rows = replace_row(rows, StateRow(name, low, write_stats(spark, stats.hint("rebalance"), root, name, low)))
     publish_state(spark, rows, root)
 
 

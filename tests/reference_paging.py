@@ -124,8 +124,10 @@ def replay(pages: list[dict]) -> tuple[list[tuple], dict, list[tuple]]:
                 requests.append((run_id, offset, answer["attempt"], True, 0, count))
                 outcome = "failed_json"
                 break
-            resultset = (doc.get("metadata") or {}).get("resultset") if isinstance(doc.get("metadata"), dict) else None
-            declared = _count(resultset.get("count")) if isinstance(resultset, dict) else None
+            found = doc
+            for key in ("metadata", "resultset", "count"):
+                found = found.get(key) if isinstance(found, dict) else None
+            declared = _count(found)
             DECLARED.setdefault(run_id, []).append(declared)
             if declared is not None:
                 count = declared

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir, rows
@@ -9,6 +10,7 @@ from pluvio.operators import maintenance as M
 from pluvio.plans import compaction
 from pluvio.schemas import DATA_FILES, TABLE_VERSIONS, VERSION_FILES
 from pluvio.session import shared_dir
+from pluvio.sources import storage
 from pluvio.sources.tables import read_observations, read_table
 
 NOW = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -89,6 +91,43 @@ def test_compaction_rewrites_small_files_keeping_rows(spark):
     assert all(r["count"] == 1 for r in after)
     assert rows(read_observations(spark, table).collect()) == before
     assert os.path.isdir(result.retired_dir.removeprefix("file:"))
+    assert compaction.compact_table(spark, table).partitions == 0
+
+
+def test_compaction_leaves_large_files_and_heeds_the_target_size(spark, tmp_path):
+    table = str(tmp_path / "observations")
+    rows_ = spark.range(40_000).selectExpr("uuid() station", "'Q' datatype", "id date", "array('') attributes", "id value", "id % 2 ingestion_timestamp_ms")
+    rows_.where("ingestion_timestamp_ms = 0").repartition(2).write.partitionBy("ingestion_timestamp_ms").parquet(table)
+    rows_.where("ingestion_timestamp_ms = 1").repartition(20).write.mode("append").partitionBy("ingestion_timestamp_ms").parquet(table)
+    sizes = {r.folder[-1]: (r.n, r.low, r.total) for r in compaction.partition_files(spark, table).groupBy("folder").agg(
+        F.count("*").alias("n"), F.min("size").alias("low"), F.sum("size").alias("total")).collect()}
+    target = sizes["0"][1]
+    result = compaction.compact_table(spark, table, target_bytes=target)
+    assert (result.partitions, result.files_before) == (1, 20)
+    assert 1 <= result.files_after <= sizes["1"][2] // target
+    assert compaction.compact_table(spark, table, target_bytes=target).partitions == 0
+    assert read_observations(spark, table).distinct().count() == 40_000
+
+
+def test_interrupted_swap_is_finished(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "observations")
+    obs = read_table(spark, data_dir("odd"), "precip_obs").where("ingestion_timestamp_ms < 1768000000000 OR ingestion_timestamp_ms IS NULL")
+    obs.repartition(3).write.partitionBy("ingestion_timestamp_ms").parquet(table)
+    before, rename, calls = rows(read_observations(spark, table).collect()), storage.rename, []
+
+    def stops_half_way(*args):
+        calls.append(args)
+        if len(calls) == 4:
+            raise OSError("made-up crash between the two renames of a partition")
+        return rename(*args)
+
+    monkeypatch.setattr(storage, "rename", stops_half_way)
+    with pytest.raises(OSError):
+        compaction.compact_table(spark, table)
+    monkeypatch.undo()
+    assert rows(read_observations(spark, table).collect()) != before
+    compaction.finish_swaps(spark, table)
+    assert rows(read_observations(spark, table).collect()) == before
 
 
 def test_partition_file_stats(spark):
