@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.schemas import OBSERVATIONS, STAMP, TABLES
+from pluvio.schemas import OBSERVATIONS, RUN_STATE, STAMP, STATION_STATS, TABLES
+
+# Names of the pipeline's own tables in a catalog.
+PIPELINE_TABLES = {"precip_15": OBSERVATIONS, "station_missing_stats": STATION_STATS, "pipeline_state": RUN_STATE}
 
 
 def table_path(root: str, name: str) -> str:
@@ -125,6 +128,33 @@ def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def set_up_tables(spark: SparkSession, database: str) -> None:
+    """Create the database and the pipeline's tables where they are absent; existing ones keep their rows."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, schema in PIPELINE_TABLES.items():
+        partitioned = f"PARTITIONED BY ({STAMP})" if STAMP in schema.fieldNames() else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet {partitioned}")
+
+
+def describe_tables(spark: SparkSession, database: str) -> DataFrame:
+    """One row per column of the pipeline's tables, with its type and the table's row count."""
+    found = None
+    for name in PIPELINE_TABLES:
+        columns = [
+            F.struct(
+                F.lit(position).alias("position"),
+                F.lit(c.name).alias("column_name"),
+                F.lit(c.dataType).alias("column_type"),
+                F.lit(c.isPartition).alias("partitioned"),
+            )
+            for position, c in enumerate(spark.catalog.listColumns(f"`{database}`.`{name}`"), 1)
+        ]
+        counted = spark.table(f"`{database}`.`{name}`").agg(F.count("*").alias("rows"))
+        table = counted.select(F.lit(name).alias("table_name"), F.inline(F.array(*columns)), "rows")
+        found = table if found is None else found.unionByName(table)
+    return found
+
+
 def register_tables(spark: SparkSession, database: str, locations: dict[str, str]) -> list[str]:
     """Create a database and external Parquet tables over existing locations (idempotent).
 

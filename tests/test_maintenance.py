@@ -174,3 +174,18 @@ def test_rerun_after_a_crash_keeps_the_published_statistics(spark, tmp_path):
     assert len({v.version for v in listed}) == 3
     assert [v.path.rsplit("/", 1)[-1] for v in listed if v.published] == [folder]
     assert {f.version for f in files.collect()} == {v.version for v in listed}
+
+
+def test_setup_creates_absent_tables_and_keeps_existing_rows(spark):
+    from pluvio.sources.tables import describe_tables, set_up_tables
+
+    db = f"pluvio_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{shared_dir(spark)}/{db}'")
+    set_up_tables(spark, db)
+    spark.sql(f"INSERT INTO {db}.precip_15 VALUES ('A', 'QPCP', 1, array('x'), 5, 7), (NULL, NULL, NULL, NULL, NULL, NULL)")
+    first = rows(describe_tables(spark, db).collect())
+    set_up_tables(spark, db)
+    assert rows(describe_tables(spark, db).collect()) == first
+    counts = {(r.table_name, r["rows"]) for r in describe_tables(spark, db).collect()}
+    assert counts == {("precip_15", 2), ("station_missing_stats", 0), ("pipeline_state", 0)}
+    assert [r.column_name for r in describe_tables(spark, db).where("partitioned").collect()] == ["ingestion_timestamp_ms"]
