@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators import approx, audit, dedup, incremental, maintenance, models, quality, rainfall, sequences
-from pluvio.plans import full_run, ingest, refresh, repair
+from pluvio.plans import full_run, ingest, refresh, reload, repair
 from pluvio.session import new_work_dir
 from pluvio.sources import pages as page_ops
 from pluvio.sources.tables import read_table
@@ -358,6 +358,15 @@ def paged_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_archive(spark, _pages(spark, data_dir), table)
 
 
+def range_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archived fetch runs so that a range fetched again replaces its earlier rows, then refresh the statistics."""
+    root = new_work_dir(spark, "reload")
+    loaded = reload.reload_archive(spark, _pages(spark, data_dir), f"{root}/observations")
+    refresh.initialise(spark, root, name=PIPELINE)
+    refresh.refresh(spark, root, loaded, PIPELINE)
+    return loaded
+
+
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up, ingest the archive, refresh and maintain, in a new folder."""
     root = new_work_dir(spark, "run")
