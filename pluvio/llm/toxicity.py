@@ -1,15 +1,15 @@
 """Toxicity of texts from their nearest labelled examples.
 
-1. Terms are whole words and the beginnings of longer words. From a bounded
-   sample of labelled documents, those that point to toxic texts are chosen.
-2. Every text is reduced to its counts of these terms. Their document
-   frequencies over all documents give TF-IDF weights.
+1. The terms are all words of a bounded sample of labelled documents.
+2. Every whole text is a TF-IDF vector. Document frequencies come from all
+   documents, and words that no example has count in its length. A term weighs
+   more, the more its examples differ in toxicity from the others; none is left out.
 3. The labelled examples form an inverted index. The postings of a term are cut
-   into blocks of examples with the highest weight of each block, so that most
-   blocks are ruled out without being read. The nearest examples by cosine are
-   exact all the same.
+   into blocks of examples with the highest weight of each block, so that blocks
+   without a near example are ruled out unread. The nearest examples by cosine
+   are exact all the same.
 4. The examples vote with their squared cosine against the share of toxic texts
-   among examples without any chosen term. The nearest ones are the evidence.
+   among all labelled documents. The nearest ones are the evidence.
 """
 
 from __future__ import annotations
@@ -23,153 +23,156 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pluvio.llm.arrow import map_batches
+from pluvio.llm.arrow import arrow_schema, map_batches
 from pluvio.llm.labels import bounded_sample, held_out
 from pluvio.session import shared_dir
 
 WORD = re.compile(r"[^\W\d_]+")
-BEGINNINGS = (4, 5, 6, 7, 8)
 # Labelled documents of each class from which terms and examples are taken.
 EXAMPLES_PER_CLASS = 2_500
-MAX_TERMS = 800
-# A term occurs in at least this many toxic examples, and this many times as often there as in the others.
-MIN_TOXIC, MIN_RATIO = 4, 5.0
+# Weight of a term that says nothing about toxicity, against one whose examples are off by a standard deviation.
+PLAIN_WEIGHT = 0.3
 NEIGHBOURS, EVIDENCE = 15, 3
-BLOCK_EXAMPLES = 64
-# Weight of the votes that stand for texts without evidence.
-PRIOR_VOTES = 1.0
-
-
-def word_terms(word: str) -> Iterator[str]:
-    """The terms of a lower-case word: the word itself with a closing blank, and its beginnings."""
-    yield word + " "
-    for n in BEGINNINGS:
-        if len(word) > n:
-            yield word[:n]
+BLOCK_EXAMPLES = 256
+# Above the rounding errors of a cosine and of its bounds.
+ROUNDING = 1e-6
+# Weight of the votes that stand for texts without evidence. Whole texts share few words, so cosines are small.
+PRIOR_VOTES = 0.3
 
 
 class TermCounter:
-    """Counts the chosen terms in texts. The terms of each word are looked up once."""
+    """Counts the terms in whole texts."""
 
     def __init__(self, terms: Iterable[str]):
         self._number = {t: i for i, t in enumerate(terms)}
-        self._words: dict[str, tuple[int, ...]] = {}
 
-    def __call__(self, text: str) -> dict[int, int]:
-        if len(self._words) > 500_000:
-            self._words.clear()
-        counts: dict[int, int] = {}
+    def __call__(self, text: str) -> tuple[dict[int, int], float]:
+        """Counts by term number, and the squared length that the other words add at weight one."""
+        counts, others = {}, 0.0
         for word, n in Counter(WORD.findall(text.lower())).items():
-            found = self._words.get(word)
-            if found is None:
-                found = self._words[word] = tuple(self._number[t] for t in word_terms(word) if t in self._number)
-            for term in found:
-                counts[term] = counts.get(term, 0) + n
-        return counts
+            term = self._number.get(word)
+            if term is None:
+                others += (1 + math.log(n)) ** 2
+            else:
+                counts[term] = n
+        return counts, others
 
 
-def choose_terms(examples: DataFrame) -> list[str]:
-    """The terms that point to toxic texts, strongest first, from ``examples`` (text, toxic)."""
+def example_terms(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All words of ``examples`` (text, toxic), and how much each tells about toxicity, in standard deviations."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One row per term and task, not per document.
-        toxic, other = Counter(), Counter()
+        toxic, every = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = set(WORD.findall((text or "").lower()))
-                (toxic if label else other).update({t for w in words for t in word_terms(w)})
-        terms = [*(toxic.keys() | other.keys())]
+                every.update(words)
+                if label:
+                    toxic.update(words)
         yield pa.RecordBatch.from_pydict(
-            {"term": pa.array(terms, pa.string()), "toxic": pa.array([toxic[t] for t in terms], pa.int64()), "other": pa.array([other[t] for t in terms], pa.int64())}
+            {"term": pa.array([*every], pa.string()), "toxic": pa.array([toxic[t] for t in every], pa.int64()), "every": pa.array([*every.values()], pa.int64())}
         )
 
     sizes = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    ratio = ((F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1)) / ((F.col("other") + 0.5) / (sizes.get(0, 0) + 1))
-    counted = examples.select("text", "toxic").mapInArrow(count, "term string, toxic bigint, other bigint")
-    found = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).withColumn("ratio", ratio)
-    strong = found.where((F.col("toxic") >= MIN_TOXIC) & (F.col("ratio") >= MIN_RATIO))
-    return [r["term"] for r in strong.orderBy((F.col("toxic") * F.log("ratio")).desc(), "term").limit(MAX_TERMS).select("term").collect()]
+    share = sizes.get(1, 0) / max(1, sum(sizes.values()))
+    counted = examples.select("text", "toxic").mapInArrow(count, "term string, toxic bigint, every bigint")
+    # Bounded by the number of examples.
+    found = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("every").alias("every")).orderBy("term").toArrow()
+    toxic, every = (found[c].to_numpy().astype(np.float64) for c in ("toxic", "every"))
+    return found["term"].to_pylist(), np.abs(toxic - every * share) / np.sqrt(every * share * (1 - share) + 0.5)
 
 
 class ExampleIndex:
-    """Labelled examples by TF-IDF terms, with the highest weight of each term in each block of examples."""
+    """Labelled examples by weighted terms, with the highest weight of each term in each block of examples."""
 
-    def __init__(self, idf: np.ndarray, examples: list[tuple[int, int, Mapping[int, int]]], prior: float):
-        self.idf, self.prior = idf, prior
+    def __init__(self, weights: np.ndarray, examples: list[tuple[int, int, Mapping[int, int]]], prior: float, other_weight: float = 0.0):
+        self.term_weights, self.prior, self.other_weight = weights, prior, other_weight
         # Examples with the same strongest term lie together, so that blocks differ.
         vectors = [(doc, toxic, *self.vector(counts)) for doc, toxic, counts in examples]
         vectors = sorted((v for v in vectors if len(v[2])), key=lambda v: (int(v[2][v[3].argmax()]), v[0]))
         self.docs = np.array([v[0] for v in vectors], np.int64)
         self.toxic = np.array([v[1] for v in vectors], np.float64)
-        blocks = -(-len(vectors) // BLOCK_EXAMPLES)
-        self.highest = np.zeros((len(idf), blocks))
-        postings: list[list[list]] = [[[] for _ in range(blocks)] for _ in idf]
-        for at, (_, _, terms, weights) in enumerate(vectors):
-            for term, weight in zip(terms, weights):
-                block = at // BLOCK_EXAMPLES
-                postings[term][block].append((at % BLOCK_EXAMPLES, weight))
-                self.highest[term, block] = max(self.highest[term, block], weight)
-        self.postings = [
-            {b: (np.array([p[0] for p in part]), np.array([p[1] for p in part])) for b, part in enumerate(of_term) if part} for of_term in postings
-        ]
-
-    def vector(self, counts: Mapping[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and their weights, scaled to length one."""
-        terms = np.array(sorted(counts), np.int64)
-        weights = np.array([1 + math.log(counts[t]) for t in terms.tolist()]) * self.idf[terms]
-        return terms, weights / np.sqrt((weights**2).sum()) if len(terms) else weights
-
-    def nearest(self, counts: Mapping[int, int], most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        self.blocks = -(-len(vectors) // BLOCK_EXAMPLES)
+        # Postings lie in cells, one for each term and block.
+        places = np.repeat(np.arange(len(vectors)), [len(v[2]) for v in vectors])
+        cells = np.concatenate([np.zeros(0, np.int64), *[v[2] for v in vectors]]) * self.blocks + places // BLOCK_EXAMPLES
+        order = np.argsort(cells, kind="stable")
+        self.places, self.weights = places[order], np.concatenate([np.zeros(0), *[v[3] for v in vectors]])[order]
+        self.starts = np.append(0, np.cumsum(np.bincount(cells, minlength=len(weights) * self.blocks))).astype(np.int32)
+        highest = np.zeros(len(weights) * self.blocks, np.float32)
+        np.maximum.at(highest, cells[order], self.weights.astype(np.float32))
+        self.highest = highest.reshape(len(weights), self.blocks)
+
+    def vector(self, counts: Mapping[int, int], others: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and their weights, scaled so that the whole text, with its ``others``, has length one."""
+        terms = np.fromiter(counts, np.int64, len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.term_weights[terms]
+        return terms, weights / np.sqrt((weights**2).sum() + others * self.other_weight**2) if len(terms) else weights
+
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Cosines with the examples in ``blocks``; 0 for all others."""
+        cells = (terms[:, None] * self.blocks + blocks).ravel()
+        starts = self.starts[cells]
+        sizes = self.starts[cells + 1] - starts
+        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        return np.bincount(self.places[at], self.weights[at] * np.repeat(np.repeat(weights, len(blocks)), sizes), len(self.docs))
+
+    def nearest(self, counts: Mapping[int, int], others: float = 0.0, most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The ``most`` examples with the highest cosine above zero, best first, and those cosines."""
-        terms, weights = self.vector(counts)
+        terms, weights = self.vector(counts, others)
         bounds = weights @ self.highest[terms]
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            # No example of this block or a later one can enter the result.
-            if bounds[block] <= 0 or (len(cosines) == most and bounds[block] < cosines[-1] - 1e-12):
-                break
-            scores = np.zeros(BLOCK_EXAMPLES)
-            for term, weight in zip(terms.tolist(), weights.tolist()):
-                if part := self.postings[term].get(block):
-                    scores[part[0]] += weight * part[1]
+        blocks = np.argsort(-bounds, kind="stable")
+        places, cosines, size = np.zeros(0, np.int64), np.zeros(0), 1
+        while True:
+            # No example of the blocks left out here can enter the result.
+            blocks = blocks[bounds[blocks] > (cosines[-1] - ROUNDING if len(cosines) == most else 0)]
+            if not len(blocks):
+                return places, cosines
+            scores = self._cosines(terms, weights, blocks[:size])
+            blocks, size = blocks[size:], 4 * size
             found = np.flatnonzero(scores)
-            places = np.append(places, found + block * BLOCK_EXAMPLES)
-            cosines = np.append(cosines, scores[found])
+            if len(found) > most:
+                found = found[scores[found] >= np.partition(scores[found], -most)[-most] - ROUNDING]
+            places, cosines = np.append(places, found), np.append(cosines, scores[found])
             best = np.lexsort((self.docs[places], -cosines.round(12)))[:most]
             places, cosines = places[best], cosines[best]
-        return places, cosines
 
-    def score(self, counts: Mapping[int, int]) -> tuple[float, list[int]]:
+    def score(self, counts: Mapping[int, int], others: float = 0.0) -> tuple[float, list[int]]:
         """Probability of being toxic, and the doc_ids of the nearest examples."""
         if not counts:
             return self.prior, []
-        places, cosines = self.nearest(counts)
+        places, cosines = self.nearest(counts, others)
         votes = np.minimum(cosines, 1) ** 2
         score = (votes @ self.toxic[places] + PRIOR_VOTES * self.prior) / (votes.sum() + PRIOR_VOTES)
         return float(min(score, 1.0)), self.docs[places[:EVIDENCE]].tolist()
 
 
 def _term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """doc_id, held_out and the numbers and counts of the chosen terms in each whole text."""
+    """doc_id, held_out, the numbers and counts of the terms in each whole text, and what its other words add."""
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
-    def compute(batch: pa.RecordBatch) -> dict:
+    def compute_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = TermCounter(shared.value)
-        found = [count(t or "") for t in batch.column(2).to_pylist()]
-        return {"doc_id": batch.column(0), "held_out": batch.column(1), "terms": [[*f] for f in found], "counts": [[*f.values()] for f in found]}
+        for batch in batches:
+            found = [count(t or "") for t in batch.column(2).to_pylist()]
+            columns = [batch.column(0), batch.column(1), [[*f] for f, _ in found], [[*f.values()] for f, _ in found], [o for _, o in found]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, target)], schema=target)
 
-    rows = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
-    return map_batches(rows, compute, "doc_id bigint, held_out boolean, terms array<int>, counts array<int>")
+    schema = T._parse_datatype_string("doc_id bigint, held_out boolean, terms array<int>, counts array<int>, others double")
+    target = arrow_schema(schema)
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text").mapInArrow(compute_all, schema)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score, predicted and evidence (doc_ids of the nearest examples) of every document.
 
     ``labels`` marks some documents with ``toxic`` 1 or 0. Held-out documents
-    are never examples. A text without a chosen term, a null text among them,
-    gets the share of toxic texts among such examples; without any labels all
-    scores are 0. Repeated rows stay; an empty table gives an empty result.
+    are never examples. A text without a word of any example, a null text among
+    them, gets the share of toxic texts among the labelled; without any labels
+    all scores are 0. Repeated rows stay; an empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -178,22 +181,26 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     classes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     # A few thousand doc_ids by construction, whatever the number of labels.
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
-    terms = choose_terms(examples)
+    terms, telling = example_terms(examples)
 
     counted = _term_counts(docs, terms).checkpoint()
     frequency = np.zeros(len(terms))
     for r in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         frequency[r["term"]] = r["count"]
-    idf = np.log((counted.count() + 1) / (frequency + 1)) + 1
+    n_docs = counted.count()
+    weights = (np.log((n_docs + 1) / (frequency + 1)) + 1) * (PLAIN_WEIGHT + telling)
+    # A word that no example has is rare: it counts like one of a single document.
+    other_weight = (math.log((n_docs + 1) / 2) + 1) * PLAIN_WEIGHT
 
     rows = counted.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "terms", "counts").collect()
     found = {r["doc_id"]: (r["doc_id"], r["toxic"], dict(zip(r["terms"], r["counts"]))) for r in rows}
-    index = ExampleIndex(idf, [found[d] for d in sorted(found)], _share_without_terms(found.values(), classes))
+    prior = classes.get(1, 0) / max(1, sum(classes.values()))
+    index = ExampleIndex(weights, [found[d] for d in sorted(found)], prior, other_weight)
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def compute(batch: pa.RecordBatch) -> dict:
-        pairs = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-        scored = [shared.value.score(dict(zip(t, c))) for t, c in pairs]
+        texts = zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))
+        scored = [shared.value.score(dict(zip(t, c)), o) for t, c, o in texts]
         scores = [s for s, _ in scored]
         return {
             "doc_id": batch.column(0),
@@ -204,13 +211,3 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         }
 
     return map_batches(counted, compute, "doc_id bigint, held_out boolean, score double, predicted int, evidence array<bigint>")
-
-
-def _share_without_terms(examples: Iterable[tuple[int, int, Mapping[int, int]]], classes: Mapping[int, int]) -> float:
-    """Share of toxic texts among those without a chosen term, with both classes at their full size."""
-    sampled, bare = Counter(), Counter()
-    for _, toxic, counts in examples:
-        sampled[toxic] += 1
-        bare[toxic] += not counts
-    toxic, other = (classes.get(c, 0) * bare[c] / max(1, sampled[c]) for c in (1, 0))
-    return toxic / (toxic + other) if toxic + other else 0.0
