@@ -87,7 +87,8 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     lines = document_lines(docs).checkpoint()
     identity = ["line_hash", "n_bytes"]
     known = lines.groupBy(*identity).count().where("count > 1").select(*identity)
-    repeated = lines.join(sorted_ranks(known, *identity), identity).select(*DOC, "line", "n_words", "rank").checkpoint()
+    # Rows that repeat both doc_id and text are one document, so each of its lines counts once.
+    repeated = lines.join(sorted_ranks(known, *identity), identity).select(*DOC, "line", "n_words", "rank").distinct().checkpoint()
     runs = runs_to_look_up(repeated, min_words).checkpoint()
     longest = runs.agg(F.max("n_lines")).first()[0] or 0
 
