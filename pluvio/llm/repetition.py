@@ -41,8 +41,9 @@ class Limits:
     window: int = 8
     #: Percentage of the words that repeated passages may cover.
     max_repeat_percent: int = 30
-    #: Longest repeated passage, in words. A long text may fail by this rule alone.
+    #: Longest repeated passage, in words, and as a percentage of the words of a long text. The larger limit holds.
     max_longest: int = 60
+    max_longest_percent: int = 5
 
 
 def repeated_lengths(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -154,7 +155,7 @@ def measure_texts(texts: list[bytes], limits: Limits = Limits()) -> dict[str, np
         "longest_repeat": longest,
         "repeat_share": repeated / np.maximum(n_words, 1),
         "base_failed": failed,
-        "kept": ~failed & (longest <= limits.max_longest),
+        "kept": ~failed & (100 * longest <= np.maximum(100 * limits.max_longest, limits.max_longest_percent * n_words)),
     }
 
 
