@@ -23,23 +23,34 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that hold text rather than other blocks; a new block ends an open paragraph or heading.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre td th tr tbody thead table ul ol dl blockquote figcaption figure caption".split())
 ENDED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
-# What is never part of an article, by element and by the words in a class, id or role.
+# What is never part of an article, by element and by the names in a class, id or role.
 ASIDE_TAGS = frozenset("head nav footer aside form menu button select dialog".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header login menu "
     "nav navbar navigation newsletter notice notices popup promo promoted related search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Words that form the name of an aside together with those above, as in "site-footer". Others, as in "has-sidebar", do not.
+ASIDE_COMPANY = frozenset(
+    "area articles bar block bottom box button buttons consent container count form global google icons inner left links list main media "
+    "page posts primary reply right secondary section signup site slot text thread top unit wrap wrapper".split()
+)
 
 
 @dataclass
 class Container:
-    """An element that starts a block, with its path of generalised tag and class names."""
+    """An element that starts a block, with its path of generalised tag and class names.
+
+    ``never`` and ``labelled`` say that it is an aside by its element or by its
+    names; ``aside`` is the verdict once the whole page is read.
+    """
 
     tag: str
     path: str
     parent: int
-    aside: bool
+    never: bool = False
+    labelled: bool = False
+    aside: bool = False
     chars: int = 0
 
 
@@ -47,7 +58,7 @@ class Container:
 class Page:
     """``blocks`` holds (container number, text) in page order; container 0 is the page itself."""
 
-    containers: list[Container] = field(default_factory=lambda: [Container("", "", -1, False)])
+    containers: list[Container] = field(default_factory=lambda: [Container("", "", -1)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
     def main_container(self, share: float = 0.7) -> int:
@@ -58,6 +69,30 @@ class Page:
                 found = number
         return found
 
+    def settle(self, by_names: bool = True) -> None:
+        """Decide which containers are asides, and count the text outside them.
+
+        An element with most of the text and the page's heading or ``main`` is
+        no aside, whatever its names. If names leave no text, they don't count.
+        """
+        held, titled = [0] * len(self.containers), [node.tag in ("h1", "main") for node in self.containers]
+        for number, text in self.blocks:
+            held[number] += 0 if self.containers[number].never else len(text)
+        own = held.copy()
+        for number in range(len(held) - 1, 0, -1):
+            parent = self.containers[number].parent
+            held[parent] += held[number]
+            titled[parent] |= titled[number]
+        for number, node in enumerate(self.containers[1:], 1):
+            wraps = titled[number] and 2 * held[number] > held[0]
+            node.aside = node.never or self.containers[node.parent].aside or (by_names and node.labelled and not wraps)
+        for node, size in zip(self.containers, own):
+            node.chars = 0 if node.aside else size
+        for node in reversed(self.containers[1:]):
+            self.containers[node.parent].chars += node.chars
+        if by_names and held[0] and not self.containers[0].chars:
+            self.settle(by_names=False)
+
     def text(self, chosen: set[int]) -> str:
         """The blocks inside the chosen containers, without asides."""
         inside = [False] * len(self.containers)
@@ -77,9 +112,6 @@ def read_page(source: str) -> Page:
         words.clear()
         if text:
             page.blocks.append((opened[-1], text))
-            if not page.containers[opened[-1]].aside:
-                for number in opened:
-                    page.containers[number].chars += len(text)
 
     for found in MARKUP.finditer(source):
         words.append(source[at : found.start()])
@@ -100,16 +132,23 @@ def read_page(source: str) -> Page:
             opened.append(_open(page, opened[-1], tag, found["attributes"]))
     words.append(source[at:])
     end_block()
+    page.settle()
     return page
 
 
+def _names_aside(name: str, in_article: bool) -> bool:
+    """True for a whole class name, id or role that names an aside; an article may have a header."""
+    parts = {*filter(None, re.split(r"[^a-z]+", name))}
+    return not parts.isdisjoint(ASIDE_WORDS) and parts <= ASIDE_WORDS | ASIDE_COMPANY and not (in_article and "header" in parts)
+
+
 def _open(page: Page, parent: int, tag: str, attributes: str) -> int:
     names = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)}
     classes = sorted(re.sub(r"\d+", "#", names.get("class", "")).split())
     above = page.containers[parent]
-    labels = set(re.split(r"[^a-z]+", " ".join(names.values())))
-    in_article = any(step.startswith("article") for step in above.path.split("/"))
-    aside = above.aside or tag in ASIDE_TAGS or (tag == "header" and not in_article)
-    aside = aside or (tag not in ("html", "body", "main") and not labels.isdisjoint(ASIDE_WORDS))
-    page.containers.append(Container(tag, "/".join([*filter(None, [above.path]), ".".join([tag, *classes])]), parent, aside))
+    in_article = any(step.split(".")[0] in ("article", "main") for step in above.path.split("/"))
+    never = above.never or tag in ASIDE_TAGS or (tag == "header" and not in_article)
+    labelled = tag not in ("html", "body", "main") and any(_names_aside(n, in_article) for n in " ".join(names.values()).split())
+    path = "/".join([*filter(None, [above.path]), ".".join([tag, *classes])])
+    page.containers.append(Container(tag, path, parent, never, labelled))
     return len(page.containers) - 1
