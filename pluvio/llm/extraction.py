@@ -5,7 +5,7 @@
    of tags and classes in which digits are generalised.
 2. The pages of a host vote on these paths in Spark.
 3. Each page is read again, and the text comes from the elements on the host's
-   winning paths. A page without such an element keeps its own main container.
+   winning paths. A page with little text there keeps its own main container.
 
 One unusual page, say with a very long comment, is thus corrected by its host.
 """
@@ -47,10 +47,11 @@ def vote_paths(pages: DataFrame) -> DataFrame:
 
 
 def extract_text(source: str, paths: list[str]) -> str:
-    """Main text of one page from the first of ``paths`` that holds any, else from its own main container."""
+    """Main text of one page from the first of ``paths`` with most of the text outside asides, else from its own main container."""
     page = read_page(source)
     for path in paths:
-        if text := page.text({n for n, node in enumerate(page.containers) if node.path == path}):
+        text = page.text({n for n, node in enumerate(page.containers) if node.path == path})
+        if text and 2 * len(text) >= page.containers[0].chars:
             return text
     return page.text({page.main_container()})
 

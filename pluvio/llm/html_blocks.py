@@ -23,6 +23,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that hold text rather than other blocks; a new block ends an open paragraph or heading.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre td th tr tbody thead table ul ol dl blockquote figcaption figure caption".split())
 ENDED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
+# Blocks that belong to an article when they stand beside its body.
+BESIDE_BODY = frozenset("header p h1 h2 h3 h4 h5 h6 blockquote figure figcaption pre".split())
 # What is never part of an article, by element and by the names in a class, id or role.
 ASIDE_TAGS = frozenset("head nav footer aside form menu button select dialog".split())
 ASIDE_WORDS = frozenset(
@@ -62,13 +64,37 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
     def main_container(self, share: float = 0.7) -> int:
-        """The innermost container with at least ``share`` of the text outside asides; 0 if there is none."""
+        """The container of the article; 0 if there is none.
+
+        It is the innermost one with at least ``share`` of the text outside
+        asides, or the highest one around it that adds only article blocks.
+        """
         found = 0
         for number, node in enumerate(self.containers):
             if node.tag not in LEAVES and not node.aside and node.parent == found and node.chars >= max(1, share * self.containers[0].chars):
                 found = number
+        above = found
+        while above:
+            above = self.containers[above].parent
+            ways = [self._way(number, above) for number, _ in self.blocks if not self.containers[number].aside]
+            added = [way for way in ways if way is not None and found not in way]
+            if found != above and added and (self.containers[above].tag == "article" or all(way and self._beside_body(way) for way in added)):
+                found = above
         return found
 
+    def _way(self, number: int, top: int) -> list[int] | None:
+        """The containers from ``number`` up to, but without, ``top``; None if it is not inside."""
+        way = []
+        while number != top:
+            if number <= 0:
+                return None
+            way.append(number)
+            number = self.containers[number].parent
+        return way
+
+    def _beside_body(self, way: list[int]) -> bool:
+        return all(self.containers[n].tag in BESIDE_BODY for n in way)
+
     def settle(self, by_names: bool = True) -> None:
         """Decide which containers are asides, and count the text outside them.
 

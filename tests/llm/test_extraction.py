@@ -2,6 +2,7 @@
 
 import pytest
 
+from pluvio.llm.extraction import extract_text
 from pluvio.llm.html_blocks import read_page
 
 BODY = "<p>" + "A long paragraph of the article. " * 20 + "</p>"
@@ -13,6 +14,12 @@ def own_text(source):
     return page.text({page.main_container()})
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div class=story"])
+def test_heading_and_lead_beside_the_body_stay(outer):
+    page = f"<body><nav>menu</nav><{outer}><h1>Head</h1><p>Lead.</p><div class=body>{BODY}</div></{outer.split()[0]}><footer>foot</footer></body>"
+    assert own_text(page) == f"Head\n\nLead.\n\n{TEXT}"
+
+
 @pytest.mark.parametrize("header", ["header class=entry-header", "div class=article-header", "div class=header"])
 def test_header_of_an_article_stays(header):
     page = f"<body><article><{header}><h1>Head</h1></{header.split()[0]}>{BODY}</article></body>"
@@ -23,3 +30,8 @@ def test_header_of_an_article_stays(header):
 def test_wrapper_named_after_an_aside_keeps_its_article(names):
     page = f"<body><div class='{names}'><h1>Head</h1>{BODY}<div class='comment-list'><p>nice</p></div></div><div class=site-footer>foot</div></body>"
     assert own_text(page) == f"Head\n\n{TEXT}"
+
+
+def test_path_of_the_host_with_little_text_is_passed_over():
+    page = f"<body><div class=teaser><p>Short.</p></div><div class=story>{BODY}</div></body>"
+    assert extract_text(page, ["body/div.teaser"]) == TEXT
