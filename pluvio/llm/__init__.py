@@ -15,4 +15,7 @@ production parameters, and ``corpus_pipeline.py`` chains them.
 * ``language``      - a byte convolutional language classifier
 * ``line_dedup``    - removal of passages that occur in earlier documents
 * ``toxicity``      - toxicity scores from the nearest labelled examples
+* ``chat_format``   - conversations as training text with attachments and a loss mask
+* ``periodic_runs`` - passages that repeat the same words over and over
+* ``conversation_repair`` - cheapest edits that mend the order of turns
 """
