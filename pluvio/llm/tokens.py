@@ -17,11 +17,13 @@ from itertools import batched
 import numpy as np
 
 # Chunks whose ids a worker keeps; beyond that it starts afresh.
-KEPT_CHUNKS = 600_000
+KEPT_CHUNKS = 1_000_000
 # Texts cut into chunks at a time, so that a task never holds the words of a whole batch.
 TEXTS_AT_ONCE = 200
-# Lower-case letters and then punctuation: always two pieces for the word tokenizer.
-WORD_AND_MARKS = re.compile(r"([a-zß-öø-ÿ]+)([^\s\w']+)")
+PIECES_AT_ONCE = 2_000
+# Lower-case Latin-1 letters and then ASCII marks, if any: always pieces of their own for the word tokenizer.
+WORD_AND_MARKS = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-^`{-~]*)")
+END_OF_PIECE = "</w>"
 BEYOND_LATIN = re.compile(r"[^\x00-\xff]")
 
 
@@ -64,30 +66,38 @@ class WordEncoder:
     """Ids of UTF-8 texts under a lower-casing tokenizer that drops white space."""
 
     def __init__(self, path: str):
-        whole = load_tokenizer(path)
+        self._whole = load_tokenizer(path)
         # Composing characters and lower-casing change nothing in lower-case Latin-1 words, and take half the time.
-        plain = load_tokenizer(path, normalizer=None)
-        self._pieces = ChunkEncoder(lambda words: id_bytes(plain.encode_batch_fast(words, add_special_tokens=False)))
-        self._others = ChunkEncoder(lambda words: id_bytes(whole.encode_batch_fast(words, add_special_tokens=False)))
+        self._plain = load_tokenizer(path, normalizer=None)
+        vocabulary = self._plain.get_vocab()
+        self._ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_piece[[i for token, i in vocabulary.items() if token.endswith(END_OF_PIECE)]] = True
+        self._pieces: dict[bytes, bytes] = {b"": b""}
         self._words = ChunkEncoder(self._encode_words)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [w.decode() for w in words]
-        parts = [m.groups() if (m := WORD_AND_MARKS.fullmatch(t)) else (t,) for t in texts]
-        simple = [_is_plain(t) for t in texts]
-        plain = self._pieces([p for p, s in zip(parts, simple) if s])
-        other = self._others([(t,) for t, s in zip(texts, simple) if not s])
-        plain.reverse(), other.reverse()
-        return [(plain if s else other).pop() for s in simple]
+        # A word and the marks after it are two pieces, and most words are known by themselves.
+        parts = [WORD_AND_MARKS.fullmatch(w) for w in words]
+        self._learn({p for found in parts if found for p in found.groups()})
+        other = iter(id_bytes(self._whole.encode_batch_fast([w.decode() for w, p in zip(words, parts) if not p], add_special_tokens=False)))
+        known = self._pieces
+        return [known[p[1]] + known[p[2]] if p else next(other) for p in parts]
+
+    def _learn(self, pieces: set[bytes]) -> None:
+        """Add the ids of new pieces, all from one text. The last token of each piece is marked as such."""
+        if len(self._pieces) > KEPT_CHUNKS:
+            self._pieces = {b"": b""}
+        new = list(pieces.difference(self._pieces))
+        for some in batched(new, PIECES_AT_ONCE):
+            ids = np.array(self._plain.encode_batch_fast([b" ".join(some).decode()], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self._ends_piece[ids]) + 4).tolist()
+            raw = ids.tobytes()
+            self._pieces.update(zip(some, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True))
 
     def __call__(self, texts: Iterable[bytes]) -> list[bytes]:
         return [ids for some in batched(texts, TEXTS_AT_ONCE) for ids in self._words([_lowered(t).split() for t in some])]
 
 
-def _is_plain(text: str) -> bool:
-    return text == text.lower() and not BEYOND_LATIN.search(text)
-
-
 def _lowered(text: bytes) -> bytes:
     """Lower case where that is the same before and after composing characters: in Latin-1 texts."""
     if text.isascii():
