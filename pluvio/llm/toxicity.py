@@ -9,7 +9,8 @@
    without a near example are ruled out unread. The nearest examples by cosine
    are exact all the same.
 4. The examples vote with their squared cosine against the share of toxic texts
-   among all labelled documents. The nearest ones are the evidence.
+   among all labelled documents. How much that share weighs is fitted to the
+   examples, each scored by the others. The nearest ones are the evidence.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +38,12 @@ EXAMPLES_PER_CLASS = 2_500
 PLAIN_WEIGHT = 0.3
 NEIGHBOURS, EVIDENCE = 15, 3
 BLOCK_EXAMPLES = 256
-# Above the rounding errors of a cosine and of its bounds.
-ROUNDING = 1e-6
-# Weight of the votes that stand for texts without evidence. Whole texts share few words, so cosines are small.
-PRIOR_VOTES = 0.3
+FREQUENT_TERMS = 512
+TEXTS_AT_ONCE = 250
+# Cosines nearer to each other than this count as equal.
+ROUNDING = 1e-5
+# Weights to choose from for the votes that stand for texts without evidence; the first of equally good ones is taken.
+PRIOR_VOTES = (0.3, 0.1, 0.03, 1.0)
 
 
 class TermCounter:
@@ -85,69 +89,125 @@ def example_terms(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     return found["term"].to_pylist(), np.abs(toxic - every * share) / np.sqrt(every * share * (1 - share) + 0.5)
 
 
+class TermCounts(NamedTuple):
+    """Terms of several texts end to end: how many each text has, the terms, how often they occur, and what other words add."""
+
+    sizes: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    others: np.ndarray
+
+    @classmethod
+    def of(cls, terms: pa.ListArray, counts: pa.ListArray, others: pa.Array) -> TermCounts:
+        sizes = terms.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        return cls(sizes, terms.flatten().to_numpy(), counts.flatten().to_numpy(), others.to_numpy(zero_copy_only=False))
+
+
 class ExampleIndex:
-    """Labelled examples by weighted terms, with the highest weight of each term in each block of examples."""
+    """Labelled examples by weighted terms, in blocks with the highest weight of each term.
+
+    The postings of the most frequent terms, which nearly every text needs, are
+    kept as a full table, so that a block is scored for many texts by one matrix product.
+    """
 
-    def __init__(self, weights: np.ndarray, examples: list[tuple[int, int, Mapping[int, int]]], prior: float, other_weight: float = 0.0):
-        self.term_weights, self.prior, self.other_weight = weights, prior, other_weight
+    def __init__(self, weights: np.ndarray, other_weight: float, docs: np.ndarray, toxic: np.ndarray, found: TermCounts):
+        self.term_weights, self.other_weight, self.n_terms = weights, other_weight, len(weights)
+        rows, values = np.repeat(np.arange(len(docs)), found.sizes), self._unit(found)
         # Examples with the same strongest term lie together, so that blocks differ.
-        vectors = [(doc, toxic, *self.vector(counts)) for doc, toxic, counts in examples]
-        vectors = sorted((v for v in vectors if len(v[2])), key=lambda v: (int(v[2][v[3].argmax()]), v[0]))
-        self.docs = np.array([v[0] for v in vectors], np.int64)
-        self.toxic = np.array([v[1] for v in vectors], np.float64)
-        self.blocks = -(-len(vectors) // BLOCK_EXAMPLES)
-        # Postings lie in cells, one for each term and block.
-        places = np.repeat(np.arange(len(vectors)), [len(v[2]) for v in vectors])
-        cells = np.concatenate([np.zeros(0, np.int64), *[v[2] for v in vectors]]) * self.blocks + places // BLOCK_EXAMPLES
-        order = np.argsort(cells, kind="stable")
-        self.places, self.weights = places[order], np.concatenate([np.zeros(0), *[v[3] for v in vectors]])[order]
-        self.starts = np.append(0, np.cumsum(np.bincount(cells, minlength=len(weights) * self.blocks))).astype(np.int32)
-        highest = np.zeros(len(weights) * self.blocks, np.float32)
-        np.maximum.at(highest, cells[order], self.weights.astype(np.float32))
-        self.highest = highest.reshape(len(weights), self.blocks)
-
-    def vector(self, counts: Mapping[int, int], others: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and their weights, scaled so that the whole text, with its ``others``, has length one."""
-        terms = np.fromiter(counts, np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.term_weights[terms]
-        return terms, weights / np.sqrt((weights**2).sum() + others * self.other_weight**2) if len(terms) else weights
-
-    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """Cosines with the examples in ``blocks``; 0 for all others."""
-        cells = (terms[:, None] * self.blocks + blocks).ravel()
-        starts = self.starts[cells]
-        sizes = self.starts[cells + 1] - starts
+        strongest = np.zeros(len(docs), np.int64)
+        order = np.argsort(values, kind="stable")
+        strongest[rows[order]] = found.terms[order]
+        order = np.lexsort((docs, strongest))
+        self.docs, self.toxic = docs[order], toxic[order].astype(np.float64)
+        self.blocks = max(1, -(-len(docs) // BLOCK_EXAMPLES))
+        self.places = np.argsort(order)
+        rows = self.places[rows]
+        # Frequent terms as a table, all others as lists of postings.
+        frequent = np.argsort(-np.bincount(found.terms, minlength=self.n_terms), kind="stable")[:FREQUENT_TERMS]
+        self.column = np.full(self.n_terms, -1)
+        self.column[frequent] = np.arange(len(frequent))
+        often = self.column[found.terms] >= 0
+        self.table = np.zeros((len(frequent), self.blocks * BLOCK_EXAMPLES), np.float32)
+        self.table[self.column[found.terms[often]], rows[often]] = values[often]
+        self.highest = self.table.reshape(len(frequent), self.blocks, BLOCK_EXAMPLES).max(2)
+        rare = np.flatnonzero(~often)
+        rare = rare[np.argsort(found.terms[rare], kind="stable")]
+        self.posted, self.posted_weights = rows[rare], values[rare]
+        self.starts = np.append(0, np.cumsum(np.bincount(found.terms[rare], minlength=self.n_terms)))
+
+    def _unit(self, found: TermCounts) -> np.ndarray:
+        """Weights of the terms, scaled so that each whole text, with its other words, has length one."""
+        values = (1 + np.log(found.counts)) * self.term_weights[found.terms]
+        rows = np.repeat(np.arange(len(found.sizes)), found.sizes)
+        squares = np.bincount(rows, values**2, len(found.sizes)) + found.others * self.other_weight**2
+        return (values / np.sqrt(squares)[rows]).astype(np.float32)
+
+    def cosines(self, found: TermCounts, most: int = NEIGHBOURS) -> np.ndarray:
+        """Cosines of each text with all examples that may be among its ``most`` nearest; 0 for those ruled out."""
+        n, values = len(found.sizes), self._unit(found)
+        rows = np.repeat(np.arange(n), found.sizes)
+        often = self.column[found.terms] >= 0
+        queries = np.zeros((n, len(self.table)), np.float32)
+        queries[rows[often], self.column[found.terms[often]]] = values[often]
+        starts = self.starts[found.terms[~often]]
+        sizes = self.starts[found.terms[~often] + 1] - starts
         at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        return np.bincount(self.places[at], self.weights[at] * np.repeat(np.repeat(weights, len(blocks)), sizes), len(self.docs))
-
-    def nearest(self, counts: Mapping[int, int], others: float = 0.0, most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``most`` examples with the highest cosine above zero, best first, and those cosines."""
-        terms, weights = self.vector(counts, others)
-        bounds = weights @ self.highest[terms]
-        blocks = np.argsort(-bounds, kind="stable")
-        places, cosines, size = np.zeros(0, np.int64), np.zeros(0), 1
-        while True:
-            # No example of the blocks left out here can enter the result.
-            blocks = blocks[bounds[blocks] > (cosines[-1] - ROUNDING if len(cosines) == most else 0)]
-            if not len(blocks):
-                return places, cosines
-            scores = self._cosines(terms, weights, blocks[:size])
-            blocks, size = blocks[size:], 4 * size
-            found = np.flatnonzero(scores)
-            if len(found) > most:
-                found = found[scores[found] >= np.partition(scores[found], -most)[-most] - ROUNDING]
-            places, cosines = np.append(places, found), np.append(cosines, scores[found])
-            best = np.lexsort((self.docs[places], -cosines.round(12)))[:most]
-            places, cosines = places[best], cosines[best]
-
-    def score(self, counts: Mapping[int, int], others: float = 0.0) -> tuple[float, list[int]]:
-        """Probability of being toxic, and the doc_ids of the nearest examples."""
-        if not counts:
-            return self.prior, []
-        places, cosines = self.nearest(counts, others)
-        votes = np.minimum(cosines, 1) ** 2
-        score = (votes @ self.toxic[places] + PRIOR_VOTES * self.prior) / (votes.sum() + PRIOR_VOTES)
-        return float(min(score, 1.0)), self.docs[places[:EVIDENCE]].tolist()
+        cells = np.repeat(rows[~often], sizes) * self.table.shape[1] + self.posted[at]
+        scores = np.bincount(cells, self.posted_weights[at] * np.repeat(values[~often], sizes), n * self.table.shape[1])
+        scores = scores.astype(np.float32).reshape(n, self.blocks, BLOCK_EXAMPLES)
+        # No example of a block is nearer than this: its best score by rare terms, and the most that frequent ones can add.
+        bounds = scores.max(2) + queries @ self.highest
+        first, least, read = bounds.argmax(1), np.zeros(n, np.float32), np.zeros((n, self.blocks), bool)
+        for turn in range(2):
+            for block in range(self.blocks):
+                wanted = np.flatnonzero((first == block) if turn == 0 else (bounds[:, block] > least - ROUNDING) & ~read[:, block])
+                scores[wanted, block] += queries[wanted] @ self.table[:, block * BLOCK_EXAMPLES : (block + 1) * BLOCK_EXAMPLES]
+                read[wanted, block] = True
+                if turn == 0:
+                    least[wanted] = np.partition(scores[wanted, block], -most, 1)[:, -most]
+        scores[~read] = 0
+        return scores.reshape(n, -1)
+
+    def votes(self, found: TermCounts, left_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Votes of the nearest examples for toxic and for clean, and the places of those examples, nearest first (-1: none).
+
+        ``left_out`` is the place of one example for each text that has no vote on it.
+        """
+        scores = np.rint(self.cosines(found, NEIGHBOURS + 1) / ROUNDING)
+        if left_out is not None:
+            scores[np.arange(len(scores)), left_out] = 0
+        near = np.argpartition(scores, -2 * NEIGHBOURS, 1)[:, -2 * NEIGHBOURS :]
+        near = np.take_along_axis(near, np.lexsort((near, -np.take_along_axis(scores, near, 1)), 1)[:, :NEIGHBOURS], 1)
+        weight = np.minimum(np.take_along_axis(scores, near, 1) * ROUNDING, 1.0) ** 2
+        near = np.where(weight > 0, near, -1)
+        toxic = np.append(self.toxic, 0)[near]
+        return (weight * toxic).sum(1), (weight * (1 - toxic)).sum(1), near
+
+
+def toxic_share(toxic: np.ndarray, clean: np.ndarray, prior: float, prior_votes: float) -> np.ndarray:
+    """Probability of being toxic by votes, of which ``prior_votes`` go by the share of toxic texts among all labelled ones."""
+    return np.clip((toxic + prior_votes * prior) / (toxic + clean + prior_votes), 0, 1)
+
+
+def fit_prior_votes(index: ExampleIndex, found: TermCounts, prior: float) -> float:
+    """The weight of the prior under which the examples' own labels are likeliest, each judged by the others only."""
+    votes = []
+    ends = np.append(0, np.cumsum(found.sizes))
+    for at in range(0, len(found.sizes), TEXTS_AT_ONCE):
+        upto = min(at + TEXTS_AT_ONCE, len(found.sizes))
+        part = slice(ends[at], ends[upto])
+        texts = TermCounts(found.sizes[at:upto], found.terms[part], found.counts[part], found.others[at:upto])
+        votes.append(index.votes(texts, index.places[at:upto])[:2])
+    toxic, clean = np.concatenate(votes, 1)
+    label = index.toxic[index.places]
+    # The sample may hold more toxic texts than the labelled documents do.
+    weight = np.where(label == 1, prior / max(label.mean(), 1e-9), (1 - prior) / max(1 - label.mean(), 1e-9))
+
+    def surprise(prior_votes: float) -> float:
+        share = np.clip(toxic_share(toxic, clean, prior, prior_votes), 1e-6, 1 - 1e-6)
+        return round(float(-(weight * np.where(label == 1, np.log(share), np.log(1 - share))).sum()), 6)
+
+    return min(PRIOR_VOTES, key=surprise)
 
 
 def _term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
@@ -192,22 +252,36 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # A word that no example has is rare: it counts like one of a single document.
     other_weight = (math.log((n_docs + 1) / 2) + 1) * PLAIN_WEIGHT
 
-    rows = counted.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "terms", "counts").collect()
-    found = {r["doc_id"]: (r["doc_id"], r["toxic"], dict(zip(r["terms"], r["counts"]))) for r in rows}
     prior = classes.get(1, 0) / max(1, sum(classes.values()))
-    index = ExampleIndex(weights, [found[d] for d in sorted(found)], prior, other_weight)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    rows = counted.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "terms", "counts", "others").toArrow().combine_chunks()
+    scorer = None
+    if rows.num_rows:
+        docs_at, toxic_at, *found = (rows[c].combine_chunks() for c in rows.column_names)
+        # Rows that repeat a doc_id are one example; the order must not depend on the tasks that sent them.
+        chosen_rows = pa.array(np.unique(docs_at.to_numpy(), return_index=True)[1])
+        found = TermCounts.of(*(c.take(chosen_rows) for c in found))
+        index = ExampleIndex(weights, other_weight, docs_at.take(chosen_rows).to_numpy(), toxic_at.take(chosen_rows).to_numpy(), found)
+        scorer = index, fit_prior_votes(index, found, prior)
+    shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     def compute(batch: pa.RecordBatch) -> dict:
-        texts = zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))
-        scored = [shared.value.score(dict(zip(t, c)), o) for t, c, o in texts]
-        scores = [s for s, _ in scored]
+        scores, evidence = [], []
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            if shared.value is None:
+                scores += [prior] * part.num_rows
+                evidence += [[]] * part.num_rows
+                continue
+            index, prior_votes = shared.value
+            toxic, clean, near = index.votes(TermCounts.of(*part.columns[2:]))
+            scores += toxic_share(toxic, clean, prior, prior_votes).tolist()
+            evidence += [index.docs[places[places >= 0]].tolist() for places in near[:, :EVIDENCE]]
         return {
             "doc_id": batch.column(0),
             "held_out": batch.column(1),
             "score": scores,
             "predicted": [int(s >= 0.5) for s in scores],
-            "evidence": [e for _, e in scored],
+            "evidence": evidence,
         }
 
     return map_batches(counted, compute, "doc_id bigint, held_out boolean, score double, predicted int, evidence array<bigint>")

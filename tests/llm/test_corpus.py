@@ -151,19 +151,30 @@ def test_digests_tell_edits_from_other_texts():
 
 def test_models_learn_from_labelled_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     named = language.identify_languages(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id").collect()
     assert np.mean([r.lang == r.lang_pred for r in named]) > 0.95
+
+
+def test_held_out_toxic_documents_are_found(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     scored = toxicity.score_toxicity(docs, labels).where("held_out").join(labels, "doc_id").collect()
-    assert np.mean([r.predicted == r.toxic for r in scored]) > 0.9
+    flagged = {toxic: np.mean([r.predicted for r in scored if r.toxic == toxic]) for toxic in (0, 1)}
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
 
 
 def test_nearest_examples_equal_a_full_search():
     rng = np.random.default_rng(6)
-    counts = [{int(t): 1 for t in rng.choice(40, 4, replace=False)} for _ in range(400)]
-    index = toxicity.ExampleIndex(rng.random(40) + 1, [(i, i % 2, c) for i, c in enumerate(counts)], 0.1)
-    for query in counts[:40]:
-        terms, weights = index.vector(query)
-        q = dict(zip(terms.tolist(), weights))
-        full = sorted((sum(q.get(t, 0) * w for t, w in zip(*map(np.ndarray.tolist, index.vector(c)))) for c in counts), reverse=True)
-        assert np.allclose(index.nearest(query)[1], full[:15])
+    counts = np.where(rng.random((700, 60)) < 0.1, rng.integers(1, 4, (700, 60)), 0)
+    counts[:, 0] = 1
+    weights, others = rng.random(60) + 1, rng.random(700)
+    found = toxicity.TermCounts((counts > 0).sum(1), np.nonzero(counts)[1], counts[counts > 0], others)
+    for frequent in (5, 100):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(toxicity, "FREQUENT_TERMS", frequent)
+            index = toxicity.ExampleIndex(weights, 0.5, np.arange(700), np.arange(700) % 2, found)
+        vectors = np.where(counts > 0, (1 + np.log(np.maximum(counts, 1))) * weights, 0)
+        vectors /= np.sqrt((vectors**2).sum(1) + others * 0.25)[:, None]
+        full = np.sort(vectors @ vectors.T, 1)[:, ::-1][:, :15]
+        assert np.allclose(np.sort(index.cosines(found), 1)[:, ::-1][:, :15], full, atol=1e-5)
