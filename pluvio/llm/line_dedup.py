@@ -14,6 +14,8 @@ array is built by prefix doubling in Spark:
    of a run's first and last 2^k lines, which overlap, identify the whole run.
    A maximal repeated run is the union of the shortest such runs in it.
 4. The first copy of a run stays, and the lines of all later ones are deleted.
+   A copy that overlaps the first one stays with it. Where a first copy holds
+   lines of a run that an even earlier text has, those lines are kept there.
 
 A rank never says more than "equal beginning", so rounds stop at the longest
 run looked up, and not at the longest text that was copied.
@@ -114,7 +116,10 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     interval = ["n_lines", "head", "tail"]
     place = F.struct(*DOC, "start")
     first = found.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    return found.join(first, interval).where(~place.eqNullSafe(F.col("first"))).select(*DOC, "start", "n_lines")
+    # A copy that overlaps the first one, as in a text that repeats one line, would take lines from it.
+    same_text = F.struct(*DOC).eqNullSafe(F.struct(*[F.col(f"first.{c}") for c in DOC]))
+    overlaps = same_text & (F.col("start") < F.col("first.start") + F.col("n_lines"))
+    return found.join(first, interval).where(~overlaps).select(*DOC, "start", "n_lines")
 
 
 def drop_lines(text: str, runs: list[tuple[int, int]]) -> tuple[str, int, int]:
