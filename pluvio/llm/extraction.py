@@ -1,11 +1,11 @@
 """Main text of web pages, by the container paths that the pages of a host agree on.
 
-1. Each page names its main container: the innermost element with most of the
-   text outside menus, adverts, comments and the like. It is written as a path
+1. Each page names its main container: the innermost element with all text
+   outside menus, adverts, comments and the like. It is written as a path
    of tags and classes in which digits are generalised.
 2. The pages of a host vote on these paths in Spark.
 3. Each page is read again, and the text comes from the elements on the host's
-   winning paths. A page with little text there keeps its own main container.
+   winning paths. A page without most of its text there keeps its own main container.
 
 One unusual page, say with a very long comment, is thus corrected by its host.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.llm.arrow import map_batches
-from pluvio.llm.html_blocks import read_page
+from pluvio.llm.html_blocks import path_key, read_page
 from pluvio.session import new_work_dir
 
 # A host may use several page layouts. A path counts with at least this share of the votes.
@@ -34,8 +34,8 @@ def vote_paths(pages: DataFrame) -> DataFrame:
     """host and paths: the container paths that win the votes of the host's pages, most votes first."""
 
     def compute(batch: pa.RecordBatch) -> dict:
-        read = [read_page(source or "") for source in batch.column(1).to_pylist()]
-        return {"host": batch.column(0), "path": [page.containers[page.main_container()].path for page in read]}
+        read = (read_page(source or "") for source in batch.column(1).to_pylist())
+        return {"host": batch.column(0), "path": [page.path(page.main_container()) for page in read]}
 
     named = map_batches(pages.select(host_of(F.col("url")).alias("host"), "html"), compute, "host string, path string")
     votes = named.where("path != ''").groupBy("host", "path").count()
@@ -47,13 +47,18 @@ def vote_paths(pages: DataFrame) -> DataFrame:
 
 
 def extract_text(source: str, paths: list[str]) -> str:
-    """Main text of one page from the first of ``paths`` with most of the text outside asides, else from its own main container."""
+    """Main text of one page: from its own main container if that lies on one of ``paths``, which the host's pages agree on.
+
+    Otherwise the first of them with most of the text outside asides decides, if there is one.
+    """
     page = read_page(source)
-    for path in paths:
-        text = page.text({n for n, node in enumerate(page.containers) if node.path == path})
-        if text and 2 * len(text) >= page.containers[0].chars:
-            return text
-    return page.text({page.main_container()})
+    own, keys = page.main_container(), [path_key(path) for path in paths]
+    if page.containers[own].key not in keys:
+        for key in keys:
+            chosen = {n for n, node in enumerate(page.containers) if node.key == key}
+            if 2 * sum(page.containers[n].chars for n in chosen) > page.containers[0].chars:
+                return page.text(chosen)
+    return page.text({own})
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

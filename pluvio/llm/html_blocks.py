@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
+from functools import reduce
+
+from xxhash import xxh3_64_intdigest
 
 # Comments, elements whose content is no page text, tags, and declarations.
 MARKUP = re.compile(
@@ -23,14 +27,12 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that hold text rather than other blocks; a new block ends an open paragraph or heading.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre td th tr tbody thead table ul ol dl blockquote figcaption figure caption".split())
 ENDED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
-# Blocks that belong to an article when they stand beside its body.
-BESIDE_BODY = frozenset("header p h1 h2 h3 h4 h5 h6 blockquote figure figcaption pre".split())
 # What is never part of an article, by element and by the names in a class, id or role.
 ASIDE_TAGS = frozenset("head nav footer aside form menu button select dialog".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header login menu "
     "nav navbar navigation newsletter notice notices popup promo promoted related search share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "sponsored subscribe teaser teasers toolbar widget".split()
 )
 # Words that form the name of an aside together with those above, as in "site-footer". Others, as in "has-sidebar", do not.
 ASIDE_COMPANY = frozenset(
@@ -41,15 +43,18 @@ ASIDE_COMPANY = frozenset(
 
 @dataclass
 class Container:
-    """An element that starts a block, with its path of generalised tag and class names.
+    """An element that starts a block, with its tag and generalised class names as one ``step`` of its path.
 
-    ``never`` and ``labelled`` say that it is an aside by its element or by its
-    names; ``aside`` is the verdict once the whole page is read.
+    ``key`` stands for the whole path. ``never`` and ``labelled`` say that it is
+    an aside by its element or by its names; ``aside`` is the verdict once the
+    whole page is read.
     """
 
     tag: str
-    path: str
+    step: str
     parent: int
+    key: int = 0
+    in_article: bool = False
     never: bool = False
     labelled: bool = False
     aside: bool = False
@@ -63,37 +68,20 @@ class Page:
     containers: list[Container] = field(default_factory=lambda: [Container("", "", -1)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
-    def main_container(self, share: float = 0.7) -> int:
-        """The container of the article; 0 if there is none.
-
-        It is the innermost one with at least ``share`` of the text outside
-        asides, or the highest one around it that adds only article blocks.
-        """
+    def main_container(self) -> int:
+        """The innermost container with all text outside asides that is no block of text itself; 0 if there is none."""
         found = 0
         for number, node in enumerate(self.containers):
-            if node.tag not in LEAVES and not node.aside and node.parent == found and node.chars >= max(1, share * self.containers[0].chars):
+            if node.parent == found and node.chars and node.chars == self.containers[0].chars and node.tag not in LEAVES:
                 found = number
-        above = found
-        while above:
-            above = self.containers[above].parent
-            ways = [self._way(number, above) for number, _ in self.blocks if not self.containers[number].aside]
-            added = [way for way in ways if way is not None and found not in way]
-            if found != above and added and (self.containers[above].tag == "article" or all(way and self._beside_body(way) for way in added)):
-                found = above
         return found
 
-    def _way(self, number: int, top: int) -> list[int] | None:
-        """The containers from ``number`` up to, but without, ``top``; None if it is not inside."""
-        way = []
-        while number != top:
-            if number <= 0:
-                return None
-            way.append(number)
+    def path(self, number: int) -> str:
+        steps = []
+        while number > 0:
+            steps.append(self.containers[number].step)
             number = self.containers[number].parent
-        return way
-
-    def _beside_body(self, way: list[int]) -> bool:
-        return all(self.containers[n].tag in BESIDE_BODY for n in way)
+        return "/".join(reversed(steps))
 
     def settle(self, by_names: bool = True) -> None:
         """Decide which containers are asides, and count the text outside them.
@@ -130,7 +118,7 @@ class Page:
 def read_page(source: str) -> Page:
     """Split a page into blocks. Missing end tags and cut-off pages are tolerated."""
     page = Page()
-    opened, words = [0], []
+    opened, open_tags, words = [0], Counter(), []
     at = 0
 
     def end_block() -> None:
@@ -149,12 +137,15 @@ def read_page(source: str) -> Page:
             continue
         end_block()
         if found["close"]:
-            if any(page.containers[n].tag == tag for n in opened):
-                while page.containers[opened.pop()].tag != tag:
-                    pass
+            while open_tags[tag]:
+                closed = page.containers[opened.pop()].tag
+                open_tags[closed] -= 1
+                if closed == tag:
+                    break
         elif tag not in EMPTY:
             while page.containers[opened[-1]].tag in ENDED_BY_BLOCK or (tag == "li" and page.containers[opened[-1]].tag == "li"):
-                opened.pop()
+                open_tags[page.containers[opened.pop()].tag] -= 1
+            open_tags[tag] += 1
             opened.append(_open(page, opened[-1], tag, found["attributes"]))
     words.append(source[at:])
     end_block()
@@ -172,9 +163,19 @@ def _open(page: Page, parent: int, tag: str, attributes: str) -> int:
     names = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)}
     classes = sorted(re.sub(r"\d+", "#", names.get("class", "")).split())
     above = page.containers[parent]
-    in_article = any(step.split(".")[0] in ("article", "main") for step in above.path.split("/"))
+    in_article = above.in_article or above.tag in ("article", "main")
     never = above.never or tag in ASIDE_TAGS or (tag == "header" and not in_article)
     labelled = tag not in ("html", "body", "main") and any(_names_aside(n, in_article) for n in " ".join(names.values()).split())
-    path = "/".join([*filter(None, [above.path]), ".".join([tag, *classes])])
-    page.containers.append(Container(tag, path, parent, never, labelled))
+    step = ".".join([tag, *classes])
+    page.containers.append(Container(tag, step, parent, next_key(above.key, step), in_article, never, labelled))
     return len(page.containers) - 1
+
+
+def next_key(above: int, step: str) -> int:
+    """The key of the path that adds ``step`` to the one with the key ``above``."""
+    return xxh3_64_intdigest(step.encode(errors="replace"), above)
+
+
+def path_key(path: str) -> int:
+    """The key that containers on ``path`` have."""
+    return reduce(next_key, path.split("/"), 0) if path else 0
