@@ -33,7 +33,8 @@ WINDOWS_PER_DOC = 4
 EPOCHS = 6
 BATCH = 128
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+# Letters, and some numbers such as fractions.
+LIKE_LETTER = re.compile(r"[^\W\d_]")
 
 # Bytes as symbols: letters in lower case, all other ASCII as one symbol, and each byte of longer characters.
 _SYMBOLS = np.zeros(256, np.uint8)
@@ -178,10 +179,15 @@ def fit(docs: DataFrame) -> Network | None:
     return train(np.frombuffer(b"".join(r["window"] for r in rows), np.uint8).reshape(-1, WINDOW), [r["lang"] for r in rows])
 
 
+def has_letter(text: str) -> bool:
+    found = LIKE_LETTER.search(text)
+    return bool(found) and (found[0].isalpha() or any(map(str.isalpha, text)))
+
+
 def predict(tables: PairTables | None, texts: list[bytes], rows_at_once: int = 512) -> tuple[list[str], list[float]]:
     """Language and its mean probability for each UTF-8 text; ``und`` and 0 for texts without a letter."""
     named, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-    readable = [i for i, t in enumerate(texts) if LETTER.search(t.decode())] if tables else []
+    readable = [i for i, t in enumerate(texts) if has_letter(t.decode())] if tables else []
     if not readable:
         return named, scores
     parts = [windows(texts[i]) for i in readable]
@@ -197,12 +203,20 @@ def predict(tables: PairTables | None, texts: list[bytes], rows_at_once: int = 5
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The documents whose language is clear, with all their columns; a missing ``lang`` is filled in."""
+    """The documents whose language is clear, with all their columns; a missing ``lang`` is filled in.
+
+    Null texts and texts without a letter go. If no document is labelled, nothing
+    can be learned, and all texts with a letter stay as they are. Repeated rows
+    stay; an empty table gives an empty result.
+    """
     shared = _shared_network(docs)
     text, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if shared.value is None:
+                yield batch.filter(pa.array([has_letter(t.decode()) for t in texts_utf8(batch.column(text))], pa.bool_()))
+                continue
             named, scores = predict(shared.value, texts_utf8(batch.column(text)))
             clear = [name != UNKNOWN and score >= least_score for name, score in zip(named, scores)]
             filled = pc.coalesce(batch.column(lang), pa.array(named, pa.string()))

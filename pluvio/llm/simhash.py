@@ -148,3 +148,19 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return marked.join(classes, "simhash").select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
+
+    Of rows that repeat both doc_id and text one stays. Documents without a
+    doc_id stay. An empty table gives an empty result.
+    """
+    others = near_duplicates(docs, words).where("doc_id != component_id").select("doc_id").distinct()
+    left = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    # Few rows repeat, so only those are compared as a whole.
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    again = left.where("doc_id IS NOT NULL").groupBy(key.alias("repeated_key")).count().where("count > 1").select("repeated_key")
+    single = left.join(again, key == again["repeated_key"], "left_anti")
+    several = left.join(again, key == again["repeated_key"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(several)
