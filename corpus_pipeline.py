@@ -14,32 +14,54 @@ from pluvio.llm import language, line_dedup, packing, repetition, simhash
 from pluvio.session import new_work_dir
 from pluvio.sources.tables import table_path
 
+# A text with this share of its words in passages of earlier documents is a copy.
+MOSTLY_REPEATED = 0.8
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop very short texts and texts that repeat themselves."""
+    """Drop very short texts and texts that repeat themselves.
+
+    Null and empty texts go. Repeated rows are judged alike and stay. An empty table stays empty.
+    """
     return repetition.keep_unrepetitive(docs)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a clear language, and fill in missing languages."""
+    """Drop texts without a clear language, and fill in missing languages.
+
+    Null texts and texts without a letter go. Without any labelled document all
+    others stay. Repeated rows stay, and so does an empty table.
+    """
     return language.keep_identified(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete passages that an earlier document has, and documents of which no word is left."""
-    kept = line_dedup.dedup_lines(docs, keep=[c for c in docs.columns if c not in ("doc_id", "text")])
-    left = kept.where((F.col("removed_lines") == 0) | F.col("text").rlike("[^ \\t\\n\\x0B\\f\\r]"))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Delete passages that an earlier document has, and documents that consisted mostly of them.
+
+    What is left of a near copy no longer resembles the whole text, so it has to
+    go here. Documents that lose nothing stay as they are, null texts among them.
+    Repeated rows are one document and lose the same passages. An empty table stays empty.
+    """
+    cut = line_dedup.dedup_lines(docs, keep=[c for c in docs.columns if c not in ("doc_id", "text")])
+    words_left = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    own = words_left * MOSTLY_REPEATED > F.col("removed_words") * (1 - MOSTLY_REPEATED)
+    kept = cut.where((F.col("removed_lines") == 0) | own)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest doc_id."""
-    others = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest doc_id.
+
+    All texts without words are one group. Of repeated rows one stays. An empty table stays empty.
+    """
+    return simhash.keep_one_of_each(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents in training sequences."""
+    """Place the documents in training sequences.
+
+    A null or empty text takes the place of its separator. Repeated rows are packed each. An empty table gives an empty result.
+    """
     return packing.pack_documents(docs)
 
 
