@@ -42,6 +42,8 @@ def _with_variant(pages: DataFrame) -> DataFrame:
     ``v`` is a column of its own so later expressions reuse it; Spark does not
     collapse a projection into one that would repeat an expensive expression.
     """
+    # A repeated key is valid JSON, and its last value counts. Spark reads this setting when the query runs.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = pages.withColumn("v", _body_variant(F.col("body")))
     return parsed.withColumn(
         "is_object", F.coalesce(F.col("body").rlike(r"^\s*\{") & F.col("v").isNotNull(), F.lit(False))
@@ -125,9 +127,9 @@ def page_requests(pages: DataFrame) -> DataFrame:
     """The page requests the client makes for every archived run.
 
     Columns: run_id, page_offset, attempts_used, answered, records,
-    count_in_force, plus ``declared_count``, ``failed_http``,
-    ``failed_json``, ``request_id`` (of the answering attempt) and ``k``
-    (the request's index) for the ingest and the audit.
+    count_in_force, plus ``declared_count``, ``attempts_archived`` (of the
+    three that count), ``failed_http``, ``failed_json`` and ``k`` (the request's
+    index) for the ingest and the audit.
 
     Works on page metadata only (a few numbers per archived attempt). The
     first offset with nothing archived is an empty page that ends the run;
@@ -155,7 +157,7 @@ def requests_from_metadata(meta: DataFrame, block: int = PAGES_PER_BLOCK) -> Dat
     answer = F.min(
         F.when(
             tried & (F.col("http_status") == 200),
-            F.struct("attempt", "request_id", "is_object", "declared_count", "n_records"),
+            F.struct("attempt", "is_object", "declared_count", "n_records"),
         )
     )
     per_offset = meta.groupBy("run_id", "page_offset").agg(
@@ -179,12 +181,12 @@ def requests_from_metadata(meta: DataFrame, block: int = PAGES_PER_BLOCK) -> Dat
         "start",
         "lim",
         answered.alias("answered"),
-        F.col("ans.request_id").alias("request_id"),
         F.when(answered, F.col("ans.attempt"))
         .when(archived, F.lit(MAX_ATTEMPTS))
         .otherwise(F.lit(0))
         .cast("int")
         .alias("attempts_used"),
+        F.col("tried").alias("attempts_archived"),
         (archived & ~answered).alias("failed_http"),
         (answered & ~F.col("ans.is_object")).alias("failed_json"),
         F.when(obj, F.col("ans.declared_count")).alias("declared_count"),
@@ -236,9 +238,9 @@ def requests_from_metadata(meta: DataFrame, block: int = PAGES_PER_BLOCK) -> Dat
         "records",
         "count_in_force",
         "declared_count",
+        "attempts_archived",
         "failed_http",
         "failed_json",
-        "request_id",
         "k",
     ]
     made = steps.where(
@@ -254,9 +256,9 @@ def requests_from_metadata(meta: DataFrame, block: int = PAGES_PER_BLOCK) -> Dat
         F.lit(0).cast("long").alias("records"),
         "count_in_force",
         F.lit(None).cast("long").alias("declared_count"),
+        F.lit(0).cast("long").alias("attempts_archived"),
         F.lit(False).alias("failed_http"),
         F.lit(False).alias("failed_json"),
-        F.lit(None).cast("long").alias("request_id"),
         (F.col("k") + 1).alias("k"),
     )
     return made.unionByName(unanswered_next)
@@ -315,12 +317,12 @@ def successful_runs(requests: DataFrame) -> DataFrame:
 
 
 def kept_pages(requests: DataFrame) -> DataFrame:
-    """Answered requests with records, of runs that did not fail: (run_id, request_id, records)."""
+    """Answered requests with records, of runs that did not fail: (run_id, page_offset, attempt, records)."""
     ok_runs = successful_runs(requests)
     return (
         requests.where(F.col("answered") & (F.col("records") > 0))
         .join(ok_runs, "run_id", "left_semi")
-        .select("run_id", "request_id", "records")
+        .select("run_id", "page_offset", F.col("attempts_used").alias("attempt"), "records")
     )
 
 
@@ -329,13 +331,14 @@ def ingest_records(pages: DataFrame, requests: DataFrame | None = None) -> DataF
 
     Output: run_id, page_offset and the five raw record fields (text date and
     attributes), repeats kept. The kept requests are one row per page, so
-    selecting their records is a semi join keyed by request id, which Spark
-    broadcasts once it has measured the small side.
+    selecting their records is a semi join keyed by run, offset and attempt,
+    which Spark broadcasts once it has measured the small side.
     """
     req = requests if requests is not None else page_requests(pages)
-    keep = kept_pages(req).select("request_id")
+    key = ["run_id", "page_offset", "attempt"]
+    keep = kept_pages(req).select(*key)
     # Pages are chosen first, so that the records of rejected ones are never parsed.
-    return flatten_pages(pages.join(keep, "request_id", "left_semi")).select("run_id", "page_offset", *RECORD_FIELDS)
+    return flatten_pages(pages.join(keep, key, "left_semi")).select("run_id", "page_offset", *RECORD_FIELDS)
 
 
 def normalize_records(raw: DataFrame, batch_ms: int | Column | None = None) -> DataFrame:

@@ -16,7 +16,9 @@ re-run a task, and every evaluation of the source fetches again.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
+import re
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -46,8 +48,9 @@ class ApiConfig:
     max_tasks: int = 8
 
     def __post_init__(self):
-        if not (self.token and self.token.split()):
-            raise ValueError("an API token is required")
+        # The token becomes the value of an HTTP header, which can be neither empty nor hold white space.
+        if not re.fullmatch(r"\S+", self.token):
+            raise ValueError("the API token must be one word")
 
 
 def http_fetch(url: str, params: dict, headers: dict, timeout: float) -> tuple[int, str | None]:
@@ -86,6 +89,12 @@ def _attempts(cfg: ApiConfig, fetch: Fetch, offset: int) -> Iterator[tuple[int,
             return
 
 
+def request_id(run_id: int, offset: int, attempt: int) -> int:
+    """An id for one attempt that stays the same when a task runs again."""
+    digest = hashlib.blake2b(f"{run_id}:{offset}:{attempt}".encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
+
+
 def _declared_count(body: str | None) -> int | None:
     """The number of rows that a page declares for the whole run, if it is a number or the text of one."""
     try:
@@ -135,9 +144,8 @@ class _PageReader(DataSourceReader):
             while wanted:
                 body = None
                 for attempt, status, body, at in _attempts(cfg, self.fetch, offset):
-                    request_id = run_id * 10_000_000 + offset * 10 + attempt
                     yield (
-                        request_id, run_id, cfg.dataset_id, cfg.start_date, cfg.end_date,
+                        request_id(run_id, offset, attempt), run_id, cfg.dataset_id, cfg.start_date, cfg.end_date,
                         offset, cfg.limit, attempt, status, at, body,
                     )
                 # Rows may have been added since the probe: the last page then declares more than was planned.

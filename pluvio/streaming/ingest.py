@@ -5,15 +5,18 @@
   remembered in a small marker file, and the partition is committed by a
   folder rename, so a replayed epoch neither repeats nor loses rows.
 * ``start_page_ingest`` lands archived page responses as they arrive and
-  appends every fetch run once all of its attempts are in: runs are fetched
-  one after another, so a run is complete once a later run has started, or
-  when the stream is finalised. Each run keeps one stamp (a ledger file per
-  run) and is committed by a partition rename, so restarts never append a
-  run twice.
+  appends every fetch run once it is closed: its pages so far meet a stop rule
+  of the paging, or one of them has failed three times. Runs may be fetched side
+  by side. A run of which nothing has arrived for a day is closed as it is, and
+  so are all others when the stream is finalised. A ledger records each closed
+  run with its stamp, if it has records; closed runs are never parsed again.
+  Each run is committed by a partition rename, so restarts never append one twice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pluvio.schemas import API_PAGES, OBSERVATION_COLUMNS, RAW_RECORDS, STAMP
 from pluvio.sources import storage
 from pluvio.session import shared_dir
-from pluvio.sources.pages import ingest_records, kept_pages, normalize_records, parse_pages, requests_from_metadata
+from pluvio.sources.pages import MAX_ATTEMPTS, ingest_records, normalize_records, parse_pages, requests_from_metadata
+from pluvio.sources.tables import read_observations
 from pluvio.streaming.sinks import EpochLog, commit_partitions, partition_stamps, stream_key
 
 
@@ -81,59 +85,79 @@ def read_landed_records(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table)
 
 
-def _run_ledger(table: str) -> str:
+LEDGER = "run_id bigint, ingestion_timestamp_ms bigint"
+STALLED_AFTER = dt.timedelta(days=1)
+
+
+def _ledger_root(table: str) -> str:
     return f"{table.rstrip('/')}/_runs"
 
 
-def _stamp_for_run(spark: SparkSession, table: str, run_id: int) -> int:
-    marker = f"{_run_ledger(table)}/run={run_id}"
-    found = storage.read_text(spark, marker)
-    if found:
-        return int(found)
-    storage.write_text(spark, marker, str(_next_stamp(spark, table)))
-    return int(storage.read_text(spark, marker))
+def closed_runs(spark: SparkSession, table: str) -> DataFrame:
+    """run_id and stamp of every closed run; the stamp is null for runs that failed or had no records."""
+    root = _ledger_root(table)
+    if not storage.list_names(spark, root):
+        return spark.createDataFrame([], LEDGER)
+    return spark.read.schema(LEDGER).json(root)
 
 
-def append_completed_runs(spark: SparkSession, archive: DataFrame, table: str, final: bool = False) -> list[int]:
-    """Append every complete, not yet appended run of the landed archive.
+def run_outcomes(requests: DataFrame) -> DataFrame:
+    """run_id, closed (no later attempt can change what the run requests) and with_records (it brings rows and has not failed)."""
+    waits = (F.col("attempts_archived") == 0) | (F.col("failed_http") & (F.col("attempts_archived") < MAX_ATTEMPTS))
+    failed = F.col("failed_http") | F.col("failed_json")
+    return requests.groupBy("run_id").agg(
+        (~F.bool_or(waits)).alias("closed"), ((F.sum("records") > 0) & ~F.bool_or(failed)).alias("with_records")
+    )
 
-    A run is complete when a later run (by first arrival) has started, or
-    when ``final``. Each run gets one stamp, remembered in its ledger file
-    before anything is written, and lands as one partition; runs whose
-    partition exists already are skipped. Returns the run ids appended now.
+
+def _append_runs(spark: SparkSession, archive: DataFrame, table: str, entries: list[tuple[int, int]], requests: DataFrame | None = None) -> None:
+    """Append the runs of one ledger file, each under its stamp; partitions that exist are left alone."""
+    stamps = spark.createDataFrame(entries, "run_id bigint, stamp bigint")
+    pages = archive.join(stamps.select("run_id"), "run_id", "left_semi")
+    rows = ingest_records(pages, requests).join(stamps, "run_id")
+    commit_partitions(spark, normalize_records(rows, F.col("stamp")).select(*OBSERVATION_COLUMNS), table, STAMP)
+
+
+def append_closed_runs(
+    spark: SparkSession, archive: DataFrame, table: str, final: bool = False, stalled_after: dt.timedelta = STALLED_AFTER
+) -> list[int]:
+    """Append every run of the landed archive that has closed since the last call; all open ones too if ``final``.
+
+    The ledger entry of a call is written before its rows. If a call was cut
+    short in between, the next one appends the missing runs first, under the
+    same stamps. Returns the run ids appended now.
     """
-    firsts = archive.groupBy("run_id").agg(F.min("fetched_at").alias("first_at"))
-    order = [(r["run_id"], r["first_at"]) for r in firsts.orderBy("first_at", "run_id").collect()]
-    complete = [run for run, _ in (order if final else order[:-1])]
-    done = set()
-    ledger = storage.numbered_dirs(spark, _run_ledger(table), "run", files=True)
-    committed = set(partition_stamps(spark, table, STAMP))
-    for run_id, _, _ in ledger:
-        stamp = storage.read_text(spark, f"{_run_ledger(table)}/run={run_id}")
-        if stamp is not None and int(stamp) in committed:
-            done.add(run_id)
-    todo = [r for r in complete if r not in done]
-    if not todo:
-        return []
-    pages = archive.where(F.col("run_id").isin(todo))
-    # The request plan of the runs to append is small; checkpointed, it is
-    # computed once for the run list and the write.
     shared_dir(spark)
-    requests = requests_from_metadata(parse_pages(pages)).checkpoint()
-    with_rows = [r["run_id"] for r in kept_pages(requests).select("run_id").distinct().collect()]
-    if not with_rows:
+    root = _ledger_root(table)
+    files = storage.numbered_dirs(spark, root, "call", files=True)
+    if files:
+        last = spark.read.schema(LEDGER).json(f"{root}/{files[-1][1]}").where(F.col(STAMP).isNotNull()).collect()
+        missing = [tuple(r) for r in last if not storage.exists(spark, f"{table.rstrip('/')}/{STAMP}={r[STAMP]}")]
+        if missing:
+            _append_runs(spark, archive, table, missing)
+    waiting = archive.join(closed_runs(spark, table).select("run_id"), "run_id", "left_anti")
+    # The request plan is small; checkpointed, it is computed once for the outcomes and the write.
+    requests = requests_from_metadata(parse_pages(waiting)).checkpoint()
+    newest = archive.agg(F.max("fetched_at")).first()[0]
+    seen = waiting.groupBy("run_id").agg(F.max("fetched_at").alias("seen_at"))
+    ends = F.lit(True) if final else F.col("closed") | (F.col("seen_at") < F.lit(newest) - F.lit(stalled_after))
+    # One row for each run that closes now.
+    closing = run_outcomes(requests).join(seen, "run_id").where(ends).select("run_id", "with_records").orderBy("run_id").collect()
+    if not closing:
         return []
-    stamps = {run: _stamp_for_run(spark, table, run) for run in sorted(with_rows)}
-    mapping = spark.createDataFrame(list(stamps.items()), "run_id bigint, stamp bigint")
-    recs = ingest_records(pages, requests)
-    rows = normalize_records(recs.join(F.broadcast(mapping), "run_id"), F.col("stamp")).select(*OBSERVATION_COLUMNS)
-    commit_partitions(spark, rows, table, STAMP)
-    return sorted(with_rows)
+    first = _next_stamp(spark, table)
+    entries = {r.run_id: first + i if r.with_records else None for i, r in enumerate(closing)}
+    text = "".join(json.dumps({"run_id": run, STAMP: stamp}) + "\n" for run, stamp in entries.items())
+    storage.write_text(spark, f"{root}/call={files[-1][0] + 1 if files else 0}", text)
+    appended = [(run, stamp) for run, stamp in entries.items() if stamp is not None]
+    if appended:
+        _append_runs(spark, waiting, table, appended, requests)
+    return [run for run, _ in appended]
 
 
 def landed_pages(spark: SparkSession, landing: str) -> DataFrame:
     """Every response landed so far, once, also if a stream with a new checkpoint landed it again."""
-    return EpochLog(landing).read(spark, API_PAGES, all_streams=True).drop("epoch").dropDuplicates(["request_id"])
+    return EpochLog(landing).read(spark, API_PAGES, all_streams=True).drop("epoch").dropDuplicates(["run_id", "page_offset", "attempt"])
 
 
 def start_page_ingest(
@@ -145,7 +169,7 @@ def start_page_ingest(
     files_per_batch: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Land archived page responses as a stream and append each completed run once."""
+    """Land archived page responses as a stream and append each closed run once."""
     reader = spark.readStream.schema(API_PAGES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -154,7 +178,7 @@ def start_page_ingest(
 
     def land(batch: DataFrame, epoch_id: int) -> None:
         log.write(batch, epoch_id)
-        append_completed_runs(batch.sparkSession, landed_pages(batch.sparkSession, landing), table)
+        append_closed_runs(batch.sparkSession, landed_pages(batch.sparkSession, landing), table)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -162,18 +186,11 @@ def start_page_ingest(
 
 
 def finish_page_ingest(spark: SparkSession, landing: str, table: str) -> list[int]:
-    """After the source is exhausted, append the runs still waiting for a successor."""
-    return append_completed_runs(spark, landed_pages(spark, landing), table, final=True)
+    """After the source is exhausted, append the runs that are still open."""
+    return append_closed_runs(spark, landed_pages(spark, landing), table, final=True)
 
 
 def read_ingested_runs(spark: SparkSession, table: str) -> DataFrame:
     """The appended observations with the run each stamp belongs to."""
-    ledger = [
-        (run_id, int(storage.read_text(spark, f"{_run_ledger(table)}/run={run_id}")))
-        for run_id, _, _ in storage.numbered_dirs(spark, _run_ledger(table), "run", files=True)
-    ]
-    mapping = spark.createDataFrame(ledger, f"run_id bigint, {STAMP} bigint")
-    obs = spark.read.schema(", ".join([
-        "station string", "datatype string", "date bigint", "attributes array<string>", "value bigint", f"{STAMP} bigint"
-    ])).parquet(table)
-    return obs.join(F.broadcast(mapping), STAMP).select("run_id", *OBSERVATION_COLUMNS)
+    stamps = closed_runs(spark, table).where(F.col(STAMP).isNotNull())
+    return read_observations(spark, table).join(stamps, STAMP).select("run_id", *OBSERVATION_COLUMNS)

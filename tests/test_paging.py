@@ -142,3 +142,9 @@ def test_paging_cases_across_blocks(spark, case):
     meta = P.parse_pages(spark.createDataFrame(archive, API_PAGES))
     plan = P.requests_from_metadata(meta, block=1).orderBy("page_offset").collect()
     assert [r["page_offset"] for r in plan] == offsets
+
+
+def test_a_body_with_a_repeated_key_is_read(spark):
+    body = '{"metadata": {"resultset": {"count": 1}}, "extra": 1, "extra": 2, "results": [{"station": "A", "value": 1, "value": 2}]}'
+    pages = spark.createDataFrame([_page(1, 1, body)], API_PAGES)
+    assert [(r.station, r.value) for r in P.ingest_records(pages).collect()] == [("A", 2)]

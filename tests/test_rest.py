@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 
 from helpers import rows
 from pluvio.sources import pages as P
-from pluvio.sources.rest import ApiConfig, land_api_pages, plan_offsets, read_api_pages
+from pluvio.sources.rest import ApiConfig, land_api_pages, plan_offsets, read_api_pages, read_runs, request_id
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -69,3 +69,23 @@ def test_pages_added_during_the_run_are_fetched(spark):
     assert plan_offsets(CFG, growing_fetch) == [1, 3]
     pages = read_api_pages(spark, CFG, 9, growing_fetch)
     assert sorted(r.value for r in P.ingest_records(pages).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_attempts_of_all_runs_have_their_own_ids():
+    ids = {request_id(run, offset, attempt) for run in (1, 2) for offset in range(1, 20_000_000, 100_001) for attempt in (1, 2, 3)}
+    assert len(ids) == 2 * 200 * 3
+
+
+def far_fetch(url, params, headers, timeout):
+    """Run 1 answers pages beyond offset 1,000,000; run 2 answers its first page and then fails."""
+    if "run-2" in url and params["offset"] > 1:
+        return 503, None
+    count = 1_000_004 if "run-1" in url else 4
+    record = {"station": url[-1], "datatype": "QPCP", "date": "2010-01-01T00:15:00", "attributes": "", "value": params["offset"]}
+    return 200, json.dumps({"metadata": {"resultset": {"count": count}}, "results": [record]})
+
+
+def test_records_of_a_failed_run_stay_out_beside_far_offsets(spark):
+    first, second = (ApiConfig(f"http://api.invalid/run-{i}", "t0k", "PRECIP_15", "2010-01-01", "2010-01-02", offset=o, limit=2) for i, o in ((1, 1_000_001), (2, 1)))
+    records = P.ingest_records(read_runs(spark, {0: first, 1: second}, far_fetch)).collect()
+    assert sorted((r.station, r.value) for r in records) == [("1", 1_000_001), ("1", 1_000_003)]

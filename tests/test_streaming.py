@@ -1,9 +1,14 @@
+import datetime as dt
+import json
 import os
 import uuid
 
+import pytest
+
 from helpers import rows
-from pluvio.schemas import OBSERVATIONS, RAW_RECORDS
+from pluvio.schemas import API_PAGES, OBSERVATIONS, RAW_RECORDS
 from pluvio.session import shared_dir
+from pluvio.sources.pages import parse_pages
 from pluvio.streaming import ingest as stream_ingest
 from pluvio.streaming import observations as stream_obs
 from pluvio.streaming.sinks import EpochLog
@@ -128,3 +133,44 @@ def test_raw_normalize_one_stamp_per_micro_batch(spark):
     assert landed.count() == 3
     stamps = sorted(r[0] for r in landed.groupBy("ingestion_timestamp_ms").count().select("count").collect())
     assert stamps == [1, 2]
+
+
+def _response(run_id, offset, minute, count=4, status=200, attempt=1):
+    """A made-up archived response with two records, of a run whose pages hold two records each."""
+    record = {"station": f"R{run_id}", "datatype": "QPCP", "date": "2010-01-01T00:15:00", "attributes": "", "value": offset}
+    body = json.dumps({"metadata": {"resultset": {"count": count}}, "results": [record, record]}) if status == 200 else None
+    at = dt.datetime(2026, 1, 1, 0, minute)
+    return (None, run_id, "PRECIP_15", "2010-01-01", "2010-01-02", offset, 2, attempt, status, at, body)
+
+
+def test_runs_fetched_side_by_side_are_each_appended_once(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "observations")
+    arrivals = [
+        [_response(1, 1, 0), _response(2, 1, 1), _response(3, 1, 1, status=500)],
+        [_response(2, 3, 2), _response(3, 1, 3, status=500, attempt=2)],
+        [_response(1, 3, 4), _response(3, 1, 5, status=500, attempt=3), _response(4, 1, 6, count=9)],
+    ]
+    archive, appended = spark.createDataFrame([], API_PAGES), []
+    for new in arrivals:
+        archive = archive.unionByName(spark.createDataFrame(new, API_PAGES)).checkpoint()
+        appended.append(stream_ingest.append_closed_runs(spark, archive, table))
+    assert appended == [[], [2], [1]]
+    parsed = []
+    monkeypatch.setattr(stream_ingest, "parse_pages", lambda pages: parsed.append({r.run_id for r in pages.collect()}) or parse_pages(pages))
+    assert stream_ingest.append_closed_runs(spark, archive, table, final=True) == [4]
+    # Run 3 failed three times, and the others were appended before.
+    assert parsed == [{4}]
+    got = stream_ingest.read_ingested_runs(spark, table).groupBy("run_id").count().collect()
+    assert {r.run_id: r["count"] for r in got} == {1: 4, 2: 4, 4: 2}
+
+
+def test_an_append_that_was_cut_short_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "observations")
+    archive = spark.createDataFrame([_response(1, 1, 0, count=2)], API_PAGES)
+    with monkeypatch.context() as patch:
+        patch.setattr(stream_ingest, "commit_partitions", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stream_ingest.append_closed_runs(spark, archive, table)
+    for _ in range(2):
+        stream_ingest.append_closed_runs(spark, archive, table)
+        assert stream_ingest.read_ingested_runs(spark, table).count() == 2
