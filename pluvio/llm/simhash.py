@@ -156,11 +156,12 @@ def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     Of rows that repeat both doc_id and text one stays. Documents without a
     doc_id stay. An empty table gives an empty result.
     """
-    others = near_duplicates(docs, words).where("doc_id != component_id").select("doc_id").distinct()
-    left = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    # Few rows repeat, so only those are compared as a whole.
+    # Few rows repeat, if any, so only those are compared as a whole.
     key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
-    again = left.where("doc_id IS NOT NULL").groupBy(key.alias("repeated_key")).count().where("count > 1").select("repeated_key")
-    single = left.join(again, key == again["repeated_key"], "left_anti")
-    several = left.join(again, key == again["repeated_key"], "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.unionByName(several)
+    again = docs.where("doc_id IS NOT NULL").groupBy(key.alias("repeated_key")).count().where("count > 1").select("repeated_key")
+    if not again.isEmpty():
+        same = key == again["repeated_key"]
+        several = docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])
+        docs = docs.join(again, same, "left_anti").unionByName(several)
+    others = near_duplicates(docs, words).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)

@@ -17,7 +17,7 @@ from itertools import batched
 import numpy as np
 
 # Chunks whose ids a worker keeps; beyond that it starts afresh.
-KEPT_CHUNKS = 1_000_000
+KEPT_CHUNKS = 400_000
 # Texts cut into chunks at a time, so that a task never holds the words of a whole batch.
 TEXTS_AT_ONCE = 200
 PIECES_AT_ONCE = 2_000
