@@ -164,7 +164,12 @@ def _mismatch(tolerance: float) -> Column:
 
 
 def align_stats(obs: DataFrame, stats: DataFrame, null_safe: bool = True) -> DataFrame:
-    """Pair a full recompute with the stored statistics, station by station.
+    """Pair a full recompute with the stored statistics, station by station (see ``pair_stats``)."""
+    return pair_stats(station_missing_stats(obs), stats, null_safe)
+
+
+def pair_stats(recomputed: DataFrame, stats: DataFrame, null_safe: bool = True) -> DataFrame:
+    """Pair recomputed statistics with the stored ones.
 
     A full outer join on station (NULL matching NULL unless ``null_safe`` is
     False); every stored row pairs on its own, unpaired rows on either side
@@ -172,7 +177,7 @@ def align_stats(obs: DataFrame, stats: DataFrame, null_safe: bool = True) -> Dat
     exists. Both inputs are one row per station (or close), so the join is a
     sort-merge join on the station key.
     """
-    r = station_missing_stats(obs).select(
+    r = recomputed.select(
         F.col("station").alias("r_station"),
         F.col("total_observations").alias("recompute_total"),
         F.col("missing_observations").alias("recompute_missing"),
@@ -210,7 +215,12 @@ def stats_alignment(obs: DataFrame, stats: DataFrame, tolerance: float = 1e-9) -
 
 def reconcile_stats_full(obs: DataFrame, stats: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Every mismatching pair, in no particular order (for repair at scale)."""
-    return align_stats(obs, stats).where(_mismatch(tolerance)).select(*RECONCILE_COLUMNS)
+    return mismatches(align_stats(obs, stats), tolerance)
+
+
+def mismatches(pairs: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The pairs whose sides differ."""
+    return pairs.where(_mismatch(tolerance)).select(*RECONCILE_COLUMNS)
 
 
 def repaired_stats(obs: DataFrame, stats: DataFrame, tolerance: float = 1e-9) -> DataFrame:
