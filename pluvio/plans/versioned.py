@@ -67,8 +67,11 @@ class VersionedTable:
         (writer.partitionBy(self.partition) if self.partition else writer).parquet(f"{self.root}/{folder}")
         return folder
 
-    def publish(self, staged: str, committed_at: dt.datetime | None = None) -> int:
-        """Put the partitions of a staged folder in place of those that the table had, as a new version."""
+    def publish(self, staged: str, committed_at: dt.datetime | None = None, replaced: list[int | None] | None = None) -> int:
+        """Put the partitions of a staged folder in place of those that the table had, as a new version.
+
+        Partitions named in ``replaced`` leave the table if the staged folder has no rows for them.
+        """
         if self.partition:
             new = {name: f"{staged}/{name}" for name in storage.glob_names(self.spark, f"{self.root}/{staged}/{self.partition}=*")}
         else:
@@ -76,15 +79,24 @@ class VersionedTable:
         for name, folder in new.items():
             change, part = "SET", ""
             if self.partition:
-                value = name.split("=", 1)[1]
                 change = "SET" if name in self.folders else "ADD"
-                part = f"PARTITION (`{self.partition}` = {'null' if value == NULL_PARTITION else value})"
+                part = self._partition_clause(name)
             order = (part, change) if change == "SET" else (change, part)
             self.spark.sql(f"ALTER TABLE {self.name} {' '.join(order)} LOCATION '{self.root}/{folder}'")
-        self.folders |= new
+            self.folders[name] = folder
+        for value in replaced or []:
+            name = f"{self.partition}={NULL_PARTITION if value is None else value}"
+            if name in self.folders and name not in new:
+                # The table is external, so its catalog entry goes and the files stay for older versions.
+                self.spark.sql(f"ALTER TABLE {self.name} DROP {self._partition_clause(name)}")
+                del self.folders[name]
         self._record(committed_at or dt.datetime.now(dt.timezone.utc))
         return self.version
 
+    def _partition_clause(self, name: str) -> str:
+        value = name.split("=", 1)[1]
+        return f"PARTITION (`{self.partition}` = {'null' if value == NULL_PARTITION else value})"
+
     def _record(self, committed_at: dt.datetime) -> None:
         self.version += 1
         line = {"version": self.version, "committed_at": int(committed_at.timestamp() * 1e6), "published": True}

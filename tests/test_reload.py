@@ -1,4 +1,5 @@
 import datetime as dt
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import data_dir, rows
 from pluvio.operators.quality import station_missing_stats
-from pluvio.plans import refresh, reload
+from pluvio.plans import refresh, reload, repair
 from pluvio.schemas import API_PAGES
 from pluvio.sources.tables import read_table
 from reference_paging import replay
@@ -89,3 +90,62 @@ def test_only_complete_runs_of_the_dataset_replace(spark, tmp_path):
 def test_nothing_to_load(spark, tmp_path):
     pages = spark.createDataFrame([_page(1, 1, "{}")], API_PAGES)
     assert reload.reload_archive(spark, pages, str(tmp_path / "obs")).count() == 0
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    name = f"pluvio_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path}/{name}'")
+    return name
+
+
+def _overlapping(spark):
+    start = F.when(F.col("run_id") % 4 == 1, "2010-01-01").otherwise(F.col("start_date"))
+    return read_table(spark, data_dir("sf0.01"), "api_pages").withColumn("start_date", start)
+
+
+# The runs with long ranges come last, then first, so that stored rows replace later arrivals.
+@pytest.mark.parametrize("second", ["run_id % 4 = 1", "run_id % 4 <> 1"])
+def test_two_loads_equal_one_load_of_both_archives(spark, database, tmp_path, second):
+    archive = _overlapping(spark)
+    once = rows(reload.reload_archive(spark, archive, str(tmp_path / "obs")).select(*COLUMNS).collect())
+    table = reload.ReloadedTable(spark, database)
+    assert table.load(archive.where(f"NOT ({second})")) == 0
+    refresh.initialise(spark, str(tmp_path))
+    refresh.refresh(spark, str(tmp_path), table.read())
+    rewritten = table.load(archive.where(second))
+    assert rewritten > 0 or "<>" in second
+    assert rows(table.read().select(*COLUMNS).collect()) == once
+
+    # Runs that are loaded already change nothing.
+    assert table.load(archive) == 0 and table.observations.version == 2
+    repaired = repair.repair_stations(spark, str(tmp_path), table.read())
+    assert rows(repaired.collect()) == rows(station_missing_stats(table.read()).collect())
+
+
+def test_a_batch_without_remaining_rows_leaves_the_table(spark, database):
+    table = reload.ReloadedTable(spark, database)
+    pages = [Row(**{**_page(run, 1, _body(2, 2), run_id=run).asDict()}) for run in (1, 2, 3)]
+    for number, page in enumerate(pages):
+        assert table.load(spark.createDataFrame([page], API_PAGES)) == min(number, 1)
+        assert [r.run_id for r in table.read().collect()] == [number + 1] * 2
+        assert len(table.observations.folders) == 1
+    assert table.observations.read_version(1).count() == 2
+    assert table.load(spark.createDataFrame([_page(9, 1, "{}")], API_PAGES)) == 0
+
+
+def test_a_load_that_failed_half_way_is_finished_by_loading_again(spark, database, monkeypatch):
+    table = reload.ReloadedTable(spark, database)
+    pages = [spark.createDataFrame([_page(run, 1, _body(2, 2), run_id=run)], API_PAGES) for run in (1, 2)]
+    table.load(pages[0])
+
+    def stops(*_):
+        raise ConnectionError("made-up outage")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(table.runs, "publish", stops)
+        with pytest.raises(ConnectionError):
+            table.load(pages[1])
+    table.load(pages[1])
+    assert [r.run_id for r in table.read().collect()] == [2, 2]
+    assert len(table.observations.folders) == 1
