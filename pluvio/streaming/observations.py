@@ -28,10 +28,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pluvio.functions.columns import MISSING_SENTINEL, MS_PER_HOUR, floor_to, is_missing, ratio
 from pluvio.schemas import OBSERVATIONS, STAMP
 from pluvio.sources import storage
-from pluvio.streaming.sinks import EpochLog
+from pluvio.streaming.sinks import EpochLog, newest_values, summed_values
 
 STATS_LOG_SCHEMA = "station string, total_observations bigint, missing_observations bigint"
 WINDOW_LOG_SCHEMA = "station string, window_start timestamp, total bigint, missing bigint"
+ARRIVAL_LOG_SCHEMA = "station string, datatype string, date bigint, first_stamp bigint"
+
+NEWEST_STATS = newest_values(["station"], ["total_observations", "missing_observations"])
+WINDOW_SUMS = summed_values(["station", "window_start"], ["total", "missing"])
+NEWEST_ARRIVALS = newest_values(["station", "datatype", "date"], ["first_stamp"])
 
 
 def read_observation_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -79,15 +84,13 @@ def start_station_stats(
         F.count(F.lit(1)).alias("total_observations"),
         F.count_if(is_missing("value", sentinel)).alias("missing_observations"),
     )
-    log = EpochLog(output, checkpoint)
+    log = EpochLog(output, checkpoint, NEWEST_STATS)
     return _start(counts, checkpoint, "update", lambda df, epoch: log.write(df, epoch), available_now, state_partitions)
 
 
 def read_station_stats(spark: SparkSession, output: str) -> DataFrame:
     """The current per-station profile from the stream's upsert log."""
-    latest = EpochLog(output).latest(
-        spark, STATS_LOG_SCHEMA, ["station"], ["total_observations", "missing_observations"]
-    )
+    latest = EpochLog(output, fold=NEWEST_STATS).folded(spark, STATS_LOG_SCHEMA)
     return latest.withColumn("missing_pct", ratio("missing_observations", "total_observations"))
 
 
@@ -140,7 +143,7 @@ def start_windowed_missing(
     epoch to a marker file; the final counts are the sums over the log.
     """
     stream = read_observation_stream(spark, source, files_per_batch)
-    counts = EpochLog(f"{output}/counts", checkpoint)
+    counts = EpochLog(f"{output}/counts", checkpoint, WINDOW_SUMS)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
@@ -174,10 +177,7 @@ def start_windowed_missing(
 
 
 def read_windowed_missing(spark: SparkSession, output: str) -> DataFrame:
-    logged = EpochLog(f"{output}/counts").read(spark, WINDOW_LOG_SCHEMA)
-    return logged.groupBy("station", "window_start").agg(
-        F.sum("total").cast("long").alias("total"), F.sum("missing").cast("long").alias("missing")
-    )
+    return EpochLog(f"{output}/counts", fold=WINDOW_SUMS).folded(spark, WINDOW_LOG_SCHEMA)
 
 
 def start_first_arrivals(
@@ -202,12 +202,10 @@ def start_first_arrivals(
         .groupBy("station", "datatype", "date")
         .agg(F.min(STAMP).alias("first_stamp"))
     )
-    log = EpochLog(output, checkpoint)
+    log = EpochLog(output, checkpoint, NEWEST_ARRIVALS)
     return _start(firsts, checkpoint, "update", lambda df, epoch: log.write(df, epoch), available_now, state_partitions)
 
 
 def read_first_arrivals(spark: SparkSession, output: str) -> DataFrame:
     """One row per key with the smallest stamp it arrived with."""
-    return EpochLog(output).latest(
-        spark, "station string, datatype string, date bigint, first_stamp bigint", ["station", "datatype", "date"], ["first_stamp"]
-    )
+    return EpochLog(output, fold=NEWEST_ARRIVALS).folded(spark, ARRIVAL_LOG_SCHEMA)

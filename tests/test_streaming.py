@@ -11,6 +11,7 @@ from pluvio.session import shared_dir
 from pluvio.sources.pages import parse_pages
 from pluvio.streaming import ingest as stream_ingest
 from pluvio.streaming import observations as stream_obs
+from pluvio.streaming import sinks
 from pluvio.streaming.sinks import EpochLog
 
 H = 3_600_000
@@ -121,6 +122,26 @@ def test_epoch_log_skips_a_replayed_epoch(spark):
     assert log.read(spark, "k string, n bigint").count() == 1
 
 
+@pytest.mark.parametrize("fold", [sinks.newest_values(["k"], ["v"]), sinks.summed_values(["k"], ["v"])])
+def test_folded_logs_keep_all_rows_and_stay_small(spark, monkeypatch, fold):
+    monkeypatch.setattr(sinks, "PARTS_PER_FOLD", 3)
+    log, plain = (EpochLog(_folder(spark, "log"), "stream", f) for f in (fold, None))
+    numbers = [n for n in range(31) if n not in (4, 12, 13, 14)]  # Epochs without data leave no folder.
+    for n in numbers:
+        batch = spark.createDataFrame([(n % 4, n), (9, 1)], "k bigint, v bigint").coalesce(1)
+        plain.write(batch, n)
+        if n == 21:
+            # Folding fails once, after the epoch itself was written.
+            with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+                broken.setattr(log, "_rows", lambda *_: (_ for _ in ()).throw(ConnectionError("made-up outage")))
+                log.write(batch, n)
+        assert log.write(batch, n) == (n != 21)
+    expected = rows(fold(plain.read(spark, "k bigint, v bigint")).drop("epoch").collect())
+    assert rows(log.folded(spark, "k bigint, v bigint").collect()) == expected
+    parts = log._parts(spark, log.folder(spark))
+    assert len(parts) <= 8 and max(p.level for p in parts) == 3
+
+
 def test_raw_normalize_one_stamp_per_micro_batch(spark):
     root = _folder(spark, "raw")
     source, ckpt, table = f"{root}/src", f"{root}/ckpt", f"{root}/obs"
