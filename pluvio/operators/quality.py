@@ -24,6 +24,7 @@ from pluvio.functions.columns import (
     utc_hour_start,
 )
 from pluvio.functions.text import canonical_station
+from pluvio.session import shared_dir
 
 
 def missing_profile(obs: DataFrame, keys: list[str | Column], sentinel: int = MISSING_SENTINEL) -> DataFrame:
@@ -340,25 +341,35 @@ ORDER BY rank LIMIT 20
 """
 
 
-def missing_pct_percentiles(obs: DataFrame, sentinel: int = MISSING_SENTINEL) -> DataFrame:
-    """Exact nearest-rank percentiles (p50, p90, p99) of the per-station ratio.
+def nearest_rank_percentiles(values: DataFrame, column: str, percents: list[int]) -> DataFrame:
+    """One row: ``n``, the number of non-NULL values, their exact percentiles as ``p<percent>``, and ``highest``.
 
-    ``percentile_disc(p)`` returns the smallest ratio whose cumulative share
-    of stations reaches ``p``, which is the nearest-rank definition. It is an
-    ordinary aggregate: tasks build partial (value, count) maps of the
-    per-station ratios and merge them, with no global sort of the stations.
+    For p, the smallest value that at least p percent of all values do not exceed.
+    Different values are spread over tasks by range and ranked there; one task
+    only adds up the sizes of these ranges, so none holds all values.
     """
+    shared_dir(values.sparkSession)
+    counts = values.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("copies"))
+    # Stored, so that the ranges are the same in both uses.
+    ranges = counts.repartitionByRange(column).withColumn("range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("range").agg(F.sum("copies").alias("size"))
+    sizes = sizes.select(
+        "range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"), F.sum("size").over(Window.partitionBy()).alias("n")
+    )
+    rank = F.col("before") + F.sum("copies").over(Window.partitionBy("range").orderBy(column))
+    ranked = ranges.join(sizes, "range").withColumn("rank", rank)
+    return ranked.agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("n"),
+        *[F.min(F.when(F.col("rank") * 100 >= F.col("n") * p, F.col(column))).alias(f"p{p}") for p in percents],
+        F.max(column).alias("highest"),
+    )
 
-    def disc(p: float) -> Column:
-        return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY missing_pct)")
 
-    return _station_ratios(obs, sentinel).agg(
-        F.count(F.lit(1)).alias("stations"),
-        disc(0.5).alias("p50"),
-        disc(0.9).alias("p90"),
-        disc(0.99).alias("p99"),
-        F.max("missing_pct").alias("max_pct"),
-    )
+def missing_pct_percentiles(obs: DataFrame, sentinel: int = MISSING_SENTINEL) -> DataFrame:
+    """Exact nearest-rank percentiles (p50, p90, p99) of the per-station ratio, and the highest one."""
+    found = nearest_rank_percentiles(_station_ratios(obs, sentinel), "missing_pct", [50, 90, 99])
+    return found.withColumnsRenamed({"n": "stations", "highest": "max_pct"})
 
 
 MISSING_PCT_PERCENTILES_SQL = """
