@@ -1,15 +1,12 @@
 """Approximate reports for dashboards over very large tables.
 
-Each uses a mergeable sketch, so tasks build partial sketches map-side and
-only the sketches are shuffled:
+Tasks build partial results that are small, and only these are shuffled:
 
 * distinct stations per batch: a theta sketch (exact up to its nominal
   entries, then a relative error of about ``1/sqrt(k)``);
 * value quantiles: Spark's ``percentile_approx`` (Greenwald-Khanna summaries,
   rank error ``1/accuracy``);
-* heavy stations: a Misra-Gries frequent-items summary per partition, merged
-  by summing and pruning (error at most ``N/(k+1)`` after any number of
-  merges).
+* heavy stations: exact counts per station, compared with a share of all rows.
 """
 
 from __future__ import annotations

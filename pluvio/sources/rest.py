@@ -9,6 +9,9 @@ becomes one row with the same columns as the ``api_pages`` archive, so the
 paging, retry and stop rules are then applied by ``pluvio.sources.pages``
 over the landed archive, exactly as for replayed runs.
 
+``fetch_runs`` does the same for any number of runs, given as a DataFrame: tasks
+also fetch the first pages, and Spark plans the others from what these declare.
+
 Land the archive once (write it) before replaying it: a Spark action can
 re-run a task, and every evaluation of the source fetches again.
 """
@@ -23,11 +26,14 @@ import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from pluvio.schemas import API_PAGES
+from pluvio.sources.pages import parse_pages
 
 # fetch(url, params, headers, timeout) -> (http_status, body); raising counts as a failed attempt.
 Fetch = Callable[[str, dict, dict, float], tuple[int, str | None]]
@@ -89,6 +95,21 @@ def _attempts(cfg: ApiConfig, fetch: Fetch, offset: int) -> Iterator[tuple[int,
             return
 
 
+def _page_rows(cfg: ApiConfig, fetch: Fetch, run_id: int, offset: int, last: bool) -> Iterator[tuple]:
+    """Archive rows of one page and, after the last one planned, of pages that it newly declares."""
+    wanted = True
+    while wanted:
+        body = None
+        for attempt, status, body, at in _attempts(cfg, fetch, offset):
+            yield (
+                request_id(run_id, offset, attempt), run_id, cfg.dataset_id, cfg.start_date, cfg.end_date,
+                offset, cfg.limit, attempt, status, at, body,
+            )
+        # Rows may have been added since the first page was read.
+        offset += cfg.limit
+        wanted = last and offset <= (_declared_count(body) or 0)
+
+
 def request_id(run_id: int, offset: int, attempt: int) -> int:
     """An id for one attempt that stays the same when a task runs again."""
     digest = hashlib.blake2b(f"{run_id}:{offset}:{attempt}".encode(), digest_size=8).digest()
@@ -140,17 +161,7 @@ class _PageReader(DataSourceReader):
     def read(self, partition):
         last = dict(self.planned)  # offsets are planned in order, so the last one of a run stays
         for run_id, offset in partition.pages:
-            cfg, wanted = self.runs[run_id], True
-            while wanted:
-                body = None
-                for attempt, status, body, at in _attempts(cfg, self.fetch, offset):
-                    yield (
-                        request_id(run_id, offset, attempt), run_id, cfg.dataset_id, cfg.start_date, cfg.end_date,
-                        offset, cfg.limit, attempt, status, at, body,
-                    )
-                # Rows may have been added since the probe: the last page then declares more than was planned.
-                offset += cfg.limit
-                wanted = offset > last[run_id] and offset <= (_declared_count(body) or 0)
+            yield from _page_rows(self.runs[run_id], self.fetch, run_id, offset, offset == last[run_id])
 
 
 def read_runs(spark: SparkSession, runs: dict[int, ApiConfig], fetch: Fetch | None = None) -> DataFrame:
@@ -180,6 +191,47 @@ def read_runs(spark: SparkSession, runs: dict[int, ApiConfig], fetch: Fetch | No
     return spark.read.format("pluvio_api_pages").load()
 
 
+def _fetch_pages(wanted: DataFrame, token: str, fetch: Fetch, timeout: float) -> DataFrame:
+    """Attempts at each page of ``wanted``: the columns of a run, and whether its page is the last one planned."""
+    names = API_PAGES.fieldNames()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.timestamp("us", "UTC"), pa.string()]
+        for batch in batches:
+            for page in batch.to_pylist():
+                run = (page["dataset_id"], page["start_date"], page["end_date"], page["page_offset"], page["page_limit"])
+                cfg = ApiConfig(page["url"], token, *run, timeout=timeout)
+                # One attempt at a time, so that a task holds one body.
+                for row in _page_rows(cfg, fetch, page["run_id"], page["page_offset"], page["last"]):
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=names)
+
+    return wanted.mapInArrow(read, API_PAGES)
+
+
+def fetch_runs(runs: DataFrame, folder: str, token: str, fetch: Fetch | None = None, timeout: float = 30.0, tasks: int = 8) -> DataFrame:
+    """Fetch many runs into a new folder, with at most ``tasks`` requests at a time; returns the archive.
+
+    ``runs`` has one row per run: run_id, url, dataset_id, start_date, end_date,
+    page_offset (of the first page) and page_limit. First pages are stored before the
+    others are planned, so no page is tried more than three times unless its task is lost.
+    A run whose first page fails or declares no count has no further pages.
+    """
+    spark, fetch = runs.sparkSession, fetch or http_fetch
+    columns = ["run_id", "url", "dataset_id", "start_date", "end_date", "page_offset", "page_limit"]
+    firsts = runs.select(*columns, F.lit(False).alias("last")).repartition(tasks, "run_id")
+    _fetch_pages(firsts, token, fetch, timeout).write.parquet(f"{folder}/pages=first")
+
+    landed = parse_pages(spark.read.schema(API_PAGES).parquet(f"{folder}/pages=first"))
+    declared = landed.where("http_status = 200").groupBy("run_id").agg(F.max("declared_count").alias("count"))
+    second = F.col("page_offset") + F.col("page_limit")
+    more = runs.select(*columns).join(declared, "run_id").where(F.col("count") >= second)
+    planned = more.withColumn("page_offset", F.explode(F.sequence(second, "count", "page_limit")))
+    planned = planned.withColumn("last", F.col("page_offset") + F.col("page_limit") > F.col("count"))
+    others = planned.select(*columns, "last").repartition(tasks, "run_id", "page_offset")
+    _fetch_pages(others, token, fetch, timeout).write.parquet(f"{folder}/pages=other")
+    return spark.read.schema(API_PAGES).parquet(f"{folder}/pages=first", f"{folder}/pages=other")
+
+
 def read_api_pages(spark: SparkSession, cfg: ApiConfig, run_id: int, fetch: Fetch | None = None) -> DataFrame:
     """Page attempts of one fetch run (see ``read_runs``)."""
     return read_runs(spark, {run_id: cfg}, fetch)

@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 
 from helpers import rows
 from pluvio.sources import pages as P
-from pluvio.sources.rest import ApiConfig, land_api_pages, plan_offsets, read_api_pages, read_runs, request_id
+from pluvio.sources.rest import ApiConfig, fetch_runs, land_api_pages, plan_offsets, read_api_pages, read_runs, request_id
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -89,3 +89,25 @@ def test_records_of_a_failed_run_stay_out_beside_far_offsets(spark):
     first, second = (ApiConfig(f"http://api.invalid/run-{i}", "t0k", "PRECIP_15", "2010-01-01", "2010-01-02", offset=o, limit=2) for i, o in ((1, 1_000_001), (2, 1)))
     records = P.ingest_records(read_runs(spark, {0: first, 1: second}, far_fetch)).collect()
     assert sorted((r.station, r.value) for r in records) == [("1", 1_000_001), ("1", 1_000_003)]
+
+
+def mixed_fetch(url, params, headers, timeout):
+    """Each run's behaviour follows from the end of its URL."""
+    kind = url.rsplit("/", 1)[1]
+    if kind == "down":
+        return 503, None
+    if kind == "uncounted":
+        return 200, json.dumps({"results": RECORDS[:1]})
+    return {"steady": fake_fetch, "growing": growing_fetch, "flaky": flaky_fetch}[kind](url, params, headers, timeout)
+
+
+def test_runs_of_a_table_are_planned_and_fetched_in_tasks(spark, tmp_path):
+    kinds = ["steady", "growing", "flaky", "down", "uncounted"]
+    table = [(i, f"http://api.invalid/{kind}", "PRECIP_15", "2010-01-01", "2010-01-02", 1, 2) for i, kind in enumerate(kinds)]
+    names = "run_id bigint, url string, dataset_id string, start_date string, end_date string, page_offset bigint, page_limit bigint"
+    pages = fetch_runs(spark.createDataFrame(table, names), str(tmp_path / "landed"), "t0k", mixed_fetch, tasks=3)
+    tried = {(r.run_id, r.page_offset): r["count"] for r in pages.groupBy("run_id", "page_offset").count().collect()}
+    # No page is tried more than three times, and those that answer only once.
+    assert tried == {(r, o): 3 if (r, o) in ((2, 3), (3, 1)) else 1 for r, o in [(r, o) for r in range(3) for o in (1, 3, 5)] + [(3, 1), (4, 1)]}
+    records = P.ingest_records(pages).collect()
+    assert sorted((r.run_id, r.value) for r in records) == [(r, v) for r in (0, 1) for v in range(5)] + [(4, 0)]
