@@ -48,7 +48,9 @@ def batch_files(spark: SparkSession, table: str) -> DataFrame:
     Only the listing is used; no file is opened.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(table)
-    stamp = F.regexp_extract("path", f"/{STAMP}=([^/]+)/[^/]+$", 1).try_cast("bigint")
+    partition = F.regexp_extract("path", f"/{STAMP}=([^/]+)/[^/]+$", 1)
+    outside = F.raise_error(F.concat(F.lit("not in a partition folder of a batch: "), "path")).cast("bigint")
+    stamp = F.when(partition == "", outside).otherwise(partition.try_cast("bigint"))
     file = F.xxhash64("path", "length", "modificationTime")
     return listing.groupBy(stamp.alias(STAMP)).agg(F.xxhash64(F.count("*"), F.bit_xor(file)).alias("digest"))
 

@@ -104,3 +104,10 @@ def test_updates_read_only_changed_batches(spark, tmp_path, monkeypatch):
     (tmp_path / "obs" / f"{STAMP}=1").rename(tmp_path / "elsewhere")
     assert kept.update(table) == 0
     check()
+
+
+def test_tables_without_partitions_are_refused(spark, tmp_path):
+    table = str(tmp_path / "obs")
+    observations(spark, 1, ["A"]).write.parquet(table)
+    with pytest.raises(Exception, match="not in a partition folder"):
+        BatchSummaries(spark, str(tmp_path / "summaries")).update(table)
