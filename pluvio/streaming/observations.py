@@ -27,8 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pluvio.functions.columns import MISSING_SENTINEL, MS_PER_HOUR, floor_to, is_missing, ratio
 from pluvio.schemas import OBSERVATIONS, STAMP
+from pluvio.session import STATE_ON_DISK, settings
 from pluvio.sources import storage
-from pluvio.streaming.sinks import EpochLog, newest_values, summed_values
+from pluvio.streaming.sinks import EpochLog, newest_values, smallest_values, summed_values
 
 STATS_LOG_SCHEMA = "station string, total_observations bigint, missing_observations bigint"
 WINDOW_LOG_SCHEMA = "station string, window_start timestamp, total bigint, missing bigint"
@@ -36,7 +37,7 @@ ARRIVAL_LOG_SCHEMA = "station string, datatype string, date bigint, first_stamp
 
 NEWEST_STATS = newest_values(["station"], ["total_observations", "missing_observations"])
 WINDOW_SUMS = summed_values(["station", "window_start"], ["total", "missing"])
-NEWEST_ARRIVALS = newest_values(["station", "datatype", "date"], ["first_stamp"])
+FIRST_ARRIVALS = smallest_values(["station", "datatype", "date"], ["first_stamp"])
 
 
 def read_observation_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,21 +52,18 @@ def _start(
 ) -> StreamingQuery:
     """Start a foreachBatch query.
 
-    ``state_partitions`` sets how many state-store partitions a new stateful
-    query gets (Spark fixes it in the checkpoint on the first start and keeps
-    it on restarts); by default the session's shuffle partition count.
+    A new stateful query keeps its state on disk, so that the number of keys is
+    not bounded by the memory of the executors. ``state_partitions`` sets how many
+    state-store partitions it gets; by default the session's shuffle partition count.
+    Spark fixes both in the checkpoint on the first start and keeps them on restarts.
     """
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    if not state_partitions:
+    wanted = dict(STATE_ON_DISK)
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with settings(df.sparkSession, wanted):
         return writer.start()
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_station_stats(
@@ -202,10 +200,10 @@ def start_first_arrivals(
         .groupBy("station", "datatype", "date")
         .agg(F.min(STAMP).alias("first_stamp"))
     )
-    log = EpochLog(output, checkpoint, NEWEST_ARRIVALS)
+    log = EpochLog(output, checkpoint, FIRST_ARRIVALS)
     return _start(firsts, checkpoint, "update", lambda df, epoch: log.write(df, epoch), available_now, state_partitions)
 
 
 def read_first_arrivals(spark: SparkSession, output: str) -> DataFrame:
     """One row per key with the smallest stamp it arrived with."""
-    return EpochLog(output, fold=NEWEST_ARRIVALS).folded(spark, ARRIVAL_LOG_SCHEMA)
+    return EpochLog(output, fold=FIRST_ARRIVALS).folded(spark, ARRIVAL_LOG_SCHEMA)

@@ -44,6 +44,11 @@ def newest_values(keys: list[str], values: list[str]) -> Callable[[DataFrame], D
     return fold
 
 
+def smallest_values(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Folds an upsert log whose values never grow: the smallest ones of each key are the newest."""
+    return lambda logged: logged.groupBy(*keys).agg(*[F.min(c).alias(c) for c in values], F.max("epoch").alias("epoch"))
+
+
 def summed_values(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
     """Folds a log of partial counts: their sums for each key."""
     return lambda logged: logged.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in values], F.max("epoch").alias("epoch"))

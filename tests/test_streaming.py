@@ -195,3 +195,15 @@ def test_an_append_that_was_cut_short_is_finished_by_the_next(spark, tmp_path, m
     for _ in range(2):
         stream_ingest.append_closed_runs(spark, archive, table)
         assert stream_ingest.read_ingested_runs(spark, table).count() == 2
+
+
+def test_new_streams_keep_their_state_on_disk_in_any_session(spark):
+    root, key = _folder(spark, "state"), "spark.sql.streaming.stateStore.providerClass"
+    _land(spark, [_obs("A", BASE, 0, 1)], OBSERVATIONS, f"{root}/src", 0)
+    session = spark.newSession()
+    heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    session.conf.set(key, heap)
+    stream_obs.start_first_arrivals(session, f"{root}/src", f"{root}/ckpt", f"{root}/out").awaitTermination()
+    with open(f"{root}/ckpt/offsets/0".removeprefix("file:")) as log:
+        assert "RocksDBStateStoreProvider" in log.read()
+    assert session.conf.get(key) == heap
