@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.schemas import OBSERVATIONS, STAMP
+from pluvio.session import open_writers
 from pluvio.sources import storage
 
 TARGET_BYTES = 128 * 1024 * 1024
@@ -90,8 +91,10 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = TARGET_BY
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     wanted = spark.createDataFrame([(_stamp_of(t["folder"]), t["wanted"]) for t in targets], "stamp bigint, wanted int")
     placed = rows.withColumn("place", place).join(F.broadcast(wanted), F.col(STAMP).eqNullSafe(F.col("stamp")))
-    spread = placed.repartition(STAMP, F.pmod("place", "wanted"))
-    spread.select(*OBSERVATIONS.fieldNames()).write.partitionBy(STAMP).parquet(staging)
+    # Only the number of the new file is shuffled with a row.
+    spread = placed.select(*OBSERVATIONS.fieldNames(), F.pmod("place", "wanted").alias("_file")).repartition(STAMP, "_file")
+    with open_writers(spark):
+        spread.select(*OBSERVATIONS.fieldNames()).write.partitionBy(STAMP).parquet(staging)
     # Row counts per stamp before and after, in one job over both copies.
     before = rows.select(STAMP, F.lit(1).alias("side"))
     after = spark.read.schema(OBSERVATIONS).parquet(staging).select(STAMP, F.lit(-1).alias("side"))

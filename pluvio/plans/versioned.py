@@ -30,7 +30,7 @@ from pluvio.operators.maintenance import DEFAULT_RETENTION, expired_versions, or
 from pluvio.plans.compaction import TARGET_BYTES, partition_files
 from pluvio.plans.maintain import list_files
 from pluvio.schemas import DATA_FILES, TABLE_VERSIONS, VERSION_FILES
-from pluvio.session import new_work_dir
+from pluvio.session import new_work_dir, open_writers
 from pluvio.sources import storage
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -59,12 +59,13 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*self.schema.fieldNames())
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write ``rows`` to a new folder, which no version uses yet."""
+    def stage(self, rows: DataFrame, file_rows: int = 0) -> str:
+        """Write ``rows`` to a new folder, which no version uses yet, with at most ``file_rows`` in a file (0: any number)."""
         folder = f"write={storage.unique_suffix()}"
         self._made.add(folder)
-        writer = rows.select(*self.schema.fieldNames()).write
-        (writer.partitionBy(self.partition) if self.partition else writer).parquet(f"{self.root}/{folder}")
+        writer = rows.select(*self.schema.fieldNames()).write.option("maxRecordsPerFile", file_rows)
+        with open_writers(self.spark):
+            (writer.partitionBy(self.partition) if self.partition else writer).parquet(f"{self.root}/{folder}")
         return folder
 
     def publish(self, staged: str, committed_at: dt.datetime | None = None, replaced: list[int | None] | None = None) -> int:
@@ -137,11 +138,12 @@ class VersionedTable:
         wanted = self.spark.createDataFrame(targets, "folder string, wanted int")
         rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*[f"{self.root}/{t.folder}" for t in targets])
         # Rows go to new files by their place in the old ones, so that a task that runs again gives the same.
+        # Only the number of the new file is shuffled with a row.
+        key = [self.partition] if self.partition else []
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         placed = rows.withColumns({"folder": F.regexp_extract("_metadata.file_path", FOLDER_OF_FILE, 1), "place": place})
-        spread = placed.join(F.broadcast(wanted), "folder").repartition("folder", F.pmod("place", "wanted"))
-        staged = self.stage(spread)
-        key = [self.partition] if self.partition else []
+        numbered = placed.join(F.broadcast(wanted), "folder").select(*self.schema.fieldNames(), F.pmod("place", "wanted").alias("_file"))
+        staged = self.stage(numbered.repartition(*key, "_file"))
         after = self.spark.read.schema(self.schema).parquet(f"{self.root}/{staged}")
         sides = rows.select(*key, F.lit(1).alias("side")).unionByName(after.select(*key, F.lit(-1).alias("side")))
         if not sides.groupBy(*key).agg(F.sum("side").alias("d")).where("d != 0").isEmpty():

@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import rows
 from pluvio.plans import versioned
@@ -109,3 +110,12 @@ def test_table_without_partitions(spark, database):
     assert made.compact() == 1
     made.maintain(NOW + 8 * DAY, remove=True)
     assert rows(made.read().collect()) == rows(stats.collect())
+
+
+def test_staged_files_hold_at_most_the_wanted_rows(spark, database):
+    rows = spark.range(0, 40, numPartitions=1).select("id", (F.col("id") % 2).alias("part"))
+    table = VersionedTable(spark, database, "numbers", rows.schema, "part")
+    table.publish(table.stage(rows, 5))
+    assert len(table.read().inputFiles()) == 8
+    assert table.compact() == 2
+    assert len(table.read().inputFiles()) == 2 and table.read().distinct().count() == 40
