@@ -7,6 +7,8 @@ operators find the copies and keep one row per (station, datatype, time).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,22 +17,39 @@ from pluvio.operators.quality import station_missing_stats
 from pluvio.schemas import OBSERVATION_COLUMNS, STAMP
 
 
+READING = ["station", "datatype", "date"]
+
+
+def by_reading(rows: DataFrame, keys: Sequence[str] = READING) -> DataFrame:
+    """All copies of a reading in one task, so that every grouping on it and more columns runs there without a further shuffle.
+
+    Most readings have few copies. Combining them in the tasks that read the table would
+    keep nearly all their rows in memory and still shuffle them. The number of partitions is
+    given, as Spark would else merge them by size, and shuffled readings take few bytes each.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def duplicate_observations(obs: DataFrame) -> DataFrame:
     """Observation groups stored more than once, with where they were stored.
 
     Rows are grouped on (station, datatype, date, value, attributes) with NULL
     equal to NULL and arrays compared element by element. Distinct stamps are
-    counted in two aggregation levels so both combine map-side.
+    counted in two aggregation levels, both where the copies of a reading have met.
+    Spark aggregates structs in sorted order, so both levels share one sort, which
+    can spill, and no table of all groups is held.
     """
     keys = ["station", "datatype", "date", "value", "attributes"]
-    per_stamp = obs.groupBy(*keys, STAMP).agg(F.count(F.lit(1)).alias("n"))
+    per_stamp = by_reading(obs.select(*keys, STAMP)).groupBy(*keys, STAMP).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.when(F.col(STAMP).isNotNull(), F.struct(STAMP))).alias("batch")
+    )
     return (
         per_stamp.groupBy(*keys)
         .agg(
             F.sum("n").cast("long").alias("copies"),
-            F.count(STAMP).alias("batches"),
-            F.min(STAMP).alias("first_stamp"),
-            F.max(STAMP).alias("last_stamp"),
+            F.count("batch").alias("batches"),
+            F.min("batch")[STAMP].alias("first_stamp"),
+            F.max("batch")[STAMP].alias("last_stamp"),
         )
         .where(F.col("copies") > 1)
     )

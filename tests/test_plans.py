@@ -53,3 +53,13 @@ def test_fixed_width_hash_aggregation(spark, build):
 def test_reconciliation_filters_reach_the_scan(spark):
     text = plan(jobs.hourly_precip_totals(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(datatype), EqualTo(datatype,QPCP)" in text
+
+
+def test_copies_of_a_reading_meet_before_they_are_combined(spark):
+    obs = read_table(spark, data_dir("sf0.001"), "precip_obs")
+    for build in (
+        dedup.duplicate_observations,
+    ):
+        text = plan(build(obs))
+        # What stands below the last exchange runs in the tasks that read the table.
+        assert "REPARTITION_BY_NUM" in text and "Aggregate" not in text.rsplit("Exchange", 1)[1]
