@@ -70,13 +70,13 @@ def dedup_observations(obs: DataFrame) -> DataFrame:
 
     Within a key the kept row has the highest stamp, then the greatest value,
     then the greatest comma-joined attributes (NULL lowest each time). The
-    choice is a ``max`` over a struct ordered by those fields, which Spark
-    combines map-side (a sort-based aggregation, since the buffer holds text),
-    so a key repeated very many times never gathers its rows in one place.
+    choice is a ``max`` over a struct ordered by those fields (a sort-based
+    aggregation, since the buffer holds text). It keeps one row per key in memory,
+    however often a key is repeated.
     Rows with a NULL date have no observation time to match on and are all
     kept unchanged. Jobs that need only the kept value use ``dedup_values``.
     """
-    dated = obs.where(F.col("date").isNotNull())
+    dated = by_reading(obs.select(*OBSERVATION_COLUMNS).where(F.col("date").isNotNull()))
     best = F.max(
         F.struct(
             F.col(STAMP).alias("s"),

@@ -59,6 +59,7 @@ def test_copies_of_a_reading_meet_before_they_are_combined(spark):
     obs = read_table(spark, data_dir("sf0.001"), "precip_obs")
     for build in (
         dedup.duplicate_observations,
+        dedup.dedup_observations,
     ):
         text = plan(build(obs))
         # What stands below the last exchange runs in the tasks that read the table.
