@@ -122,12 +122,12 @@ def dedup_values(obs: DataFrame) -> DataFrame:
     stamp; the attributes tie-break can only choose between copies with equal
     stamp and value, so it never changes the value. That makes the choice two
     fixed-width hash aggregations - the greatest value per (key, stamp), then
-    the value at the greatest stamp per key - both combined map-side, with no
+    the value at the greatest stamp per key - after one shuffle, with no
     sort and no string or array in the aggregation buffers.
     """
-    dated = obs.where(F.col("date").isNotNull())
     order_stamp = F.coalesce(F.col(STAMP), F.lit(_NULL_STAMP_ORDER)).alias("s")
-    per_stamp = dated.groupBy("station", "datatype", "date", order_stamp).agg(F.max("value").alias("v"))
+    dated = by_reading(obs.where(F.col("date").isNotNull()).select(*READING, order_stamp, "value"))
+    per_stamp = dated.groupBy("station", "datatype", "date", "s").agg(F.max("value").alias("v"))
     kept = per_stamp.groupBy("station", "datatype", "date").agg(F.max_by("v", "s").alias("value"))
     undated = obs.where(F.col("date").isNull()).select("station", "datatype", "date", "value")
     return kept.unionByName(undated)

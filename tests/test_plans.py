@@ -60,6 +60,7 @@ def test_copies_of_a_reading_meet_before_they_are_combined(spark):
     for build in (
         dedup.duplicate_observations,
         dedup.dedup_observations,
+        dedup.dedup_values,
     ):
         text = plan(build(obs))
         # What stands below the last exchange runs in the tasks that read the table.
