@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.columns import MISSING_SENTINEL, MS_PER_DAY, MS_PER_HOUR, col, floor_div, is_missing, is_valid_reading, utc_day
-from pluvio.operators.dedup import DEDUP_OBSERVATIONS_SQL, dedup_values
+from pluvio.operators.dedup import DEDUP_OBSERVATIONS_SQL, by_reading, dedup_values
 from pluvio.schemas import STAMP
 
 PRECIPITATION = "QPCP"
@@ -188,7 +188,7 @@ def daily_revisions(obs: DataFrame, published_up_to: int) -> DataFrame:
     the value in force then and the value in force now.
     """
     stamped = precipitation(obs).where(F.col(STAMP).isNotNull())
-    per_stamp = stamped.groupBy("station", "date", STAMP).agg(F.max("value").alias("value"))
+    per_stamp = by_reading(stamped.select("station", "date", STAMP, "value"), ["station", "date"]).groupBy("station", "date", STAMP).agg(F.max("value").alias("value"))
     then = F.when(F.col(STAMP) <= published_up_to, F.col(STAMP))
     readings = per_stamp.groupBy("station", "date").agg(
         F.max_by("value", then).alias("old"), F.max_by("value", STAMP).alias("new")

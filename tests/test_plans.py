@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from helpers import data_dir
-from pluvio.operators import dedup, incremental, quality
+from pluvio.operators import dedup, incremental, quality, rainfall
 from pluvio.plans import jobs
 from pluvio.session import shared_dir
 from pluvio.sources.tables import read_observations, read_table
@@ -61,6 +61,7 @@ def test_copies_of_a_reading_meet_before_they_are_combined(spark):
         dedup.duplicate_observations,
         dedup.dedup_observations,
         dedup.dedup_values,
+        lambda obs: rainfall.daily_revisions(obs, 0),
     ):
         text = plan(build(obs))
         # What stands below the last exchange runs in the tasks that read the table.
