@@ -63,6 +63,7 @@ def test_copies_of_a_reading_meet_before_they_are_combined(spark):
         dedup.dedup_values,
         lambda obs: rainfall.daily_revisions(obs, 0),
         rainfall.storm_events,
+        rainfall.fill_missing_readings,
     ):
         text = plan(build(obs))
         # What stands below the last exchange runs in the tasks that read the table.
