@@ -64,6 +64,7 @@ def test_copies_of_a_reading_meet_before_they_are_combined(spark):
         lambda obs: rainfall.daily_revisions(obs, 0),
         rainfall.storm_events,
         rainfall.fill_missing_readings,
+        rainfall.fill_error,
     ):
         text = plan(build(obs))
         # What stands below the last exchange runs in the tasks that read the table.
