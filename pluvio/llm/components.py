@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.session import shared_dir
+from pluvio.session import computed_once
 
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
@@ -18,11 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Two steps alternate until nothing changes. The first links every larger
     neighbour of a node to the node's smallest neighbour, the second every
     smaller one. Both shorten all paths at once, so the number of rounds grows
-    with the logarithm of the longest path. Each round is checkpointed.
+    with the logarithm of the longest path. Each round is computed once.
     """
-    shared_dir(links.sparkSession)
     # Links point from the larger to the smaller node.
-    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = computed_once(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -34,9 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = _smallest_neighbour(larger)
         smaller = larger.join(low, "a")
-        links = (
+        links = computed_once(
             smaller.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(low.select("a", F.col("low").alias("b")))
             .distinct()
-            .checkpoint()
         )

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio.llm.arrow import arrow_schema, map_batches, texts_utf8
-from pluvio.session import shared_dir
+from pluvio.session import computed_once
 
 MIN_WORDS = 50
 LINES = "doc_id bigint, text_key bigint, line int, line_hash bigint, n_bytes int, n_words int"
@@ -60,7 +60,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 def sorted_ranks(keys: DataFrame, *columns: str) -> DataFrame:
     """Distinct ``keys`` with a number ``rank`` that follows the order of ``columns``, by a distributed sort."""
-    return keys.repartitionByRange(*columns).sortWithinPartitions(*columns).withColumn("rank", F.monotonically_increasing_id()).checkpoint()
+    return computed_once(keys.repartitionByRange(*columns).sortWithinPartitions(*columns).withColumn("rank", F.monotonically_increasing_id()))
 
 
 def runs_to_look_up(repeated: DataFrame, min_words: int) -> DataFrame:
@@ -85,13 +85,12 @@ def runs_to_look_up(repeated: DataFrame, min_words: int) -> DataFrame:
 
 def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Runs (doc_id, text_key, start, n_lines) that occurred before, in order of doc_id and line."""
-    shared_dir(docs.sparkSession)
-    lines = document_lines(docs).checkpoint()
+    lines = computed_once(document_lines(docs))
     identity = ["line_hash", "n_bytes"]
     known = lines.groupBy(*identity).count().where("count > 1").select(*identity)
     # Rows that repeat both doc_id and text are one document, so each of its lines counts once.
-    repeated = lines.join(sorted_ranks(known, *identity), identity).select(*DOC, "line", "n_words", "rank").distinct().checkpoint()
-    runs = runs_to_look_up(repeated, min_words).checkpoint()
+    repeated = computed_once(lines.join(sorted_ranks(known, *identity), identity).select(*DOC, "line", "n_words", "rank").distinct())
+    runs = computed_once(runs_to_look_up(repeated, min_words))
     longest = runs.agg(F.max("n_lines")).first()[0] or 0
 
     suffixes, h, named = repeated.select(*DOC, "line", "rank"), 1, []
@@ -106,7 +105,7 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         pairs = suffixes.withColumn("next", F.max("rank").over(next_lines)).where("next is not null")
         pairs = pairs.withColumnRenamed("rank", "own")
         ranks = sorted_ranks(pairs.groupBy("own", "next").count().where("count > 1").select("own", "next"), "own", "next")
-        suffixes = pairs.join(ranks, ["own", "next"]).select(*DOC, "line", "rank").checkpoint()
+        suffixes = computed_once(pairs.join(ranks, ["own", "next"]).select(*DOC, "line", "rank"))
         h *= 2
     if not named:
         return runs

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.arrow import map_batches, only, texts_utf8
 from pluvio.llm.components import connected_components
-from pluvio.session import shared_dir
+from pluvio.session import computed_once
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -136,9 +136,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     Null and wordless texts have fingerprint zero and are linked like others.
     Repeated rows stay; an empty table gives an empty result.
     """
-    shared_dir(docs.sparkSession)
-    marked = fingerprints(docs, words).checkpoint()
-    firsts = marked.groupBy("simhash").agg(F.min("doc_id").alias("first_doc")).checkpoint()
+    marked = computed_once(fingerprints(docs, words))
+    firsts = computed_once(marked.groupBy("simhash").agg(F.min("doc_id").alias("first_doc")))
     links = near_links(firsts.select("simhash"), firsts.count())
     roots = connected_components(links)
     joined = firsts.join(roots.withColumnRenamed("node", "simhash"), "simhash")

@@ -15,7 +15,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.sources import storage
 
@@ -58,6 +59,15 @@ def open_writers(spark: SparkSession):
     return settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "256"})
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` with its rows computed now and kept on the disks of two executors, so that losing one does no harm.
+
+    For the steps of iterative jobs. ``checkpoint()`` would create a file in shared storage for each
+    task of each step, and on a local file system start a process for each of these files.
+    """
+    return df.localCheckpoint(storageLevel=StorageLevel.DISK_ONLY_2)
+
+
 def build_session(app_name: str = "pluvio", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for."""
     builder = SparkSession.builder.appName(app_name)

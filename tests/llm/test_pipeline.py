@@ -1,11 +1,13 @@
 """The stages of the corpus pipeline. All texts here are made up for the tests."""
 
+import os
 import random
 
 import pytest
 
 import corpus_pipeline
 from pluvio.llm import byte_bpe, language, packing, tokens
+from pluvio.session import shared_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 STAGES = dict(corpus_pipeline.STAGES)
@@ -35,6 +37,16 @@ def test_language_stage_keeps_texts_when_nothing_is_labelled(spark):
     assert not language.has_letter("½²Ⅷ_1") and language.has_letter("½a") and language.has_letter("字")
 
 
+def test_dedup_steps_put_no_files_into_shared_storage(spark):
+    passage = prose(2, 8)
+    docs = table(spark, [(1, passage), (2, f"{passage}\nand a few more words"), (3, passage), (4, prose(4, 8))])
+    stored = lambda: {os.path.join(d, f) for d, _, files in os.walk(shared_dir(spark).removeprefix("file:")) for f in files}
+    before = stored()
+    assert set(kept(spark, "line dedup", docs)) == {1, 4}
+    assert set(kept(spark, "SimHash near-dedup", docs)) == {1, 2, 4}
+    assert stored() <= before
+
+
 def test_line_dedup_drops_what_was_mostly_copied(spark):
     passage, own = prose(2, 8), prose(3, 6)
     docs = table(spark, [(1, passage), (2, f"{passage}\nand a few more words"), (3, f"{passage}\n{own}"), (4, None)])
