@@ -106,6 +106,12 @@ def numbered_dirs(spark: SparkSession, path: str, key: str, files: bool = False)
     return sorted(found)
 
 
+def numbered_names(spark: SparkSession, path: str, key: str) -> list[tuple[int, str]]:
+    """Entries named ``<key>=<int>`` with their numbers, by one listing that looks into none of them."""
+    found = [(name.removeprefix(f"{key}="), name) for name in list_names(spark, path) if name.startswith(f"{key}=")]
+    return sorted((int(number), name) for number, name in found if re.fullmatch(r"-?\d+", number))
+
+
 def glob_names(spark: SparkSession, pattern: str) -> list[str]:
     """Names of the entries matching a glob (one listing of the parent folder)."""
     fs, p = _fs(spark, pattern)

@@ -129,7 +129,7 @@ def append_closed_runs(
     """
     shared_dir(spark)
     root = _ledger_root(table)
-    files = storage.numbered_dirs(spark, root, "call", files=True)
+    files = storage.numbered_names(spark, root, "call")
     if files:
         last = spark.read.schema(LEDGER).json(f"{root}/{files[-1][1]}").where(F.col(STAMP).isNotNull()).collect()
         missing = [tuple(r) for r in last if not storage.exists(spark, f"{table.rstrip('/')}/{STAMP}={r[STAMP]}")]

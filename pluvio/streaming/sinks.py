@@ -157,7 +157,7 @@ class EpochLog:
 
 def partition_stamps(spark: SparkSession, table: str, column: str) -> list[int]:
     """Stamps of a partitioned table from its folder names (metadata only)."""
-    return [n for n, _, _ in storage.numbered_dirs(spark, table, column)]
+    return [n for n, _ in storage.numbered_names(spark, table, column)]
 
 
 def commit_partitions(spark: SparkSession, rows: DataFrame, table: str, column: str) -> list[int]:
@@ -171,7 +171,7 @@ def commit_partitions(spark: SparkSession, rows: DataFrame, table: str, column:
     staging = f"{table.rstrip('/')}/_staging-{storage.unique_suffix()}"
     rows.write.partitionBy(column).parquet(staging)
     committed = []
-    for value, folder, _ in storage.numbered_dirs(spark, staging, column):
+    for value, folder in storage.numbered_names(spark, staging, column):
         if storage.rename(spark, f"{staging}/{folder}", f"{table.rstrip('/')}/{folder}"):
             committed.append(value)
     return committed

@@ -207,3 +207,11 @@ def test_new_streams_keep_their_state_on_disk_in_any_session(spark):
     with open(f"{root}/ckpt/offsets/0".removeprefix("file:")) as log:
         assert "RocksDBStateStoreProvider" in log.read()
     assert session.conf.get(key) == heap
+
+
+def test_stamps_of_a_table_are_listed_without_looking_into_its_partitions(spark, monkeypatch):
+    table = _folder(spark, "stamps")
+    for name in ("ingestion_timestamp_ms=20", "ingestion_timestamp_ms=3", "ingestion_timestamp_ms=__HIVE_DEFAULT_PARTITION__", "_runs"):
+        os.makedirs(f"{table.removeprefix('file:')}/{name}")
+    monkeypatch.setattr(sinks.storage, "is_complete", None)
+    assert sinks.partition_stamps(spark, table, "ingestion_timestamp_ms") == [3, 20]
