@@ -18,6 +18,8 @@ from pluvio.schemas import OBSERVATION_COLUMNS, STAMP
 
 
 READING = ["station", "datatype", "date"]
+# Stored rows that one task combines, so that its memory does not depend on the size of the table.
+ROWS_PER_TASK = 1_000_000
 
 
 def by_reading(rows: DataFrame, keys: Sequence[str] = READING) -> DataFrame:
@@ -26,8 +28,10 @@ def by_reading(rows: DataFrame, keys: Sequence[str] = READING) -> DataFrame:
     Most readings have few copies. Combining them in the tasks that read the table would
     keep nearly all their rows in memory and still shuffle them. The number of partitions is
     given, as Spark would else merge them by size, and shuffled readings take few bytes each.
+    It follows the number of rows, which are counted first, and is at least the session's own.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // ROWS_PER_TASK))
+    return rows.repartition(tasks, *keys)
 
 
 def duplicate_observations(obs: DataFrame) -> DataFrame:

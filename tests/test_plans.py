@@ -1,5 +1,6 @@
 """Physical-plan checks: pruning, pushdown and no Python on the hot paths."""
 
+import re
 import uuid
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from helpers import data_dir
 from pluvio.operators import dedup, incremental, quality, rainfall
 from pluvio.plans import jobs
+from pluvio.schemas import OBSERVATIONS
 from pluvio.session import shared_dir
 from pluvio.sources.tables import read_observations, read_table
 
@@ -69,3 +71,14 @@ def test_copies_of_a_reading_meet_before_they_are_combined(spark):
         text = plan(build(obs))
         # What stands below the last exchange runs in the tasks that read the table.
         assert "REPARTITION_BY_NUM" in text and "Aggregate" not in text.rsplit("Exchange", 1)[1]
+
+
+def combining_tasks(build, spark, monkeypatch):
+    """How many tasks ``build`` gives 95 readings to, at ten rows a task."""
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 10)
+    obs = spark.createDataFrame([("A", "QPCP", i, None, i, 1) for i in range(95)], OBSERVATIONS)
+    return int(re.search(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", plan(build(obs)))[1])
+
+
+def test_more_tasks_measure_the_error_of_estimates_on_a_larger_table(spark, monkeypatch):
+    assert combining_tasks(rainfall.fill_error, spark, monkeypatch) == 10
