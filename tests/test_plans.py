@@ -82,3 +82,7 @@ def combining_tasks(build, spark, monkeypatch):
 
 def test_more_tasks_measure_the_error_of_estimates_on_a_larger_table(spark, monkeypatch):
     assert combining_tasks(rainfall.fill_error, spark, monkeypatch) == 10
+
+
+def test_more_tasks_fill_missing_readings_of_a_larger_table(spark, monkeypatch):
+    assert combining_tasks(rainfall.fill_missing_readings, spark, monkeypatch) == 10
