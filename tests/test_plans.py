@@ -86,3 +86,7 @@ def test_more_tasks_measure_the_error_of_estimates_on_a_larger_table(spark, monk
 
 def test_more_tasks_fill_missing_readings_of_a_larger_table(spark, monkeypatch):
     assert combining_tasks(rainfall.fill_missing_readings, spark, monkeypatch) == 10
+
+
+def test_more_tasks_find_storms_in_a_larger_table(spark, monkeypatch):
+    assert combining_tasks(rainfall.storm_events, spark, monkeypatch) == 10
