@@ -76,6 +76,16 @@ def test_word_ids_equal_the_tokenizer_on_whole_texts():
     assert tokens.word_encoder(path)([t.encode() for t in texts]) == tokens.id_bytes(whole.encode_batch(texts, add_special_tokens=False))
 
 
+def test_words_of_a_large_corpus_are_tokenized_once():
+    encoder = tokens.WordEncoder(packing.default_tokenizer())
+    letters = str.maketrans("0123456789", "abcdefghij")
+    texts = [" ".join(map(str, range(at, at + 1_000))).translate(letters).encode() for at in range(0, 450_000, 1_000)]
+    first = encoder(texts)
+    encoder._plain = None
+    assert encoder([t.replace(b" ", b"\n") for t in texts]) == first
+
+
+
 def test_repeated_passages_equal_brute_force():
     rng = random.Random(2)
     for _ in range(60):
