@@ -20,6 +20,7 @@ compaction and every whole run begins with that.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ from pluvio.session import open_writers
 from pluvio.sources import storage
 
 TARGET_BYTES = 128 * 1024 * 1024
+# Bytes of Parquet files that one task rewrites, unless a single new file is larger.
+TASK_BYTES = 16 * 1024 * 1024
 READY = "_checked"
 # Spark's folder name for the partition of NULL stamps.
 NULL_STAMP = "__HIVE_DEFAULT_PARTITION__"
@@ -57,6 +60,34 @@ def partition_files(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def tasks_of_files(partitions: Sequence[tuple[int, int]], tasks: int) -> list[list[int]]:
+    """The task that writes each new file of each partition, given as (bytes, number of new files).
+
+    Small partitions share a task as long as it stays below ``TASK_BYTES`` and there are at
+    least about ``tasks`` tasks. Files of one partition never do, or they would become one file.
+    """
+    most = min(TASK_BYTES, sum(size for size, _ in partitions) / tasks)
+    task, taken, found = 0, 0.0, []
+    for size, files in partitions:
+        own = []
+        for _ in range(files):
+            if taken and (own or taken + size / files > most):
+                task, taken = task + 1, 0.0
+            own.append(task)
+            taken += size / files
+        found.append(own)
+    return found
+
+
+def to_new_files(placed: DataFrame, columns: Sequence[str], tasks: int) -> DataFrame:
+    """Rows in the task of their new file, by their place in the old ones, so that a task that runs again gives the same.
+
+    ``placed`` has a row's ``place`` and the ``tasks`` of its partition's files. Only a task's number is shuffled with a row.
+    """
+    task = F.get("tasks", F.pmod("place", F.size("tasks")).cast("int")).alias("_task")
+    return placed.select(*columns, task).repartitionById(tasks, "_task").select(*columns)
+
+
 def finish_swaps(spark: SparkSession, table: str) -> None:
     """Put checked partitions in place that an interrupted compaction left in its staging folder."""
     root = table.rstrip("/")
@@ -77,6 +108,7 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = TARGET_BY
     size = F.sum("size")
     per_folder = partition_files(spark, table).groupBy("folder").agg(
         F.count("*").alias("files"),
+        size.alias("bytes"),
         F.count_if(F.col("size") < target_bytes / 2).alias("small"),
         F.greatest(F.lit(1), F.least(F.count("*") - 1, F.floor(size / target_bytes))).cast("int").alias("wanted"),
     )
@@ -87,14 +119,12 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = TARGET_BY
     tag = storage.unique_suffix()
     staging = f"{table.rstrip('/')}/_staging-{tag}"
     rows = spark.read.schema(OBSERVATIONS).option("basePath", table).parquet(*[t["folder"] for t in targets])
-    # Rows go to a partition's new files by their place in the old ones, so that a task that runs again gives the same.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    wanted = spark.createDataFrame([(_stamp_of(t["folder"]), t["wanted"]) for t in targets], "stamp bigint, wanted int")
+    tasks = tasks_of_files([(t["bytes"], t["wanted"]) for t in targets], int(spark.conf.get("spark.sql.shuffle.partitions")))
+    wanted = spark.createDataFrame([(_stamp_of(t["folder"]), own) for t, own in zip(targets, tasks)], "stamp bigint, tasks array<int>")
     placed = rows.withColumn("place", place).join(F.broadcast(wanted), F.col(STAMP).eqNullSafe(F.col("stamp")))
-    # Only the number of the new file is shuffled with a row.
-    spread = placed.select(*OBSERVATIONS.fieldNames(), F.pmod("place", "wanted").alias("_file")).repartition(STAMP, "_file")
     with open_writers(spark):
-        spread.select(*OBSERVATIONS.fieldNames()).write.partitionBy(STAMP).parquet(staging)
+        to_new_files(placed, OBSERVATIONS.fieldNames(), tasks[-1][-1] + 1).write.partitionBy(STAMP).parquet(staging)
     # Row counts per stamp before and after, in one job over both copies.
     before = rows.select(STAMP, F.lit(1).alias("side"))
     after = spark.read.schema(OBSERVATIONS).parquet(staging).select(STAMP, F.lit(-1).alias("side"))

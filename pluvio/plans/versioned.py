@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio.operators.maintenance import DEFAULT_RETENTION, expired_versions, orphan_files
-from pluvio.plans.compaction import TARGET_BYTES, partition_files
+from pluvio.plans.compaction import TARGET_BYTES, partition_files, tasks_of_files, to_new_files
 from pluvio.plans.maintain import list_files
 from pluvio.schemas import DATA_FILES, TABLE_VERSIONS, VERSION_FILES
 from pluvio.session import new_work_dir, open_writers
@@ -128,22 +128,21 @@ class VersionedTable:
         files = partition_files(self.spark, self.root).withColumn("folder", F.regexp_extract("path", FOLDER_OF_FILE, 1))
         per_folder = files.join(current, "folder", "left_semi").groupBy("folder").agg(
             F.count("*").alias("files"),
+            F.sum("size").alias("bytes"),
             F.count_if(F.col("size") < target_bytes / 2).alias("small"),
             F.greatest(F.lit(1), F.least(F.count("*") - 1, F.floor(F.sum("size") / target_bytes))).cast("int").alias("wanted"),
         )
         # One row per partition that needs work: metadata, not data.
-        targets = per_folder.where("files > 1 AND small > 0").select("folder", "wanted").collect()
+        targets = per_folder.where("files > 1 AND small > 0").select("folder", "bytes", "wanted").collect()
         if not targets:
             return 0
-        wanted = self.spark.createDataFrame(targets, "folder string, wanted int")
+        tasks = tasks_of_files([(t.bytes, t.wanted) for t in targets], int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        wanted = self.spark.createDataFrame([(t.folder, own) for t, own in zip(targets, tasks)], "folder string, tasks array<int>")
         rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*[f"{self.root}/{t.folder}" for t in targets])
-        # Rows go to new files by their place in the old ones, so that a task that runs again gives the same.
-        # Only the number of the new file is shuffled with a row.
         key = [self.partition] if self.partition else []
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         placed = rows.withColumns({"folder": F.regexp_extract("_metadata.file_path", FOLDER_OF_FILE, 1), "place": place})
-        numbered = placed.join(F.broadcast(wanted), "folder").select(*self.schema.fieldNames(), F.pmod("place", "wanted").alias("_file"))
-        staged = self.stage(numbered.repartition(*key, "_file"))
+        staged = self.stage(to_new_files(placed.join(F.broadcast(wanted), "folder"), self.schema.fieldNames(), tasks[-1][-1] + 1))
         after = self.spark.read.schema(self.schema).parquet(f"{self.root}/{staged}")
         sides = rows.select(*key, F.lit(1).alias("side")).unionByName(after.select(*key, F.lit(-1).alias("side")))
         if not sides.groupBy(*key).agg(F.sum("side").alias("d")).where("d != 0").isEmpty():

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows
-from pluvio.plans import versioned
+from pluvio.plans import compaction, versioned
 from pluvio.plans.versioned import VersionedTable
 from pluvio.schemas import OBSERVATIONS, STAMP, STATION_STATS
+from pluvio.session import settings
 from pluvio.sources import storage
 
 NOW = dt.datetime.now(dt.timezone.utc)
@@ -119,3 +120,13 @@ def test_staged_files_hold_at_most_the_wanted_rows(spark, database):
     assert len(table.read().inputFiles()) == 8
     assert table.compact() == 2
     assert len(table.read().inputFiles()) == 2 and table.read().distinct().count() == 40
+
+
+def test_more_tasks_compact_a_larger_table(spark, table, monkeypatch):
+    made, expected = table
+    monkeypatch.setattr(compaction, "TASK_BYTES", 1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert made.compact() == 3
+    files = [path.rsplit("/", 1)[1] for path in made.read().inputFiles()]
+    assert len({name.split("-")[1] for name in files}) == 3
+    assert rows(made.read().collect()) == expected
