@@ -205,7 +205,8 @@ def _fetch_pages(wanted: DataFrame, token: str, fetch: Fetch, timeout: float) ->
                 for row in _page_rows(cfg, fetch, page["run_id"], page["page_offset"], page["last"]):
                     yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=names)
 
-    return wanted.mapInArrow(read, API_PAGES)
+    # In the order of a run's pages, as an API keeps near pages at hand.
+    return wanted.sortWithinPartitions("run_id", "page_offset").mapInArrow(read, API_PAGES)
 
 
 def fetch_runs(runs: DataFrame, folder: str, token: str, fetch: Fetch | None = None, timeout: float = 30.0, tasks: int = 8) -> DataFrame:
