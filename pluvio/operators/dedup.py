@@ -22,16 +22,19 @@ READING = ["station", "datatype", "date"]
 ROWS_PER_TASK = 1_000_000
 
 
-def by_reading(rows: DataFrame, keys: Sequence[str] = READING) -> DataFrame:
+def combining_tasks(rows: DataFrame) -> int:
+    """How many tasks combine ``rows``, which are counted first: it follows their number, and is at least the session's own."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // ROWS_PER_TASK))
+
+
+def by_reading(rows: DataFrame, keys: Sequence[str] = READING, tasks: int | None = None) -> DataFrame:
     """All copies of a reading in one task, so that every grouping on it and more columns runs there without a further shuffle.
 
     Most readings have few copies. Combining them in the tasks that read the table would
     keep nearly all their rows in memory and still shuffle them. The number of partitions is
     given, as Spark would else merge them by size, and shuffled readings take few bytes each.
-    It follows the number of rows, which are counted first, and is at least the session's own.
     """
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // ROWS_PER_TASK))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(tasks or combining_tasks(rows), *keys)
 
 
 def duplicate_observations(obs: DataFrame) -> DataFrame:
@@ -119,7 +122,7 @@ SELECT station, datatype, "date", attributes, value, ingestion_timestamp_ms FROM
 _NULL_STAMP_ORDER = -(2**63)
 
 
-def dedup_values(obs: DataFrame) -> DataFrame:
+def dedup_values(obs: DataFrame, tasks: int | None = None) -> DataFrame:
     """Station, datatype, date and value of the rows ``dedup_observations`` keeps.
 
     The kept value is the greatest value among the copies with the highest
@@ -127,10 +130,11 @@ def dedup_values(obs: DataFrame) -> DataFrame:
     stamp and value, so it never changes the value. That makes the choice two
     fixed-width hash aggregations - the greatest value per (key, stamp), then
     the value at the greatest stamp per key - after one shuffle, with no
-    sort and no string or array in the aggregation buffers.
+    sort and no string or array in the aggregation buffers. ``tasks`` is for
+    callers that know ``combining_tasks`` already.
     """
     order_stamp = F.coalesce(F.col(STAMP), F.lit(_NULL_STAMP_ORDER)).alias("s")
-    dated = by_reading(obs.where(F.col("date").isNotNull()).select(*READING, order_stamp, "value"))
+    dated = by_reading(obs.where(F.col("date").isNotNull()).select(*READING, order_stamp, "value"), tasks=tasks)
     per_stamp = dated.groupBy("station", "datatype", "date", "s").agg(F.max("value").alias("v"))
     kept = per_stamp.groupBy("station", "datatype", "date").agg(F.max_by("v", "s").alias("value"))
     undated = obs.where(F.col("date").isNull()).select("station", "datatype", "date", "value")

@@ -2,8 +2,10 @@
 
 All reports start from the de-duplicated precipitation readings of known
 stations and times. A station's timeline is cut into day buckets, so that a
-station with a large share of all rows is spread over many tasks. Only
-summaries with a few rows per station and day are ordered per station.
+station with a large share of all rows is spread over many tasks. Buckets
+are dealt out to as many tasks as combine the stored copies, so that the rows
+a task has to order do not grow with the table. Only summaries with a few rows
+per station and day are ordered per station.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.columns import MISSING_SENTINEL, MS_PER_DAY, MS_PER_HOUR, col, floor_div, is_missing, is_valid_reading, utc_day
-from pluvio.operators.dedup import DEDUP_OBSERVATIONS_SQL, by_reading, dedup_values
+from pluvio.operators.dedup import DEDUP_OBSERVATIONS_SQL, by_reading, combining_tasks, dedup_values
 from pluvio.schemas import STAMP
 
 PRECIPITATION = "QPCP"
@@ -43,11 +45,13 @@ def peak_rainfall(obs: DataFrame, durations_min: Sequence[int] = DURATIONS_MIN)
     """
     longest = max(durations_min) * 60_000
     width = max(longest, MS_PER_DAY)
-    readings = dedup_values(precipitation(obs)).where(is_usable("value")).select("station", "date", "value")
+    stored = precipitation(obs)
+    tasks = combining_tasks(stored)
+    readings = dedup_values(stored, tasks).where(is_usable("value")).select("station", "date", "value")
     own = floor_div("date", width)
     near_end = F.col("date") > (own + 1) * width - longest
     buckets = F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own))
-    spread = readings.select("*", F.explode(buckets).alias("bucket"))
+    spread = readings.select("*", F.explode(buckets).alias("bucket")).repartition(tasks, "station", "bucket")
     timeline = Window.partitionBy("station", "bucket").orderBy("date")
     peaks = []
     for minutes in durations_min:
@@ -103,7 +107,9 @@ def storm_events(obs: DataFrame, gap_ms: int = STORM_GAP_MS, bucket_ms: int = MS
     to one storm; if the next one lies in a later bucket, that shows only when
     the pieces are joined.
     """
-    readings = dedup_values(precipitation(obs)).where(is_missing("value") | (is_usable("value") & (F.col("value") > 0)))
+    stored = precipitation(obs)
+    tasks = combining_tasks(stored)
+    readings = dedup_values(stored, tasks).where(is_missing("value") | (is_usable("value") & (F.col("value") > 0)))
     missing = is_missing("value")
     readings = readings.select(
         "station",
@@ -111,7 +117,7 @@ def storm_events(obs: DataFrame, gap_ms: int = STORM_GAP_MS, bucket_ms: int = MS
         floor_div("date", bucket_ms).alias("bucket"),
         F.when(~missing, F.col("value")).alias("rain"),
         F.when(~missing, F.col("date")).alias("wet_at"),
-    )
+    ).repartition(tasks, "station", "bucket")
     order = Window.partitionBy("station", "bucket").orderBy("date")
     before, upto = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(Window.unboundedPreceding, 0)
     around = readings.withColumns(

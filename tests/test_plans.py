@@ -73,11 +73,12 @@ def test_copies_of_a_reading_meet_before_they_are_combined(spark):
         assert "REPARTITION_BY_NUM" in text and "Aggregate" not in text.rsplit("Exchange", 1)[1]
 
 
-def combining_tasks(build, spark, monkeypatch):
-    """How many tasks ``build`` gives 95 readings to, at ten rows a task."""
+def combining_tasks(build, spark, monkeypatch, keys="[^)]*"):
+    """How many tasks ``build`` gives 95 readings to by ``keys``, at ten rows a task."""
     monkeypatch.setattr(dedup, "ROWS_PER_TASK", 10)
     obs = spark.createDataFrame([("A", "QPCP", i, None, i, 1) for i in range(95)], OBSERVATIONS)
-    return int(re.search(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", plan(build(obs)))[1])
+    (tasks,) = set(re.findall(rf"hashpartitioning\({keys}, (\d+)\), REPARTITION_BY_NUM", plan(build(obs))))
+    return int(tasks)
 
 
 def test_more_tasks_measure_the_error_of_estimates_on_a_larger_table(spark, monkeypatch):
@@ -90,3 +91,8 @@ def test_more_tasks_fill_missing_readings_of_a_larger_table(spark, monkeypatch):
 
 def test_more_tasks_find_storms_in_a_larger_table(spark, monkeypatch):
     assert combining_tasks(rainfall.storm_events, spark, monkeypatch) == 10
+
+
+@pytest.mark.parametrize("build", [rainfall.storm_events, rainfall.peak_rainfall])
+def test_more_tasks_order_the_days_of_a_larger_table(spark, monkeypatch, build):
+    assert combining_tasks(build, spark, monkeypatch, r"station#\d+, bucket#\d+L") == 10
